@@ -234,3 +234,19 @@ def revenue_forecast_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     from furrow.operators import models
 
     return models.forecast_next_hour(_sales(spark, data_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Products that make up at least one percent of the generated sales records."""
+    use_utc(spark)
+    feed = read_topic(spark, tables.table_path(data_dir, "sales_records"))
+    recs = distinct_records(feed.where(F.col("product_id").isNotNull()).select("log_partition", "log_offset", "product_id"))
+    return ops.heavy_hitters(recs, "product_id", min_share)
+
+
+HEAVY_HITTER_PRODUCTS_SQL = """
+WITH r AS (SELECT DISTINCT log_partition, log_offset, product_id FROM sales_records WHERE product_id IS NOT NULL),
+c AS (SELECT product_id, count(*) AS records FROM r GROUP BY product_id)
+SELECT product_id, records::BIGINT AS records, records / (SELECT count(*) FROM r) AS share
+FROM c WHERE records >= 0.01 * (SELECT count(*) FROM r)
+"""

@@ -172,7 +172,7 @@ def sensor_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SENSOR_LATENESS_PROFILE_SQL = """
 WITH r AS (SELECT DISTINCT log_partition, log_offset, log_time, "timestamp" FROM sensor_telemetry),
-l AS (SELECT CASE WHEN "timestamp" BETWEEN 0 AND 253402300799999 THEN epoch_ms(log_time) - "timestamp" END AS ms FROM r)
+l AS (SELECT CASE WHEN "timestamp" BETWEEN 0 AND 253402300799999 THEN epoch_us(log_time) // 1000 - "timestamp" END AS ms FROM r)
 SELECT CASE WHEN ms IS NULL THEN 'unknown' WHEN ms < 0 THEN 'negative' WHEN ms < 1000 THEN 'under_1s'
             WHEN ms < 60000 THEN 'under_1m' WHEN ms < 3600000 THEN 'under_1h' WHEN ms < 86400000 THEN 'under_1d'
             ELSE 'over_1d' END AS bucket,
