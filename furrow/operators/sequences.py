@@ -18,8 +18,12 @@ DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 
 
+# Rows without a time go to the lowest bucket, matching ascending order with nulls first.
+NULL_BUCKET = -(2**63)
+
+
 def _bucket(ms: Column, width_ms: int) -> Column:
-    return F.floor(ms / F.lit(width_ms)).cast("bigint")
+    return F.coalesce(F.floor(ms / F.lit(width_ms)).cast("bigint"), F.lit(NULL_BUCKET))
 
 
 def with_previous(df: DataFrame, key: str, order_ms: str, width_ms: int = DAY_MS) -> DataFrame:

@@ -314,3 +314,63 @@ def sensor_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float =
         tele.where(S.is_sensor_id(F.col("sensor_id")) & S.valid_epoch_ms(F.col("timestamp")))
     ).select("log_partition", "log_offset", "sensor_id", "timestamp", "temperature", "humidity")
     return models.anomaly_scores(recs, threshold)
+
+
+# Reference SQL for jobs whose averages are doubles: summation order may move the last bit,
+# so these are compared with a tolerance.
+SENSOR_MINUTE_STATS_SQL = f"""
+SELECT sensor_id, date_trunc('minute', make_timestamp("timestamp" * 1000)) AS minute, count(*)::BIGINT AS readings,
+       min(temperature) FILTER (WHERE NOT isnan(temperature)) AS min_temperature,
+       max(temperature) FILTER (WHERE NOT isnan(temperature)) AS max_temperature,
+       avg(temperature::DOUBLE) FILTER (WHERE NOT isnan(temperature)) AS avg_temperature,
+       avg(humidity::DOUBLE) FILTER (WHERE NOT isnan(humidity)) AS avg_humidity
+FROM {_DISTINCT_TELEMETRY} WHERE {_TIMED_SQL} GROUP BY 1, 2
+"""
+
+SENSOR_DAILY_PROFILE_SQL = f"""
+SELECT sensor_id, CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day, count(*)::BIGINT AS readings,
+       min(temperature) FILTER (WHERE NOT isnan(temperature)) AS min_temperature,
+       max(temperature) FILTER (WHERE NOT isnan(temperature)) AS max_temperature,
+       avg(temperature::DOUBLE) FILTER (WHERE NOT isnan(temperature)) AS avg_temperature,
+       avg(humidity::DOUBLE) FILTER (WHERE NOT isnan(humidity)) AS avg_humidity,
+       count(*) FILTER (WHERE {_ALERT_SQL})::BIGINT AS alerts
+FROM {_DISTINCT_TELEMETRY}
+WHERE regexp_full_match(sensor_id, 'sensor_[1-9]{{3}}') AND "timestamp" BETWEEN 0 AND 253402300799999 GROUP BY 1, 2
+"""
+
+SENSOR_DRIFT_DETECTION_SQL = f"""
+WITH d AS (SELECT sensor_id, day, avg_temperature AS mean FROM ({SENSOR_DAILY_PROFILE_SQL}) WHERE avg_temperature IS NOT NULL),
+l AS (SELECT *, lag(day) OVER w AS previous_day, lag(mean) OVER w AS previous_mean FROM d
+      WINDOW w AS (PARTITION BY sensor_id ORDER BY day))
+SELECT sensor_id, day, previous_day, mean, previous_mean, mean - previous_mean AS change
+FROM l WHERE abs(mean - previous_mean) > 5.0
+"""
+
+SENSOR_SLIDING_TEMPERATURE_SQL = f"""
+WITH r AS (SELECT sensor_id, "timestamp", temperature FROM {_DISTINCT_TELEMETRY}
+           WHERE {_TIMED_SQL} AND NOT isnan(temperature)),
+w AS (SELECT sensor_id, temperature, ("timestamp" // 300000) * 300000 - k * 300000 AS start_ms
+      FROM r, (VALUES (0), (1)) AS t(k))
+SELECT sensor_id, make_timestamp(start_ms * 1000) AS window_start, make_timestamp((start_ms + 600000) * 1000) AS window_end,
+       count(*)::BIGINT AS readings, avg(temperature::DOUBLE) AS avg_temperature
+FROM w GROUP BY sensor_id, start_ms
+"""
+
+DUPLICATE_KEY_CONFLICTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM sensor_telemetry WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL)
+SELECT sensor_id, "timestamp", count(*)::BIGINT AS records,
+       count(DISTINCT {'t': temperature, 'h': humidity, 's': status})::BIGINT AS variants,
+       arg_min(log_partition, (log_time, log_partition, log_offset)) AS first_partition,
+       arg_min(log_offset, (log_time, log_partition, log_offset)) AS first_offset
+FROM r GROUP BY sensor_id, "timestamp" HAVING count(*) >= 2
+"""
+
+SENSOR_LATEST_STATE_SQL = """
+WITH r AS (SELECT * FROM sensor_telemetry WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL),
+s AS (SELECT sensor_id,
+             arg_max({'t': temperature, 'h': humidity, 's': status, 'ts': "timestamp", 'lt': log_time},
+                     ("timestamp", log_time, log_partition, log_offset)) AS r,
+             count(DISTINCT (log_partition, log_offset))::BIGINT AS updates
+      FROM r GROUP BY sensor_id)
+SELECT sensor_id, r.t AS temperature, r.h AS humidity, r.s AS status, r.ts AS "timestamp", r.lt AS log_time, updates FROM s
+"""
