@@ -130,3 +130,32 @@ SENSOR_ENVELOPE_AVRO = """{
     {"name": "timestamp", "type": ["long", "null"]}
   ]
 }"""
+
+
+SENSOR_TABLE_LOAD_SQL = """
+WITH ok AS (
+  SELECT * FROM sensor_telemetry
+  WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL AND humidity IS NOT NULL AND status IS NOT NULL
+    AND "timestamp" IS NOT NULL AND length(sensor_id) <= 50 AND length(status) <= 20
+    AND NOT isnan(temperature) AND NOT isnan(humidity)
+    AND round(humidity::DOUBLE) BETWEEN -2147483648 AND 2147483647),
+first AS (
+  SELECT sensor_id, "timestamp",
+         arg_min({'t': temperature, 'h': round(humidity::DOUBLE)::INTEGER, 's': status}, (log_time, log_partition, log_offset)) AS r
+  FROM ok GROUP BY sensor_id, "timestamp")
+SELECT f.sensor_id, f.r.t AS temperature, f.r.h AS humidity, f.r.s AS status, f."timestamp"
+FROM first f ANTI JOIN sensor_readings s ON s.sensor_id = f.sensor_id AND s."timestamp" = f."timestamp"
+"""
+
+SALES_TABLE_LOAD_SQL = """
+WITH ok AS (
+  SELECT *, date_trunc('second', log_time) AS ts FROM sales_records
+  WHERE transaction_id IS NOT NULL AND product_id IS NOT NULL AND category IS NOT NULL AND quantity IS NOT NULL
+    AND price IS NOT NULL AND length(transaction_id) <= 50 AND length(product_id) <= 50 AND length(category) <= 100
+    AND NOT isnan(price) AND NOT isinf(price) AND abs(round(price::DOUBLE, 2)) <= 99999999.99)
+SELECT transaction_id, r.p AS product_id, r.c AS category, r.q AS quantity, r.price AS price, ts AS "timestamp"
+FROM (SELECT transaction_id, ts,
+             arg_min({'p': product_id, 'c': category, 'q': quantity, 'price': price::DOUBLE::DECIMAL(10,2)},
+                     (log_time, log_partition, log_offset)) AS r
+      FROM ok GROUP BY transaction_id, ts)
+"""
