@@ -31,36 +31,32 @@ def _sign_pad(hex_text: Column) -> Column:
     return F.when(F.substring(hex_text, 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F"), F.lit("F")).otherwise(F.lit("0"))
 
 
-def signed_big_endian(raw: Column) -> Column:
-    """Signed big-endian two's-complement integer of any length, as bigint.
+def signed_big_endian_hex(h: Column) -> Column:
+    """Signed big-endian two's-complement integer of the bytes spelled by upper-case hex ``h``, as bigint.
 
     Longer than eight bytes is accepted when the leading bytes only extend the
-    sign; otherwise the value does not fit and the result is null.  Zero bytes
+    sign; otherwise the value does not fit and the result is null.  No bytes
     give null.
     """
-    h = F.hex(raw)
-    n = F.length(raw)
+    n = F.length(h) / 2
     pad = _sign_pad(h)
-    head = F.substring(h, 1, F.greatest(F.lit(0), n * 2 - 16))
+    head = F.substring(h, F.lit(1), F.greatest(F.lit(0), F.length(h) - 16))
     tail = F.substring(h, -16, 16)
     fits_long = (n <= 8) | ((F.regexp_replace(head, pad, "") == "") & (_sign_pad(tail) == pad))
     word = F.when(n <= 8, F.lpad(h, 16, pad)).otherwise(tail)
     return F.when((n > 0) & fits_long, F.conv(word, 16, -10).cast("bigint"))
 
 
-def unsigned_little_endian(raw: Column) -> Column:
-    """Unsigned little-endian integer of up to seven bytes, as bigint."""
-    pairs = F.regexp_extract_all(F.hex(raw), F.lit("(..)"), 1)
-    reversed_hex = F.array_join(F.reverse(pairs), "")
-    return F.when((F.length(raw) > 0) & (F.length(raw) <= 7), F.conv(reversed_hex, 16, 10).cast("bigint"))
+def unsigned_little_endian_hex(h: Column) -> Column:
+    """Unsigned little-endian integer of one to seven bytes spelled by hex ``h``, as bigint."""
+    n = F.length(h) / 2
+    pairs = F.regexp_extract_all(h, F.lit("(..)"), 1)
+    return F.when((n > 0) & (n <= 7), F.conv(F.array_join(F.reverse(pairs), ""), 16, 10).cast("bigint"))
 
 
-def float_from_bits(raw: Column) -> Column:
-    """Big-endian IEEE 754 binary32 of four bytes, widened exactly to double.
-
-    NaN and infinities give null; subnormals are kept.
-    """
-    bits = F.conv(F.hex(raw), 16, 10).cast("bigint")
+def float_from_hex(h: Column) -> Column:
+    """Big-endian IEEE 754 binary32 of four bytes (hex), widened exactly to double; NaN and infinities give null."""
+    bits = F.conv(h, 16, 10).cast("bigint")
     sign = F.when(F.shiftright(bits, 31) == 1, F.lit(-1.0)).otherwise(F.lit(1.0))
     exponent = F.shiftright(bits, 23).bitwiseAND(0xFF)
     mantissa = bits.bitwiseAND(0x7FFFFF)
@@ -68,12 +64,11 @@ def float_from_bits(raw: Column) -> Column:
         F.when(exponent == 0, mantissa.cast("double") * F.pow(F.lit(2.0), F.lit(-149)))
         .when(exponent < 255, (F.lit(1.0) + mantissa / F.lit(8388608.0)) * F.pow(F.lit(2.0), exponent - 127))
     )
-    return F.when(F.length(raw) == 4, sign * magnitude)
+    return F.when(F.length(h) == 8, sign * magnitude)
 
 
-def double_from_bits(raw: Column) -> Column:
-    """Big-endian IEEE 754 binary64 of eight bytes; NaN and infinities give null."""
-    h = F.hex(raw)
+def double_from_hex(h: Column) -> Column:
+    """Big-endian IEEE 754 binary64 of eight bytes (hex); NaN and infinities give null."""
     high = F.conv(F.substring(h, 1, 3), 16, 10).cast("int")  # sign and exponent
     sign = F.when(high >= 2048, F.lit(-1.0)).otherwise(F.lit(1.0))
     exponent = high.bitwiseAND(0x7FF)
@@ -82,7 +77,23 @@ def double_from_bits(raw: Column) -> Column:
         F.when(exponent == 0, mantissa.cast("double") * F.pow(F.lit(2.0), F.lit(-1074)))
         .when(exponent < 2047, (F.lit(1.0) + mantissa / F.lit(4503599627370496.0)) * F.pow(F.lit(2.0), exponent - 1023))
     )
-    return F.when(F.length(raw) == 8, sign * magnitude)
+    return F.when(F.length(h) == 16, sign * magnitude)
+
+
+def signed_big_endian(raw: Column) -> Column:
+    return signed_big_endian_hex(F.hex(raw))
+
+
+def unsigned_little_endian(raw: Column) -> Column:
+    return unsigned_little_endian_hex(F.hex(raw))
+
+
+def float_from_bits(raw: Column) -> Column:
+    return float_from_hex(F.hex(raw))
+
+
+def double_from_bits(raw: Column) -> Column:
+    return double_from_hex(F.hex(raw))
 
 
 def minimal_twos_complement(value: Column) -> Column:

@@ -8,7 +8,9 @@ is wrapped in brackets and must parse as an array of exactly one element.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Numeric text: optional spaces, sign, digits with an optional fraction (or a fraction alone), optional exponent.
@@ -54,24 +56,48 @@ def field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def is_json_null(member: Column) -> Column:
-    return member.isNotNull() & F.is_variant_null(member)
+@dataclass(frozen=True)
+class Member:
+    """One member of a JSON object: its variant, its type name and its text.
+
+    ``Member.of`` builds the three as expressions; ``stage_member`` adds them
+    as columns once, so later rules compare short columns instead of
+    re-parsing the variant in every branch.
+    """
+
+    value: Column
+    kind: Column
+    text: Column
+
+    @classmethod
+    def of(cls, parsed: Column, name: str) -> "Member":
+        v = field(parsed, name)
+        return cls(v, json_kind(v), F.variant_get(v, "$", "string"))
 
 
-def is_string(member: Column) -> Column:
-    return member.isNotNull() & (json_kind(member) == "STRING")
+def stage_member(df: DataFrame, parsed: str, name: str) -> tuple[DataFrame, Member]:
+    """Add ``_<name>``, ``_<name>_kind`` and ``_<name>_text`` columns; return them as a Member."""
+    v, k, t = f"_{name}", f"_{name}_kind", f"_{name}_text"
+    df = df.withColumn(v, field(F.col(parsed), name))
+    df = df.withColumn(k, json_kind(F.col(v))).withColumn(t, F.variant_get(F.col(v), "$", "string"))
+    return df, Member(F.col(v), F.col(k), F.col(t))
 
 
-def is_number(member: Column) -> Column:
-    kind = json_kind(member)
-    return member.isNotNull() & (kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"))
+def is_json_null(m: Member) -> Column:
+    return m.value.isNotNull() & (m.kind == "VOID")
 
 
-def as_text(member: Column) -> Column:
+def is_string(m: Member) -> Column:
+    return m.value.isNotNull() & (m.kind == "STRING")
+
+
+def is_number(m: Member) -> Column:
+    return m.value.isNotNull() & (m.kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | m.kind.startswith("DECIMAL"))
+
+
+def as_text(m: Member) -> Column:
     """A string's content, or any other value's JSON text; null for a missing member."""
-    return F.when(is_string(member), F.variant_get(member, "$", "string")).when(
-        member.isNotNull(), F.to_json(member)
-    )
+    return F.when(is_string(m), m.text).when(m.value.isNotNull(), F.to_json(m.value))
 
 
 def message_status(value: Column, parsed: Column) -> Column:
@@ -85,42 +111,36 @@ def message_status(value: Column, parsed: Column) -> Column:
     )
 
 
-def category_of(parsed: Column, status: Column, json_null_as_text: bool = False) -> Column:
+def category_of(m: Member, status: Column, json_null_as_text: bool = False) -> Column:
     """Category of a message: the text kept whole, 'unknown' or 'error'.
 
     With ``json_null_as_text`` a JSON null category reads as the text 'null'
     (how a tree-model ``asText`` reads it); otherwise it is 'unknown'.
     """
-    member = field(parsed, "category")
-    text = as_text(member)
     null_text = F.lit("null") if json_null_as_text else F.lit("unknown")
     return (
         F.when(status.isin("null_value", "invalid_json"), F.lit("error"))
         .when(status != "ok", F.lit("unknown"))
-        .when(member.isNull(), F.lit("unknown"))
-        .when(is_json_null(member), null_text)
-        .otherwise(text)
+        .when(m.value.isNull(), F.lit("unknown"))
+        .when(is_json_null(m), null_text)
+        .otherwise(as_text(m))
     )
 
 
-def quantity_of(parsed: Column) -> Column:
+def quantity_of(m: Member) -> Column:
     """Quantity: a number or numeric text truncated toward zero; 0 otherwise."""
-    member = field(parsed, "quantity")
-    text = F.variant_get(member, "$", "string")
     as_double = (
-        F.when(is_number(member), F.try_variant_get(member, "$", "double"))
-        .when(is_string(member) & text.rlike(NUMERIC_TEXT), (F.trim(text)).try_cast("double"))
+        F.when(is_number(m), F.try_variant_get(m.value, "$", "double"))
+        .when(is_string(m) & m.text.rlike(NUMERIC_TEXT), F.trim(m.text).try_cast("double"))
     )
     truncated = (F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double))).try_cast("int")
     return F.coalesce(truncated, F.lit(0)).cast("int")
 
 
-def epoch_ms_of(parsed: Column, name: str = "timestamp") -> Column:
-    """An epoch-millisecond field given as a JSON number or numeric text, as bigint."""
-    member = field(parsed, name)
-    text = F.variant_get(member, "$", "string")
+def epoch_ms_of(m: Member) -> Column:
+    """An epoch-millisecond member given as a JSON number or numeric text, as bigint."""
     as_decimal = (
-        F.when(is_number(member), F.try_variant_get(member, "$", "decimal(38,6)"))
-        .when(is_string(member) & text.rlike(NUMERIC_TEXT), (F.trim(text)).try_cast("decimal(38,6)"))
+        F.when(is_number(m), F.try_variant_get(m.value, "$", "decimal(38,6)"))
+        .when(is_string(m) & m.text.rlike(NUMERIC_TEXT), F.trim(m.text).try_cast("decimal(38,6)"))
     )
     return as_decimal.try_cast("bigint")

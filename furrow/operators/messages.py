@@ -24,22 +24,39 @@ def readable(df: DataFrame) -> DataFrame:
     return parse(df).where(F.col("status") == "ok")
 
 
-def exact_lines(df: DataFrame) -> DataFrame:
+def _members(df: DataFrame, *names: str):
+    members = {}
+    for name in names:
+        df, members[name] = M.stage_member(df, "_json", name)
+    return df, members
+
+
+def _drop_stage(df: DataFrame, *names: str) -> DataFrame:
+    cols = ["_json"] + [c for n in names for c in (f"_{n}", f"_{n}_kind", f"_{n}_text")]
+    return df.drop(*cols)
+
+
+def exact_lines(df: DataFrame, event_time: bool = False) -> DataFrame:
     """Category, exact price, quantity and revenue of every record (copies kept).
 
     Null and unparseable messages become category 'error', empty and
     non-object ones 'unknown'; their price is null, so they add nothing.
+    With ``event_time`` the message's own timestamp (epoch ms, a number or
+    numeric text) is added as ``event_ms``.
     """
-    parsed = parse(df)
-    price, rule = P.exact_price(M.field(F.col("_json"), "price"))
-    return (
-        parsed.withColumn("category", M.category_of(F.col("_json"), F.col("status")))
-        .withColumn("price", F.when(F.col("status") == "ok", price))
-        .withColumn("price_rule", F.when(F.col("status") == "ok", rule))
-        .withColumn("quantity", F.when(F.col("status") == "ok", M.quantity_of(F.col("_json"))).otherwise(F.lit(0)))
-        .withColumn("revenue", (F.col("price") * F.col("quantity")).cast("decimal(21,2)"))
-        .drop("_json")
+    names = ("category", "quantity", "price") + (("timestamp",) if event_time else ())
+    parsed, m = _members(parse(df), *names)
+    if event_time:
+        parsed = parsed.withColumn("event_ms", F.when(F.col("status") == "ok", M.epoch_ms_of(m["timestamp"])))
+    ok = F.col("status") == "ok"
+    staged = (
+        parsed.withColumn("category", M.category_of(m["category"], F.col("status")))
+        .withColumn("quantity", F.when(ok, M.quantity_of(m["quantity"])).otherwise(F.lit(0)))
+        .withColumn("price_rule", F.when(ok, P.exact_price_rule(m["price"])))
     )
+    out = staged.withColumn("price", P.exact_price_value(m["price"], F.col("price_rule")))
+    out = out.withColumn("revenue", (F.col("price") * F.col("quantity")).cast("decimal(21,2)"))
+    return _drop_stage(out, *names)
 
 
 def category_totals(lines: DataFrame) -> DataFrame:
@@ -54,14 +71,13 @@ def json_extract(df: DataFrame) -> DataFrame:
 
     A JSON null category reads as the text 'null'; a missing one as 'unknown'.
     """
-    parsed = readable(df)
-    price = M.field(F.col("_json"), "price")
+    parsed, m = _members(readable(df), "category", "quantity", "price")
     return parsed.select(
         "log_partition",
         "log_offset",
-        M.category_of(F.col("_json"), F.col("status"), json_null_as_text=True).alias("category"),
-        M.quantity_of(F.col("_json")).alias("quantity"),
-        M.as_text(price).alias("price_text"),
+        M.category_of(m["category"], F.col("status"), json_null_as_text=True).alias("category"),
+        M.quantity_of(m["quantity"]).alias("quantity"),
+        M.as_text(m["price"]).alias("price_text"),
     )
 
 
@@ -83,31 +99,30 @@ def line_revenue(df: DataFrame) -> DataFrame:
 
 
 def _string_prices(df: DataFrame) -> DataFrame:
-    """Distinct readable records whose price is a JSON string, with ``price_text``."""
-    parsed = readable(distinct_records(df))
-    price = M.field(F.col("_json"), "price")
-    return parsed.where(M.is_string(price)).withColumn("price_text", F.variant_get(price, "$", "string"))
+    """Distinct readable records whose price is a JSON string, with ``price_text`` and its strict-base64 hex."""
+    parsed, m = _members(readable(distinct_records(df)), "price")
+    out = parsed.where(M.is_string(m["price"])).withColumn("price_text", m["price"].text)
+    return out.withColumn("_hex", P.strict_hex(F.col("price_text")))
 
 
 def price_from_text(df: DataFrame) -> DataFrame:
-    parsed = readable(distinct_records(df))
-    price = M.field(F.col("_json"), "price")
-    return parsed.where(price.isNotNull()).select("log_partition", "log_offset", P.price_from_text(price).alias("price"))
+    parsed, m = _members(readable(distinct_records(df)), "price")
+    return parsed.where(m["price"].value.isNotNull()).select("log_partition", "log_offset", P.price_from_text(m["price"]).alias("price"))
 
 
 def price_from_decimal_bytes(df: DataFrame) -> DataFrame:
     s = _string_prices(df)
-    return s.select("log_partition", "log_offset", "price_text", P.price_from_decimal_bytes(F.col("price_text")).alias("price"))
+    return s.select("log_partition", "log_offset", "price_text", P.decimal_from_hex(F.col("_hex")).alias("price"))
 
 
 def price_from_ieee_bytes(df: DataFrame) -> DataFrame:
     s = _string_prices(df)
-    return s.select("log_partition", "log_offset", "price_text", P.price_from_ieee_bytes(F.col("price_text")).alias("price"))
+    return s.select("log_partition", "log_offset", "price_text", P.ieee_from_hex(F.col("_hex")).alias("price"))
 
 
 def price_from_cents_bytes(df: DataFrame) -> DataFrame:
     s = _string_prices(df)
-    return s.select("log_partition", "log_offset", "price_text", P.price_from_cents_bytes(F.col("price_text")).alias("price"))
+    return s.select("log_partition", "log_offset", "price_text", P.cents_from_hex(F.col("_hex")).alias("price"))
 
 
 def price_token_override(df: DataFrame) -> DataFrame:
@@ -128,9 +143,8 @@ def price_category_default(df: DataFrame) -> DataFrame:
 
 
 def price_constant_default(df: DataFrame) -> DataFrame:
-    parsed = readable(distinct_records(df))
-    price = M.field(F.col("_json"), "price")
-    return parsed.select("log_partition", "log_offset", P.constant_default_price(price).alias("price"))
+    parsed, m = _members(readable(distinct_records(df)), "price")
+    return parsed.select("log_partition", "log_offset", P.constant_default_price(m["price"]).alias("price"))
 
 
 def price_repair_exact(df: DataFrame) -> DataFrame:
@@ -145,17 +159,17 @@ def heuristic_lines(df: DataFrame) -> DataFrame:
     ignored), a JSON null category reads as 'null', unreadable messages are
     'error' and non-objects 'unknown' with revenue 0.
     """
-    parsed = parse(df, strict=False)
-    category = M.category_of(F.col("_json"), F.col("status"), json_null_as_text=True)
-    price, rule = P.heuristic_price(M.field(F.col("_json"), "price"), category)
+    parsed, m = _members(parse(df, strict=False), "category", "quantity", "price")
     ok = F.col("status") == "ok"
-    return (
-        parsed.withColumn("category", category)
-        .withColumn("quantity", F.when(ok, M.quantity_of(F.col("_json"))).otherwise(F.lit(0)))
-        .withColumn("price", F.when(ok, price).otherwise(F.lit(0.0)))
-        .withColumn("rule", F.when(ok, rule).otherwise(F.col("status")))
-        .withColumn("revenue", F.col("price") * F.col("quantity"))
-        .drop("_json")
+    parsed = parsed.withColumn("category", M.category_of(m["category"], F.col("status"), json_null_as_text=True)).withColumn(
+        "quantity", F.when(ok, M.quantity_of(m["quantity"])).otherwise(F.lit(0))
+    )
+    priced = P.with_heuristic_price(parsed, m["price"], F.col("category"))
+    return _drop_stage(
+        priced.withColumn("price", F.when(ok, F.col("price")).otherwise(F.lit(0.0)))
+        .withColumn("rule", F.when(ok, F.col("rule")).otherwise(F.col("status")))
+        .withColumn("revenue", F.col("price") * F.col("quantity")),
+        "category", "quantity", "price",
     )
 
 
@@ -166,25 +180,28 @@ def price_repair_heuristic(df: DataFrame) -> DataFrame:
 
 
 def price_decode_audit(df: DataFrame) -> DataFrame:
-    """Each distinct raw price text with its count and its readings under every decoding."""
-    parsed = readable(df)
-    price = M.field(F.col("_json"), "price")
+    """Each distinct raw price text with its count and its readings under every decoding.
+
+    Counting comes first (a partial aggregate per task), so each distinct
+    text is decoded once.
+    """
+    parsed, m = _members(readable(df), "price")
     counts = (
-        parsed.where(M.is_string(price))
-        .select(F.variant_get(price, "$", "string").alias("price_text"))
+        parsed.where(M.is_string(m["price"]))
+        .select(m["price"].text.alias("price_text"))
         .groupBy("price_text")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
-    raw = F.when(F.col("price_text").rlike(r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"),
-                 F.try_to_binary(F.col("price_text"), F.lit("base64")))
-    return counts.select(
+    staged = counts.withColumn("hex", P.strict_hex(F.col("price_text")))
+    h = F.col("hex")
+    return staged.select(
         "price_text",
         "messages",
-        F.length(raw).cast("int").alias("byte_length"),
-        F.hex(raw).alias("hex"),
-        P.price_from_decimal_bytes(F.col("price_text")).alias("as_decimal"),
-        P.price_from_ieee_bytes(F.col("price_text")).alias("as_ieee"),
-        P.price_from_cents_bytes(F.col("price_text")).alias("as_cents"),
+        (F.length(h) / 2).cast("int").alias("byte_length"),
+        h,
+        P.decimal_from_hex(h).alias("as_decimal"),
+        P.ieee_from_hex(h).alias("as_ieee"),
+        P.cents_from_hex(h).alias("as_cents"),
     )
 
 
@@ -207,8 +224,8 @@ def csv_revenue(df: DataFrame, category_pos: int = 2, quantity_pos: int = 3, pri
 
 
 def message_lateness(df: DataFrame) -> DataFrame:
-    """Bucketed lateness of each record's append time behind its message timestamp."""
-    parsed = parse(distinct_records(df))
-    event_ms = F.when(F.col("status") == "ok", M.epoch_ms_of(F.col("_json")))
+    """Lateness of each record's append time behind its message timestamp (null when unknown)."""
+    parsed, m = _members(parse(distinct_records(df)), "timestamp")
+    event_ms = F.when(F.col("status") == "ok", M.epoch_ms_of(m["timestamp"]))
     lateness = F.try_subtract(F.unix_millis(F.col("log_time")), event_ms)
     return parsed.select(F.when(event_ms.isNotNull(), lateness).alias("lateness_ms"))

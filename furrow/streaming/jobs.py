@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow import schemas
-from furrow.functions import messages as M
 from furrow.functions import sensors as S
 from furrow.operators import messages as msg_ops
 from furrow.operators import quality
@@ -107,9 +106,8 @@ def sales_minute_summary(spark: SparkSession, topic_path: str, paths: JobPaths,
     later records for them are dropped.
     """
     stream = stream_topic(spark, topic_path, schemas.SALES_JSON_TOPIC, max_files_per_trigger)
-    lines = msg_ops.exact_lines(stream.withColumn("_j", M.strict_json(F.col("value"))))
-    event_ms = F.when(F.col("status") == "ok", M.epoch_ms_of(F.col("_j")))
-    timed = lines.withColumn("event_time", S.reading_time(event_ms)).where(F.col("event_time").isNotNull()).drop("_j")
+    lines = msg_ops.exact_lines(stream, event_time=True)
+    timed = lines.withColumn("event_time", S.reading_time(F.col("event_ms"))).where(F.col("event_time").isNotNull())
     if watermark:
         timed = timed.withWatermark("event_time", watermark)
     windows = timed.groupBy(F.window("event_time", "1 minute").alias("w"), "category").agg(
