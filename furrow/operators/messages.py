@@ -13,10 +13,18 @@ MONEY_TOTAL = "decimal(38,2)"
 
 
 def parse(df: DataFrame, strict: bool = True) -> DataFrame:
-    """Add ``_json`` (the message as a variant) and ``status`` (ok or why it cannot be read)."""
+    """Add ``_json`` (the message as a variant) and ``status`` (ok or why it cannot be read).
+
+    The parse is fenced with a non-deterministic (always true) condition.
+    Without the fence, Catalyst pushes any later filter on a parsed field
+    below this projection and inlines the whole parse into the scan's filter,
+    so every message would be parsed several times per row in code too large
+    for whole-stage codegen.
+    """
     value = F.col("value")
     parsed = M.strict_json(value) if strict else M.lenient_json(value)
-    return df.withColumn("_json", parsed).withColumn("status", M.message_status(value, F.col("_json")))
+    fenced = F.when(F.spark_partition_id() >= 0, parsed)
+    return df.withColumn("_json", fenced).withColumn("status", M.message_status(value, F.col("_json")))
 
 
 def readable(df: DataFrame) -> DataFrame:

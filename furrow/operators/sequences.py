@@ -85,6 +85,8 @@ def running_sum(df: DataFrame, key: str, amount: str, order: list[Column], bucke
     rows = df.withColumn("_bucket", bucket).withColumn("_amount", F.coalesce(F.col(amount), F.lit(0)))
     inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_inside", F.sum("_amount").over(inside))
+    # The summary comes from the windowed rows, which are already partitioned by (key, bucket):
+    # the input is read and shuffled once and the aggregate needs no second exchange.
     summary = rows.groupBy(key, "_bucket").agg(F.sum("_amount").alias("_bucket_total"))
     across = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = summary.withColumn("_offset", F.coalesce(F.sum("_bucket_total").over(across), F.lit(0))).drop("_bucket_total")

@@ -34,9 +34,9 @@ class TimestampPoller:
 
     def poll(self, spark: SparkSession, table: DataFrame, clock: dt.datetime,
              write: Callable[[DataFrame, int], None], start: dt.datetime | None = None,
-             max_span: dt.timedelta | None = None):
+             max_span: dt.timedelta | None = None, known_bound: dt.datetime | None = None):
         """Write the next slice with ``write(rows, poll_id)`` and store its bound; None when nothing is due."""
-        lo = self.stored_bound(spark) or start
+        lo = known_bound or self.stored_bound(spark) or start
         hi = clock - self.lag
         if lo is None or hi <= lo:
             return None
@@ -53,6 +53,10 @@ class TimestampPoller:
                  write: Callable[[DataFrame, int], None], start: dt.datetime, span: dt.timedelta) -> int:
         """Poll slice after slice of at most ``span`` until the bound reaches the clock minus the lag."""
         polls = 0
-        while self.poll(spark, table, clock, write, start, span) is not None:
+        bound = self.stored_bound(spark)
+        while True:
+            done = self.poll(spark, table, clock, write, start, span, known_bound=bound)
+            if done is None:
+                return polls
+            bound = done[1]
             polls += 1
-        return polls
