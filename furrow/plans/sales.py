@@ -193,9 +193,29 @@ def sales_incremental_poll(
     data_dir: str,
     lo: dt.datetime = dt.datetime(2026, 3, 5, 0, 0, tzinfo=dt.timezone.utc),
     hi: dt.datetime = dt.datetime(2026, 3, 5, 6, 0, tzinfo=dt.timezone.utc),
+    lag: dt.timedelta = dt.timedelta(0),
+    state_path: str | None = None,
 ) -> DataFrame:
-    """The sales rows inserted in [lo, hi); the bound is pushed into the scan."""
-    return ops.poll_slice(_sales(spark, data_dir), lo, hi).select(*[f.name for f in schemas.SALES_TABLE.fields])
+    """The sales rows inserted in one polling interval [lo, hi - lag).
+
+    The poller pushes the time bound into the scan, writes the slice, and
+    only then stores its upper bound; the next poll starts from that bound,
+    so adjacent polls share no row and together cover the table once.
+    """
+    from furrow.session import new_run_dir
+    from furrow.sources.poller import TimestampPoller
+
+    table = _sales(spark, data_dir).select(*[f.name for f in schemas.SALES_TABLE.fields])
+    run = new_run_dir(spark, "sales_incremental_poll")
+    out = f"{run}/slices"
+
+    def write(rows: DataFrame, poll_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{out}/poll_id={poll_id}")
+
+    poller = TimestampPoller(state_path or f"{run}/state", lag=lag)
+    if poller.poll(spark, table, hi, write, start=lo) is None:
+        return spark.createDataFrame([], schemas.SALES_TABLE)
+    return spark.read.parquet(out).drop("poll_id")
 
 
 SALES_INCREMENTAL_POLL_SQL = """

@@ -159,3 +159,29 @@ FROM (SELECT transaction_id, ts,
                      (log_time, log_partition, log_offset)) AS r
       FROM ok GROUP BY transaction_id, ts)
 """
+
+
+def published_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales flow end to end: poll the table, publish JSON messages, stream them into category totals.
+
+    Publishing carries each price as base64 decimal bytes, and the summary
+    decodes it back, so the totals equal the table's exact revenue per
+    category.
+    """
+    from furrow.plans import publish
+
+    published = publish.sales_table_publish_json(spark, data_dir)
+    paths = _paths(spark, "published_sales_summary")
+    topic_dir = paths.sink("sales_json_topic")
+    # Each task appends its messages to its own partition of the topic, with increasing offsets.
+    published.select(
+        F.spark_partition_id().alias("log_partition"), F.monotonically_increasing_id().alias("log_offset"),
+        F.col("timestamp").alias("log_time"), F.lit(None).cast("string").alias("record_key"), "value",
+    ).write.parquet(topic_dir)
+    jobs.sales_summary(spark, topic_dir, paths)
+    return jobs.summary_totals(spark, paths)
+
+
+PUBLISHED_SALES_SUMMARY_SQL = """
+SELECT category, sum(price * quantity)::DECIMAL(38,2) AS total_revenue FROM sales_transactions GROUP BY category
+"""

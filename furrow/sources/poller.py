@@ -16,6 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _utc(moment: dt.datetime | None) -> dt.datetime | None:
+    """Aware UTC datetime; a naive value (as Spark returns them) is read as the process's local time."""
+    if moment is None:
+        return None
+    aware = moment if moment.tzinfo is not None else moment.astimezone()
+    return aware.astimezone(dt.timezone.utc)
+
+
 class TimestampPoller:
     def __init__(self, state_path: str, column: str = "timestamp", lag: dt.timedelta = dt.timedelta(0)):
         self.state_path = state_path
@@ -30,14 +38,14 @@ class TimestampPoller:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
-        return row["hi"] if row else None
+        return _utc(row["hi"]) if row else None
 
     def poll(self, spark: SparkSession, table: DataFrame, clock: dt.datetime,
              write: Callable[[DataFrame, int], None], start: dt.datetime | None = None,
              max_span: dt.timedelta | None = None, known_bound: dt.datetime | None = None):
         """Write the next slice with ``write(rows, poll_id)`` and store its bound; None when nothing is due."""
-        lo = known_bound or self.stored_bound(spark) or start
-        hi = clock - self.lag
+        lo = _utc(known_bound or self.stored_bound(spark) or start)
+        hi = _utc(clock) - self.lag
         if lo is None or hi <= lo:
             return None
         if max_span is not None:

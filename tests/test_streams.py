@@ -139,3 +139,56 @@ def test_avro_round_trip_keeps_values(spark, odd):
     assert src.select(cols).exceptAll(back.select(cols)).count() == 0
     streamed = plans.sensor_avro_ingest(spark, odd, stream=True)
     assert streamed.select(cols).exceptAll(src.select(cols)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_published_summary_equals_table_revenue(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    ok, message = compare(plans.published_sales_summary(spark, data_dir), plans.PUBLISHED_SALES_SUMMARY_SQL, data_dir)
+    assert ok, message
+
+
+def test_publish_json_decodes_back(spark, sf001):
+    import base64
+    import decimal
+    import json
+
+    from furrow.plans import publish
+
+    rows = publish.sales_table_publish_json(spark, sf001).collect()
+    table = {(r.transaction_id, r.timestamp): r for r in spark.read.parquet(os.path.join(sf001, "sales_transactions.parquet")).collect()}
+    assert len(rows) == len(table)
+    for r in rows[:2000]:
+        msg = json.loads(r.value)
+        src = table[(r.transaction_id, r.timestamp)]
+        assert set(msg) == {"transaction_id", "product_id", "category", "quantity", "price", "timestamp"}
+        cents = int.from_bytes(base64.b64decode(msg["price"]), "big", signed=True)
+        assert decimal.Decimal(cents) / 100 == src.price and msg["quantity"] == src.quantity
+        assert r.topic == "sales-json-sales_transactions"
+
+
+def test_poller_resumes_from_stored_bound(spark, sf001, scratch):
+    import datetime as dt
+
+    from furrow.sources.poller import TimestampPoller
+
+    table = spark.read.parquet(os.path.join(sf001, "sales_transactions.parquet"))
+    out = f"{scratch}/slices"
+    poller = TimestampPoller(f"{scratch}/state", lag=dt.timedelta(minutes=5))
+
+    def write(rows, poll_id):
+        rows.write.mode("overwrite").parquet(f"{out}/poll_id={poll_id}")
+
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    poller.catch_up(spark, table, dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc), write, start, dt.timedelta(hours=12))
+    assert poller.stored_bound(spark).replace(tzinfo=dt.timezone.utc) == dt.datetime(2026, 3, 4, 23, 55, tzinfo=dt.timezone.utc)
+    # A failed write stores no bound, so the same slice is polled again.
+    def failing(rows, poll_id):
+        raise IOError("sink unavailable")
+
+    with pytest.raises(IOError):
+        poller.poll(spark, table, dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc), failing, start)
+    poller.catch_up(spark, table, dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc), write, start, dt.timedelta(hours=12))
+    got = spark.read.parquet(out).drop("poll_id")
+    assert got.count() == table.count()
+    assert got.exceptAll(table).count() == 0
