@@ -185,3 +185,10 @@ def published_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISHED_SALES_SUMMARY_SQL = """
 SELECT category, sum(price * quantity)::DECIMAL(38,2) AS total_revenue FROM sales_transactions GROUP BY category
 """
+
+
+def alert_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert episodes per sensor from the sensor stream, kept as session state across micro-batches."""
+    paths = _paths(spark, "alert_episodes")
+    jobs.alert_episodes(spark, tables.table_path(data_dir, "sensor_telemetry"), paths)
+    return jobs.current_episodes(spark, paths)

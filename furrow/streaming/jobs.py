@@ -365,3 +365,24 @@ def sensor_latest_state(spark: SparkSession, topic_path: str, paths: JobPaths, d
 def current_state(spark: SparkSession, paths: JobPaths) -> DataFrame:
     return latest(spark, paths.sink("state"), ["sensor_id"],
                   ["temperature", "humidity", "status", "timestamp", "log_time", "updates"])
+
+
+def alert_episodes(spark: SparkSession, topic_path: str, paths: JobPaths, drain: bool = True,
+                   max_files_per_trigger: int | None = None):
+    """Group each sensor's alert readings into episodes with session state kept across batches."""
+    from furrow.streaming import episodes
+
+    stream = dedup_records(stream_topic(spark, topic_path, schemas.SENSOR_TOPIC, max_files_per_trigger))
+    changes = episodes.episode_changes(episodes.alert_readings(stream))
+    q = runner.start(changes.writeStream.outputMode("update").foreachBatch(ChangelogSink(paths.sink("episodes"))),
+                     paths.state("episodes"), drain)
+    if drain:
+        runner.await_all(q)
+    return q
+
+
+def current_episodes(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """The episode table: each (sensor_id, episode_start)'s newest change, removed episodes left out."""
+    state = latest(spark, paths.sink("episodes"), ["sensor_id", "episode_start"],
+                   ["episode_end", "readings", "max_temperature", "min_humidity", "removed"])
+    return state.where(~F.col("removed")).drop("removed")

@@ -16,18 +16,18 @@ from furrow.streaming import jobs
 
 def split_topic(spark, data_dir, table, out, parts=3):
     """Write the topic as ``parts`` files in append-time order, one write per file."""
-    df = read_topic(spark, os.path.join(data_dir, f"{table}.parquet"))
-    bounds = df.approxQuantile("log_offset", [i / parts for i in range(1, parts)], 0.0)
+    df = read_topic(spark, os.path.join(data_dir, f"{table}.parquet")).withColumn("_t", F.unix_micros("log_time"))
+    bounds = df.approxQuantile("_t", [i / parts for i in range(1, parts)], 0.0)
     edges = [None] + bounds + [None]
     paths = []
     for i in range(parts):
         cond = F.lit(True)
         if edges[i] is not None:
-            cond = cond & (F.col("log_offset") > edges[i])
+            cond = cond & (F.col("_t") > edges[i])
         if edges[i + 1] is not None:
-            cond = cond & (F.col("log_offset") <= edges[i + 1])
+            cond = cond & (F.col("_t") <= edges[i + 1])
         path = f"{out}/part{i}"
-        df.where(cond).coalesce(1).write.parquet(path)
+        df.where(cond).drop("_t").coalesce(1).write.parquet(path)
         paths.append(path)
     return paths
 
@@ -192,3 +192,40 @@ def test_poller_resumes_from_stored_bound(spark, sf001, scratch):
     got = spark.read.parquet(out).drop("poll_id")
     assert got.count() == table.count()
     assert got.exceptAll(table).count() == 0
+
+
+def test_alert_episodes_stream_in_batches_and_after_restart(spark, sf001, scratch):
+    from furrow.plans import sensors
+
+    parts = split_topic(spark, sf001, "sensor_telemetry", f"{scratch}/parts")
+    topic = f"{scratch}/topic"
+    paths = jobs.JobPaths(f"{scratch}/out", f"{scratch}/ck")
+    stage(spark, parts[:2], topic)
+    jobs.alert_episodes(spark, topic, paths, max_files_per_trigger=1)
+    stage(spark, parts[2:], topic)
+    jobs.alert_episodes(spark, topic, paths, max_files_per_trigger=1)
+    ok, message = compare(jobs.current_episodes(spark, paths), sensors.ALERT_EPISODES_SQL, sf001)
+    assert ok, message
+
+
+def test_late_reading_bridges_episodes(spark, scratch):
+    # Made-up alert readings of one sensor: two episodes 15 minutes apart, then a late reading between them.
+    rows = [
+        (0, 1, "2026-03-02 00:00:00", "sensor_111", 36.0, 50.0, "OK", 0),
+        (0, 2, "2026-03-02 00:00:01", "sensor_111", 37.0, 50.0, "OK", 300_000),
+        (0, 3, "2026-03-02 00:00:02", "sensor_111", 38.0, 15.0, "OK", 1_200_000),
+        (1, 1, "2026-03-02 00:10:00", "sensor_111", float("nan"), 12.0, "OK", 800_000),
+    ]
+    schema = "log_partition int, log_offset long, log_time string, sensor_id string, temperature float, humidity float, status string, timestamp long"
+    df = spark.createDataFrame(rows, schema).withColumn("log_time", F.to_timestamp("log_time")).withColumn("record_key", F.col("sensor_id"))
+    df = df.select(*[f.name for f in schemas.SENSOR_TOPIC.fields])
+    topic = f"{scratch}/topic"
+    df.where("log_partition = 0").coalesce(1).write.parquet(topic)
+    paths = jobs.JobPaths(f"{scratch}/out", f"{scratch}/ck")
+    jobs.alert_episodes(spark, topic, paths)
+    first = sorted(map(tuple, jobs.current_episodes(spark, paths).collect()))
+    assert [(r[1], r[2], r[3]) for r in first] == [(0, 300_000, 2), (1_200_000, 1_200_000, 1)]
+    df.where("log_partition = 1").coalesce(1).write.mode("append").parquet(topic)
+    jobs.alert_episodes(spark, topic, paths)
+    after = [tuple(r) for r in jobs.current_episodes(spark, paths).collect()]
+    assert after == [("sensor_111", 0, 1_200_000, 4, 38.0, 12.0)]
