@@ -270,3 +270,16 @@ c AS (SELECT product_id, count(*) AS records FROM r GROUP BY product_id)
 SELECT product_id, records::BIGINT AS records, records / (SELECT count(*) FROM r) AS share
 FROM c WHERE records >= 0.01 * (SELECT count(*) FROM r)
 """
+
+
+SALES_RECORDS_REJECT_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM sales_records),
+c AS (SELECT transaction_id,
+  CASE WHEN transaction_id IS NULL AND product_id IS NULL AND category IS NULL AND quantity IS NULL AND price IS NULL THEN 'null_value'
+       WHEN transaction_id IS NULL OR product_id IS NULL OR category IS NULL OR quantity IS NULL OR price IS NULL THEN 'null_field'
+       WHEN length(transaction_id) > 50 OR length(product_id) > 50 OR length(category) > 100 THEN 'too_long'
+       WHEN isnan(price) OR isinf(price) OR abs(round(price::DOUBLE, 2)) > 99999999.99 THEN 'bad_price'
+  END AS reason FROM r)
+SELECT reason, count(*)::BIGINT AS records, count(DISTINCT transaction_id)::BIGINT AS distinct_transactions
+FROM c WHERE reason IS NOT NULL GROUP BY reason
+"""

@@ -116,3 +116,42 @@ def strict_bytes(text: str):
         return base64.b64decode(text, validate=True)
     except binascii.Error:
         return None
+
+
+SPECIAL = re.compile(r"^ *(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?NaN|[+-]?Infinity) *$")
+
+
+def price_from_text(obj):
+    p = obj["price"]
+    if isinstance(p, decimal.Decimal):
+        return float(p)
+    if isinstance(p, str) and SPECIAL.match(p):
+        return float(p.strip(" "))
+    return None
+
+
+def cents(text):
+    raw = strict_bytes(text)
+    if not raw:
+        return None
+    if len(raw) == 4:
+        v = int.from_bytes(raw, "big", signed=True)
+        return v / 100.0 if 0 < v < 1_000_000 else None
+    if 1 <= len(raw) <= 7:
+        v = int.from_bytes(raw, "little", signed=False) / 100.0
+        return v if 0 < v < 1000 else None
+    return None
+
+
+def epoch_ms(obj):
+    if "timestamp" not in obj:
+        return None
+    t = obj["timestamp"]
+    if isinstance(t, decimal.Decimal):
+        v = t
+    elif isinstance(t, str) and NUMERIC.match(t):
+        v = decimal.Decimal(t.strip(" "))
+    else:
+        return None
+    v = int(v)
+    return v if -(2**63) <= v < 2**63 else None

@@ -20,6 +20,7 @@ CASES = {
     "sales_incremental_poll": (sales.sales_incremental_poll, sales.SALES_INCREMENTAL_POLL_SQL),
     "heavy_hitter_products": (sales.heavy_hitter_products, sales.HEAVY_HITTER_PRODUCTS_SQL),
     "csv_revenue": (messages.csv_revenue, messages.CSV_REVENUE_SQL),
+    "sales_records_reject_summary": (sales.sales_records_reject_summary, sales.SALES_RECORDS_REJECT_SUMMARY_SQL),
     "telemetry_dedup": (sensors.telemetry_dedup, sensors.TELEMETRY_DEDUP_SQL),
     "key_from_field": (sensors.key_from_field, sensors.KEY_FROM_FIELD_SQL),
     "epoch_to_timestamp": (sensors.epoch_to_timestamp, sensors.EPOCH_TO_TIMESTAMP_SQL),
