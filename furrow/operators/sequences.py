@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.session import materialize
+
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 
@@ -28,7 +30,7 @@ def _bucket(ms: Column, width_ms: int) -> Column:
 
 def with_previous(df: DataFrame, key: str, order_ms: str, width_ms: int = DAY_MS) -> DataFrame:
     """Add ``_bucket`` and ``previous``: the key's preceding ``order_ms`` value in order, across buckets."""
-    rows = df.withColumn("_bucket", _bucket(F.col(order_ms), width_ms))
+    rows = materialize(df.withColumn("_bucket", _bucket(F.col(order_ms), width_ms)))
     inside = Window.partitionBy(key, "_bucket").orderBy(order_ms)
     rows = rows.withColumn("_prev_inside", F.lag(order_ms).over(inside))
     summary = rows.groupBy(key, "_bucket").agg(F.max(order_ms).alias("_bucket_last"))
@@ -82,12 +84,10 @@ def running_sum(df: DataFrame, key: str, amount: str, order: list[Column], bucke
     ``bucket`` must be non-decreasing along ``order`` (for example the hour of
     the first order column).  A null amount adds nothing.
     """
-    rows = df.withColumn("_bucket", bucket).withColumn("_amount", F.coalesce(F.col(amount), F.lit(0)))
+    rows = materialize(df.withColumn("_bucket", bucket).withColumn("_amount", F.coalesce(F.col(amount), F.lit(0))))
     inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_inside", F.sum("_amount").over(inside))
-    # The summary comes from the windowed rows, which are already partitioned by (key, bucket):
-    # the input is read and shuffled once and the aggregate needs no second exchange.
     summary = rows.groupBy(key, "_bucket").agg(F.sum("_amount").alias("_bucket_total"))
+    rows = rows.withColumn("_inside", F.sum("_amount").over(inside))
     across = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = summary.withColumn("_offset", F.coalesce(F.sum("_bucket_total").over(across), F.lit(0))).drop("_bucket_total")
     return (
@@ -115,7 +115,7 @@ def exponential_smoothing(
     give the state carried into the next bucket.
     """
     beta = 1.0 - alpha
-    rows = df.withColumn("_bucket", _bucket(F.col(time_ms), width_ms))
+    rows = materialize(df.withColumn("_bucket", _bucket(F.col(time_ms), width_ms)))
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
     frame = w_in.rowsBetween(-(SMOOTHING_HORIZON - 1), Window.currentRow)
     rows = (

@@ -64,3 +64,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    For inputs used by more than one branch of a plan: the source is read,
+    parsed and de-duplicated once, and the reliable checkpoint cuts lineage,
+    so a lost executor recomputes from the checkpoint, not from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
