@@ -10,7 +10,7 @@ from furrow.functions import sensors as S
 from furrow.operators import models
 from furrow.operators import sensors as ops
 from furrow.operators import sequences
-from furrow.session import new_run_dir, use_utc
+from furrow.session import materialize, new_run_dir, use_utc
 from furrow.sources import tables
 from furrow.sources.topics import distinct_records, read_topic
 
@@ -290,6 +290,8 @@ def sensor_status_classifier(spark: SparkSession, data_dir: str, model_path: str
     valid = distinct_records(
         tele.where(S.is_status(F.col("status")) & S.is_usable(F.col("temperature")) & S.is_usable(F.col("humidity")))
     ).select("log_partition", "log_offset", "temperature", "humidity", "status")
+    # Tree training passes over the data once per level: read and de-duplicate the source once.
+    valid = materialize(valid)
     model = models.train_status_classifier(valid)
     path = model_path or f"{new_run_dir(spark, 'sensor_status_classifier')}/model"
     model.write().overwrite().save(path)

@@ -386,3 +386,25 @@ def current_episodes(spark: SparkSession, paths: JobPaths) -> DataFrame:
     state = latest(spark, paths.sink("episodes"), ["sensor_id", "episode_start"],
                    ["episode_end", "readings", "max_temperature", "min_humidity", "removed"])
     return state.where(~F.col("removed")).drop("removed")
+
+
+def score_status_stream(spark: SparkSession, model_path: str, topic_path: str, paths: JobPaths, drain: bool = True,
+                        max_files_per_trigger: int | None = None):
+    """Score the sensor stream with a saved status classifier and write the predictions.
+
+    Scoring is a stateless transform of each micro-batch, so it runs in
+    append mode; readings without a usable temperature and humidity are skipped.
+    """
+    from pyspark.ml import PipelineModel
+
+    from furrow.operators import models
+
+    model = PipelineModel.load(model_path)
+    stream = stream_topic(spark, topic_path, schemas.SENSOR_TOPIC, max_files_per_trigger)
+    usable = stream.where(S.is_usable(F.col("temperature")) & S.is_usable(F.col("humidity")))
+    scored = models.score_status(model, usable.withColumn("status", F.coalesce(F.col("status"), F.lit(""))))
+    out = scored.select("log_partition", "log_offset", "sensor_id", "timestamp", "status", "predicted")
+    q = runner.start(out.writeStream.format("parquet").option("path", paths.sink("predictions")), paths.state("predictions"), drain)
+    if drain:
+        runner.await_all(q)
+    return q

@@ -229,3 +229,15 @@ def test_late_reading_bridges_episodes(spark, scratch):
     jobs.alert_episodes(spark, topic, paths)
     after = [tuple(r) for r in jobs.current_episodes(spark, paths).collect()]
     assert after == [("sensor_111", 0, 1_200_000, 4, 38.0, 12.0)]
+
+
+def test_saved_classifier_scores_the_stream(spark, sf001, scratch):
+    from furrow.plans import sensors
+
+    batch = sensors.sensor_status_classifier(spark, sf001, model_path=f"{scratch}/model")
+    paths = jobs.JobPaths(f"{scratch}/out", f"{scratch}/ck")
+    jobs.score_status_stream(spark, f"{scratch}/model", os.path.join(sf001, "sensor_telemetry.parquet"), paths)
+    streamed = spark.read.parquet(paths.sink("predictions"))
+    joined = batch.join(streamed.dropDuplicates(["log_partition", "log_offset"]), ["log_partition", "log_offset"])
+    assert joined.count() == batch.count()
+    assert joined.where(batch["predicted"] != streamed["predicted"]).count() == 0
