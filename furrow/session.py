@@ -14,11 +14,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "furrow") -> SparkSession:
-    """Return a session tuned for these jobs (UTC clock, AQE, no web UI)."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "furrow",
+                  driver_memory: str = "8g") -> SparkSession:
+    """Return a session tuned for these jobs (UTC clock, AQE, no web UI).
+
+    Streaming state lives in RocksDB, off the JVM heap, so large keyed state
+    (windows, de-duplication keys, sessions) spills to local disk instead of
+    filling executor memory.
+    """
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
