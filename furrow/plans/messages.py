@@ -29,7 +29,7 @@ def malformed_bucket(spark: SparkSession, data_dir: str, reject_path: str | None
     """Messages that are not JSON objects, written to their own reject table with a reason."""
     rejects = ops.malformed(_topic(spark, data_dir))
     path = reject_path or f"{new_run_dir(spark, 'malformed_bucket')}/rejects"
-    rejects.write.mode("overwrite").parquet(path)
+    rejects.write.parquet(path)
     return spark.read.parquet(path)
 
 

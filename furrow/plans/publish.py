@@ -12,6 +12,7 @@ from furrow.functions import prices as P
 from furrow.session import new_run_dir, use_utc
 from furrow.sources import avro, tables
 from furrow.sources.poller import TimestampPoller
+from furrow.streaming.sinks import batch_folder, read_committed
 
 DEFAULT_SPAN = dt.timedelta(days=1)
 
@@ -60,10 +61,10 @@ def sales_table_publish_json(spark: SparkSession, data_dir: str, prefix: str = "
         out = f"{run}/topics/{topic}"
 
         def write(rows: DataFrame, poll_id: int, out=out, topic=topic) -> None:
-            json_records(rows, topic).write.mode("overwrite").parquet(f"{out}/poll_id={poll_id}")
+            json_records(rows, topic).write.parquet(batch_folder(out, poll_id, "poll_id"))
 
         if publish_table(spark, table, out, f"{run}/state/{name}", write):
-            outputs.append(spark.read.parquet(out).select("topic", "transaction_id", "timestamp", "value"))
+            outputs.append(read_committed(spark, out, "poll_id").select("topic", "transaction_id", "timestamp", "value"))
     result = outputs[0]
     for more in outputs[1:]:
         result = result.unionByName(more)
@@ -82,12 +83,19 @@ def sales_table_publish_avro(spark: SparkSession, data_dir: str, prefix: str = "
         out = f"{run}/topics/{topic}"
 
         def write(rows: DataFrame, poll_id: int, out=out) -> None:
-            avro.write_avro(rows, f"{out}/poll_id={poll_id}", schemas.SALES_AVRO_SCHEMA, mode="overwrite")
+            avro.write_avro(rows, batch_folder(out, poll_id, "poll_id"), schemas.SALES_AVRO_SCHEMA)
 
         if publish_table(spark, table, out, f"{run}/state/{name}", write):
-            back = avro.read_avro(spark, out, schemas.SALES_AVRO_SCHEMA)
+            back = read_committed_avro(spark, out)
             outputs.append(back.select(F.lit(topic).alias("topic"), *[f.name for f in schemas.SALES_TABLE.fields]))
     result = outputs[0]
     for more in outputs[1:]:
         result = result.unionByName(more)
     return result
+
+
+def read_committed_avro(spark: SparkSession, path: str) -> DataFrame:
+    """The Avro records of each poll's latest attempt."""
+    rows = avro.read_avro(spark, path, schemas.SALES_AVRO_SCHEMA)
+    newest = rows.groupBy("poll_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(newest, ["poll_id", "attempt"], "left_semi").drop("attempt", "poll_id")

@@ -204,18 +204,19 @@ def sales_incremental_poll(
     """
     from furrow.session import new_run_dir
     from furrow.sources.poller import TimestampPoller
+    from furrow.streaming.sinks import batch_folder, read_committed
 
     table = _sales(spark, data_dir).select(*[f.name for f in schemas.SALES_TABLE.fields])
     run = new_run_dir(spark, "sales_incremental_poll")
     out = f"{run}/slices"
 
     def write(rows: DataFrame, poll_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{out}/poll_id={poll_id}")
+        rows.write.parquet(batch_folder(out, poll_id, "poll_id"))
 
     poller = TimestampPoller(state_path or f"{run}/state", lag=lag)
     if poller.poll(spark, table, hi, write, start=lo) is None:
         return spark.createDataFrame([], schemas.SALES_TABLE)
-    return spark.read.parquet(out).drop("poll_id")
+    return read_committed(spark, out, "poll_id").drop("poll_id")
 
 
 SALES_INCREMENTAL_POLL_SQL = """

@@ -80,15 +80,19 @@ WHERE (NOT isnan(temperature) AND temperature > 35::FLOAT) OR humidity < 20
 def sensor_readings_cleanup(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Junk rows removed from the stored readings table; the removed rows are kept in a side table.
 
-    The cleaned table is written as a new version and swapped in by
-    publishing its path, so readers never see a half-written table.
+    The cleaned table is written as a new version folder next to the removed
+    rows and swapped in by publishing its path, so readers never see a
+    half-written table and nothing is deleted.
     """
+    import uuid
+
     readings = _readings(spark, data_dir)
     keep = ops.clean_readings_rule(readings)
     base = table_path or new_run_dir(spark, "sensor_readings_cleanup")
-    readings.where(~keep).write.mode("overwrite").parquet(f"{base}/removed")
-    kept_path = f"{base}/sensor_readings"
-    readings.where(keep).write.mode("overwrite").parquet(kept_path)
+    version = f"{base}/version={uuid.uuid4().hex}"
+    readings.where(~keep).write.parquet(f"{version}/removed")
+    kept_path = f"{version}/sensor_readings"
+    readings.where(keep).write.parquet(kept_path)
     return spark.read.parquet(kept_path)
 
 
@@ -106,7 +110,7 @@ def telemetry_validation(spark: SparkSession, data_dir: str, quarantine_path: st
     checked = recs.withColumn("reason", ops.validation_reason(recs))
     path = quarantine_path or f"{new_run_dir(spark, 'telemetry_validation')}/quarantine"
     checked.where(F.col("reason").isNotNull()).select("log_partition", "log_offset", "sensor_id", "timestamp", "reason") \
-        .write.mode("overwrite").parquet(path)
+        .write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -294,7 +298,7 @@ def sensor_status_classifier(spark: SparkSession, data_dir: str, model_path: str
     valid = materialize(valid)
     model = models.train_status_classifier(valid)
     path = model_path or f"{new_run_dir(spark, 'sensor_status_classifier')}/model"
-    model.write().overwrite().save(path)
+    model.write().save(path)
     from pyspark.ml import PipelineModel
 
     scored = models.score_status(PipelineModel.load(path), valid)

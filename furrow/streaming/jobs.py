@@ -7,6 +7,7 @@ a new checkpoint replays the topic from its first record.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from furrow.operators import sensors as sensor_ops
 from furrow.sources import tables
 from furrow.sources.topics import stream_topic
 from furrow.streaming import runner
-from furrow.streaming.sinks import ChangelogSink, batch_folder, latest, summary_record
+from furrow.streaming.sinks import ChangelogSink, batch_folder, latest, read_committed, summary_record
 
 # How long a re-read copy can trail its first read; de-duplication state older than this is dropped.
 DEDUP_HORIZON = "1 hour"
@@ -162,7 +163,7 @@ class SalesTableSink:
         stamped.persist()
         stamped.where(F.col("reason").isNotNull()).select(
             "log_partition", "log_offset", "log_time", "transaction_id", "product_id", "category", "quantity", "price", "reason"
-        ).write.mode("overwrite").parquet(batch_folder(self.reject_path, batch_id))
+        ).write.parquet(batch_folder(self.reject_path, batch_id))
         accepted = stamped.where(F.col("reason").isNull()).withColumn("price", quality.rounded_money(F.col("price")))
         first = F.min(F.struct("log_time", "log_partition", "log_offset", "product_id", "category", "quantity", "price"))
         winners = accepted.groupBy("transaction_id", "timestamp").agg(first.alias("r")).select(
@@ -170,38 +171,48 @@ class SalesTableSink:
         )
         rows = _exclude_stored(spark, winners, [self.table_path], list(schemas.SALES_KEY), batch_id)
         tables.check_columns(rows, schemas.SALES_TABLE)
-        rows.write.mode("overwrite").parquet(batch_folder(self.table_path, batch_id))
+        rows.write.parquet(batch_folder(self.table_path, batch_id))
         stamped.unpersist()
 
 
 def _exclude_stored(spark: SparkSession, rows: DataFrame, stored_paths: list[str], key: list[str], batch_id: int,
-                    base_paths: list[str] = ()) -> DataFrame:
+                    base_paths: list[str] = (), usual_range: tuple | None = None) -> DataFrame:
     """Rows whose key is not yet stored by an earlier batch or in the base table.
 
-    Only the stored keys inside the batch's time range are read (the range
-    is pushed into the scan); the batch's own earlier attempt is ignored, so
-    a retry writes the same rows again.
+    Only stored keys inside the batch's time span are read (the bound is
+    pushed into the scan).  With ``usual_range``, keys outside it (junk
+    times) are looked up on their own, so one absurd time does not widen
+    the span to the whole table.  The batch's own earlier attempt is
+    ignored, so a retry writes the same rows again.
     """
-    bounds = rows.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    t = F.col("timestamp")
+    usual = t.between(*usual_range) if usual_range else F.lit(True)
+    bounds = rows.agg(
+        F.min(F.when(usual, t)).alias("lo"), F.max(F.when(usual, t)).alias("hi"), F.count_if(~usual).alias("odd")
+    ).first()
+    if bounds is None or (bounds["lo"] is None and not bounds["odd"]):
         return rows
-    lo, hi = bounds["lo"], bounds["hi"]
+    span = F.lit(False)
+    if bounds["lo"] is not None:
+        span = t.between(bounds["lo"], bounds["hi"])
+    if bounds["odd"]:
+        span = span | ~usual
     stored = None
     for path in stored_paths:
         try:
-            part = spark.read.parquet(path).where(F.col("batch_id") != batch_id)
+            part = read_committed(spark, path).where(F.col("batch_id") != batch_id)
         except Exception as err:  # the table has no batch yet
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
             continue
-        part = part.where(F.col("timestamp").between(lo, hi)).select(*key)
+        part = part.where(span).select(*key)
         stored = part if stored is None else stored.unionByName(part)
     for path in base_paths:
-        part = spark.read.parquet(path).where(F.col("timestamp").between(lo, hi)).select(*key)
+        part = spark.read.parquet(path).where(span).select(*key)
         stored = part if stored is None else stored.unionByName(part)
     if stored is None:
         return rows
-    return rows.join(stored.distinct(), key, "left_anti")
+    return rows.join(stored, key, "left_anti")
 
 
 def sales_table_load(spark: SparkSession, topic_path: str, paths: JobPaths, drain: bool = True,
@@ -244,18 +255,20 @@ class SensorTableSink:
             "r.log_partition", "r.log_offset",
         )
         winners.persist()
-        fresh = _exclude_stored(spark, winners, [self.insert_path], list(schemas.SENSOR_KEY), batch_id, [self.base_table])
+        fresh = _exclude_stored(spark, winners, [self.insert_path], list(schemas.SENSOR_KEY), batch_id, [self.base_table],
+                                usual_range=(0, schemas.MAX_EPOCH_MS))
         rows = fresh.select(*[f.name for f in schemas.SENSOR_TABLE.fields])
         tables.check_columns(rows, schemas.SENSOR_TABLE)
-        rows.write.mode("overwrite").parquet(batch_folder(self.insert_path, batch_id))
-        inserted = spark.read.parquet(batch_folder(self.insert_path, batch_id)).select(*schemas.SENSOR_KEY)
+        attempt = batch_folder(self.insert_path, batch_id)
+        rows.write.parquet(attempt)
+        inserted = spark.read.parquet(attempt).select(*schemas.SENSOR_KEY)
         losers = accepted.join(
             winners.join(inserted, list(schemas.SENSOR_KEY), "left_semi").select("log_partition", "log_offset"),
             ["log_partition", "log_offset"], "left_anti",
         ).withColumn("reason", F.lit("duplicate_key"))
         cols = ["log_partition", "log_offset", "log_time", "sensor_id", "temperature", "humidity", "status", "timestamp", "reason"]
         checked.where(F.col("reason").isNotNull()).select(*cols).unionByName(losers.select(*cols)) \
-            .write.mode("overwrite").parquet(batch_folder(self.reject_path, batch_id))
+            .write.parquet(batch_folder(self.reject_path, batch_id))
         winners.unpersist()
         checked.unpersist()
 
@@ -312,7 +325,7 @@ def tap_totals(spark: SparkSession, query, metrics_path: str) -> DataFrame:
         if m is not None:
             rows.append((progress.batchId, m["records"], m["null_values"], m["nan_temperature"], m["alerts"]))
     schema = "batch_id long, records long, null_values long, nan_temperature long, alerts long"
-    spark.createDataFrame(rows, schema).write.mode("append").parquet(metrics_path)
+    spark.createDataFrame(rows, schema).write.parquet(f"{metrics_path}/run={time.time_ns():020d}")
     per_batch = spark.read.parquet(metrics_path).dropDuplicates(["batch_id"])
     return per_batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
                            for c in ("records", "null_values", "nan_temperature", "alerts")])
@@ -339,7 +352,7 @@ def alert_counts_per_minute(spark: SparkSession, topic_path: str, paths: JobPath
 
 
 def alert_minute_totals(spark: SparkSession, paths: JobPaths) -> DataFrame:
-    per_sensor = spark.read.parquet(paths.sink("minute_sensor"))
+    per_sensor = read_committed(spark, paths.sink("minute_sensor"))
     newest = per_sensor.groupBy("minute", "sensor_id").agg(F.max(F.struct("batch_id", "alerts")).alias("s"))
     return newest.groupBy("minute").agg(
         F.sum("s.alerts").cast("bigint").alias("alerts"), F.count("sensor_id").cast("bigint").alias("sensors")

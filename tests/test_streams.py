@@ -101,16 +101,18 @@ def test_sensor_load_retry_adds_nothing(spark, sf001, scratch):
     tele = read_topic(spark, os.path.join(sf001, "sensor_telemetry.parquet"), schemas.SENSOR_TOPIC)
     sink = jobs.SensorTableSink(os.path.join(sf001, "sensor_readings.parquet"), f"{scratch}/inserted", f"{scratch}/rejects")
     first, second = tele.where("log_offset % 2 = 0"), tele.where("log_offset % 2 = 1")
+    from furrow.streaming.sinks import read_committed
+
     sink(first, 0)
-    once = spark.read.parquet(f"{scratch}/inserted").count()
+    once = read_committed(spark, f"{scratch}/inserted").count()
     sink(first, 0)  # the same micro-batch run again after a failure
-    assert spark.read.parquet(f"{scratch}/inserted").count() == once
+    assert read_committed(spark, f"{scratch}/inserted").count() == once
     sink(second, 1)
     sink(second, 1)
-    total = spark.read.parquet(f"{scratch}/inserted")
+    total = read_committed(spark, f"{scratch}/inserted")
     assert total.count() == total.select("sensor_id", "timestamp").distinct().count()
     sink(first, 2)  # records already loaded by an earlier batch are not inserted again
-    assert spark.read.parquet(f"{scratch}/inserted").where("batch_id = 2").count() == 0
+    assert read_committed(spark, f"{scratch}/inserted").where("batch_id = 2").count() == 0
 
 
 def test_sensor_load_refuses_mismatched_target(spark, sf001, scratch):
@@ -177,7 +179,7 @@ def test_poller_resumes_from_stored_bound(spark, sf001, scratch):
     poller = TimestampPoller(f"{scratch}/state", lag=dt.timedelta(minutes=5))
 
     def write(rows, poll_id):
-        rows.write.mode("overwrite").parquet(f"{out}/poll_id={poll_id}")
+        rows.write.parquet(f"{out}/poll_id={poll_id}")
 
     start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     poller.catch_up(spark, table, dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc), write, start, dt.timedelta(hours=12))
