@@ -139,3 +139,15 @@ def revenue_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     hour = F.date_trunc("hour", "log_time")
     out = sequences.running_sum(lines, "category", "revenue", log_order(), hour)
     return out.select("log_partition", "log_offset", "category", F.col("running_total").cast("decimal(38,2)").alias("running_total"))
+
+
+def heuristic_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category totals as the older consumer computed them: heuristic prices and double revenue.
+
+    Every record counts, copies included, as in the exact summary.  Set
+    beside ``topic_replay_rebuild`` it shows how far the byte-guessing
+    rules move each total.  Double sums depend on the order of addition, so
+    totals may differ in the last digits between runs.
+    """
+    lines = ops.heuristic_lines(_topic(spark, data_dir))
+    return lines.groupBy("category").agg(F.count(F.lit(1)).alias("records"), F.sum("revenue").alias("total_revenue"))

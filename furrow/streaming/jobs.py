@@ -38,6 +38,13 @@ class JobPaths:
     def state(self, name: str) -> str:
         return f"{self.checkpoint}/{name}"
 
+    def rebuilt(self, generation: str) -> "JobPaths":
+        """Paths for a rebuild: fresh state and a fresh output, replaying the topic from its first record.
+
+        Earlier generations stay where they are; readers switch to the new one.
+        """
+        return JobPaths(out=f"{self.out}/rebuild={generation}", checkpoint=f"{self.checkpoint}/rebuild={generation}")
+
 
 def dedup_records(stream: DataFrame) -> DataFrame:
     """Drop re-read copies with bounded state: copies share partition, offset and append time."""
@@ -48,13 +55,18 @@ def dedup_records(stream: DataFrame) -> DataFrame:
 
 
 def sales_summary(spark: SparkSession, topic_path: str, paths: JobPaths, drain: bool = True,
-                  summary_topic: str = "sales-summary", max_files_per_trigger: int | None = None):
+                  summary_topic: str = "sales-summary", max_files_per_trigger: int | None = None,
+                  rebuild: str | None = None):
     """All-time revenue per category, published as a changelog of summary records; rejects kept aside.
 
     Every record read counts, copies and late records included.  Null and
     unparseable messages count as category 'error' and are also written to
-    the reject output.
+    the reject output.  Run again with the same paths to resume; pass
+    ``rebuild`` (a generation name) to start from the first record with
+    fresh state, as ``paths.rebuilt(rebuild)`` lays out.
     """
+    if rebuild:
+        paths = paths.rebuilt(rebuild)
     stream = stream_topic(spark, topic_path, schemas.SALES_JSON_TOPIC, max_files_per_trigger)
     lines = msg_ops.exact_lines(stream)
     totals = lines.groupBy("category").agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("total_revenue"))

@@ -233,3 +233,18 @@ def test_price_roundtrip_holds_for_every_row(spark, sf001):
     df = sales.json_price_roundtrip(spark, sf001)
     assert df.where("NOT matches").count() == 0
     assert df.count() == spark.read.parquet(os.path.join(sf001, "sales_transactions.parquet")).count()
+
+
+def test_heuristic_summary_adds_every_record(spark, sf001):
+    lines = {(r.log_partition, r.log_offset): (r.category, r.revenue) for r in plans.price_repair_heuristic(spark, sf001).collect()}
+    copies = collections.Counter((p, o) for p, o, _, _ in _records(sf001, distinct=False))
+    expected = collections.defaultdict(float)
+    for k, n in copies.items():
+        category, revenue = lines[k]
+        expected[category] += revenue * n
+    got = {r.category: r for r in plans.heuristic_sales_summary(spark, sf001).collect()}
+    assert sum(r.records for r in got.values()) == sum(copies.values())
+    assert got.keys() == expected.keys()
+    for category, total in expected.items():
+        value = got[category].total_revenue
+        assert (math.isnan(total) and math.isnan(value)) or value == pytest.approx(total, rel=1e-9)

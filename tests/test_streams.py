@@ -243,3 +243,14 @@ def test_saved_classifier_scores_the_stream(spark, sf001, scratch):
     joined = batch.join(streamed.dropDuplicates(["log_partition", "log_offset"]), ["log_partition", "log_offset"])
     assert joined.count() == batch.count()
     assert joined.where(batch["predicted"] != streamed["predicted"]).count() == 0
+
+
+def test_summary_rebuild_starts_from_first_record(spark, sf001, scratch):
+    topic = os.path.join(sf001, "sales_json_messages.parquet")
+    paths = jobs.JobPaths(f"{scratch}/out", f"{scratch}/ck")
+    jobs.sales_summary(spark, topic, paths)
+    jobs.sales_summary(spark, topic, paths)  # resumed: nothing new, nothing counted twice
+    first = sorted(map(tuple, jobs.summary_totals(spark, paths).collect()))
+    jobs.sales_summary(spark, topic, paths, rebuild="g2")
+    rebuilt = sorted(map(tuple, jobs.summary_totals(spark, paths.rebuilt("g2")).collect()))
+    assert first == rebuilt
