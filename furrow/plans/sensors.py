@@ -322,8 +322,8 @@ def sensor_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float =
     return models.anomaly_scores(recs, threshold)
 
 
-# Reference SQL for jobs whose averages are doubles: summation order may move the last bit,
-# so these are compared with a tolerance.
+# Reference SQL for jobs whose averages are doubles.  Readings are quarter degrees and whole
+# percents, so the sums are exact in any order; the tests still allow for a last-bit difference.
 SENSOR_MINUTE_STATS_SQL = f"""
 SELECT sensor_id, date_trunc('minute', make_timestamp("timestamp" * 1000)) AS minute, count(*)::BIGINT AS readings,
        min(temperature) FILTER (WHERE NOT isnan(temperature)) AS min_temperature,
