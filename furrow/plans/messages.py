@@ -12,7 +12,7 @@ from furrow.operators import sensors as sensor_ops
 from furrow.operators import sequences
 from furrow.session import new_run_dir, use_utc
 from furrow.sources import tables
-from furrow.sources.topics import distinct_records, log_order, read_topic
+from furrow.sources.topics import log_order, read_topic
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow import schemas
+from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,7 +40,7 @@ def stream_glob(path: str) -> str:
     return f"{head}/{{{tail}}}"
 
 
-def check_columns(df: DataFrame, target: "schemas.T.StructType") -> None:
+def check_columns(df: DataFrame, target: StructType) -> None:
     """Refuse to write when the frame's columns or types differ from the target table's."""
     have = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
     want = [(f.name, f.dataType.simpleString()) for f in target.fields]
