@@ -1,12 +1,17 @@
 """Ordered scans per key (gaps, episodes, running totals, smoothing) split by time.
 
-A window over a whole key sends all of that key's rows to one task; a sensor
-or a category can hold a large share of the feed.  These operators cut each
-key into time buckets and run the window per (key, bucket), which spreads a
-hot key over many tasks.  What crosses a bucket boundary -- the previous
-row's time, a running total, an open episode, a smoothing state -- is carried
-by a second window over one summary row per (key, bucket), whose size is
-bounded by the number of buckets, not by the number of rows.
+A window over a whole key sends all of that key's rows to one task, and one
+sensor or category can hold a large share of a feed.  These operators cut
+each key into time buckets and run the window per (key, bucket).  Buckets
+are sized per key from the key's own row count and time span, so a key with
+a third of all rows simply gets more, narrower buckets, and every window
+task holds about ``target_rows`` rows.
+
+What crosses a bucket boundary -- the previous row's time, a running total,
+the start of an open episode, a smoothing state -- is carried by a second
+window over one summary row per (key, bucket).  Those windows grow with the
+number of buckets, not with the number of rows, and use frames that Spark
+evaluates incrementally.
 """
 
 from __future__ import annotations
@@ -16,21 +21,43 @@ from pyspark.sql import functions as F
 
 from furrow.session import materialize
 
-DAY_MS = 86_400_000
-HOUR_MS = 3_600_000
-
+# Rows of one key that one window task should hold.
+TARGET_ROWS = 1_000_000
 
 # Rows without a time go to the lowest bucket, matching ascending order with nulls first.
 NULL_BUCKET = -(2**63)
 
 
-def _bucket(ms: Column, width_ms: int) -> Column:
-    return F.coalesce(F.floor(ms / F.lit(width_ms)).cast("bigint"), F.lit(NULL_BUCKET))
+def with_buckets(df: DataFrame, key: str, time_col: str, width: int | None = None,
+                 target_rows: int = TARGET_ROWS, small_keys: bool = False) -> DataFrame:
+    """Add ``_bucket``, a per-key time bucket number that never decreases along ``time_col``.
 
+    With ``width`` the buckets are fixed intervals of the time column.
+    Otherwise each key's span is cut into about ``count / target_rows``
+    equal intervals, from one aggregate row per key.  ``small_keys`` says the
+    key set has a known small bound (such as a fixed id pattern), so that
+    per-key table is broadcast; otherwise Spark chooses the join at run time
+    and splits a skewed key's partition.
+    """
+    t = F.col(time_col)
+    if width is not None:
+        return df.withColumn("_bucket", F.coalesce(F.floor(t / F.lit(width)).cast("bigint"), F.lit(NULL_BUCKET)))
+    exact = "decimal(20,0)"
+    stats = df.groupBy(key).agg(F.count(t).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi"))
+    span = F.col("_hi").cast(exact) - F.col("_lo").cast(exact) + 1
+    stats = stats.select(
+        key, F.col("_lo"),
+        F.greatest(F.lit(1).cast(exact), F.ceil(span * F.lit(target_rows) / F.col("_n")).cast(exact)).alias("_width"),
+    )
+    joined = df.join(F.broadcast(stats) if small_keys else stats, key, "left")
+    bucket = F.floor((t.cast(exact) - F.col("_lo").cast(exact)) / F.col("_width")).cast("bigint")
+    return joined.withColumn("_bucket", F.coalesce(bucket, F.lit(NULL_BUCKET))).drop("_lo", "_width")
 
-def with_previous(df: DataFrame, key: str, order_ms: str, width_ms: int = DAY_MS) -> DataFrame:
+
+def with_previous(df: DataFrame, key: str, order_ms: str, width: int | None = None,
+                  target_rows: int = TARGET_ROWS, small_keys: bool = False) -> DataFrame:
     """Add ``_bucket`` and ``previous``: the key's preceding ``order_ms`` value in order, across buckets."""
-    rows = materialize(df.withColumn("_bucket", _bucket(F.col(order_ms), width_ms)))
+    rows = materialize(with_buckets(df, key, order_ms, width, target_rows, small_keys))
     inside = Window.partitionBy(key, "_bucket").orderBy(order_ms)
     rows = rows.withColumn("_prev_inside", F.lag(order_ms).over(inside))
     summary = rows.groupBy(key, "_bucket").agg(F.max(order_ms).alias("_bucket_last"))
@@ -43,18 +70,20 @@ def with_previous(df: DataFrame, key: str, order_ms: str, width_ms: int = DAY_MS
     )
 
 
-def gaps(times: DataFrame, key: str, order_ms: str, min_gap_ms: int, width_ms: int = DAY_MS) -> DataFrame:
+def gaps(times: DataFrame, key: str, order_ms: str, min_gap_ms: int, width: int | None = None,
+         target_rows: int = TARGET_ROWS, small_keys: bool = False) -> DataFrame:
     """Consecutive distinct times of a key further apart than ``min_gap_ms``.
 
     Takes one row per (key, time); returns key, gap_start, gap_end.
     """
-    linked = with_previous(times, key, order_ms, width_ms)
+    linked = with_previous(times, key, order_ms, width, target_rows, small_keys)
     return linked.where(F.col(order_ms) - F.col("previous") > min_gap_ms).select(
         key, F.col("previous").alias("gap_start"), F.col(order_ms).alias("gap_end")
     )
 
 
-def episodes(events: DataFrame, key: str, order_ms: str, max_gap_ms: int, width_ms: int = DAY_MS) -> DataFrame:
+def episodes(events: DataFrame, key: str, order_ms: str, max_gap_ms: int, width: int | None = None,
+             target_rows: int = TARGET_ROWS, small_keys: bool = False) -> DataFrame:
     """Label each event with ``episode_start``: events of a key closer than ``max_gap_ms`` share an episode.
 
     A new episode starts at an event whose distance to the key's previous
@@ -62,7 +91,7 @@ def episodes(events: DataFrame, key: str, order_ms: str, max_gap_ms: int, width_
     found inside its bucket, or carried from the latest start of the key's
     earlier buckets.
     """
-    linked = with_previous(events, key, order_ms, width_ms)
+    linked = with_previous(events, key, order_ms, width, target_rows, small_keys)
     started = linked.withColumn(
         "_start", F.when(F.col("previous").isNull() | (F.col(order_ms) - F.col("previous") > max_gap_ms), F.col(order_ms))
     )
@@ -78,13 +107,15 @@ def episodes(events: DataFrame, key: str, order_ms: str, max_gap_ms: int, width_
     )
 
 
-def running_sum(df: DataFrame, key: str, amount: str, order: list[Column], bucket: Column, name: str = "running_total") -> DataFrame:
-    """Running sum of ``amount`` per key in ``order``, computed per (key, bucket) plus the earlier buckets' totals.
+def running_sum(df: DataFrame, key: str, amount: str, order: list[Column], time_col: str,
+                name: str = "running_total", width: int | None = None, target_rows: int = TARGET_ROWS) -> DataFrame:
+    """Running sum of ``amount`` per key in ``order``: per (key, bucket), plus the totals of the earlier buckets.
 
-    ``bucket`` must be non-decreasing along ``order`` (for example the hour of
-    the first order column).  A null amount adds nothing.
+    ``order`` must start with ``time_col`` (a number, such as epoch
+    microseconds), so buckets follow the order.  A null amount adds nothing.
     """
-    rows = materialize(df.withColumn("_bucket", bucket).withColumn("_amount", F.coalesce(F.col(amount), F.lit(0))))
+    rows = with_buckets(df, key, time_col, width, target_rows).withColumn("_amount", F.coalesce(F.col(amount), F.lit(0)))
+    rows = materialize(rows)
     inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summary = rows.groupBy(key, "_bucket").agg(F.sum("_amount").alias("_bucket_total"))
     rows = rows.withColumn("_inside", F.sum("_amount").over(inside))
@@ -97,34 +128,32 @@ def running_sum(df: DataFrame, key: str, amount: str, order: list[Column], bucke
     )
 
 
-# Readings further back than this many steps weigh at most 0.7**150 (about 6e-24)
-# of the state, far below double precision, so each reading's exponential
-# smoothing is computed exactly (in double arithmetic) from its last 150
-# predecessors inside a bucket and a carried state for anything earlier.
+# Exponential smoothing folds in at most this many predecessors inside a bucket, and at most this
+# many earlier buckets (each holding at least one reading) for the carried state.  Anything older
+# weighs at most 0.7**150 (about 6e-24) of the state, below double precision.
 SMOOTHING_HORIZON = 150
+CARRY_BUCKETS = 200
 
 
 def exponential_smoothing(
-    df: DataFrame, key: str, value: str, order: list[str], time_ms: str, alpha: float = 0.3, width_ms: int = HOUR_MS
+    df: DataFrame, key: str, value: str, order: list[str], time_ms: str, alpha: float = 0.3,
+    width: int | None = None, target_rows: int = TARGET_ROWS, small_keys: bool = False,
 ) -> DataFrame:
     """``smoothed`` = alpha x value + (1 - alpha) x previous smoothed, per key in ``order``; the first is the value.
 
     Inside a (key, bucket) the local state (started from zero) comes from a
-    bounded frame of predecessors.  Each bucket's end state and decay factor
-    are folded across the key's buckets, one summary row per bucket, to
-    give the state carried into the next bucket.
+    bounded frame of predecessors.  Each bucket's end state and length are
+    folded over the key's earlier buckets to give the state carried into
+    it; a key's first bucket starts from its first value.
     """
     beta = 1.0 - alpha
-    rows = materialize(df.withColumn("_bucket", _bucket(F.col(time_ms), width_ms)))
+    rows = materialize(with_buckets(df, key, time_ms, width, target_rows, small_keys))
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
     frame = w_in.rowsBetween(-(SMOOTHING_HORIZON - 1), Window.currentRow)
     rows = (
         rows.withColumn("_pos", F.row_number().over(w_in) - 1)
         .withColumn("_recent", F.collect_list(F.col(value).cast("double")).over(frame))
-        .withColumn(
-            "_local",
-            F.aggregate("_recent", F.lit(0.0), lambda acc, x: acc * F.lit(beta) + x * F.lit(alpha)),
-        )
+        .withColumn("_local", F.aggregate("_recent", F.lit(0.0), lambda acc, x: acc * F.lit(beta) + x * F.lit(alpha)))
         .drop("_recent")
     )
     # One row per (key, bucket): local end state, length, first value.
@@ -132,19 +161,19 @@ def exponential_smoothing(
     first = F.min(F.struct(F.col("_pos"), F.col(value).cast("double").alias("v")))
     summary = rows.groupBy(key, "_bucket").agg(last.alias("_last"), first.alias("_first"), F.count(F.lit(1)).alias("_n"))
     across = Window.partitionBy(key).orderBy("_bucket")
-    history = across.rowsBetween(Window.unboundedPreceding, -1)
-    # State entering the key's first bucket is its first value, so the first reading smooths to itself.
-    summary = summary.withColumn("_seed", F.first(F.col("_first.v")).over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    summary = summary.withColumn("_prior", F.collect_list(F.struct(F.col("_last._local").alias("end"), F.col("_n").alias("n"))).over(history))
+    summary = (
+        summary.withColumn("_idx", F.row_number().over(across))
+        .withColumn("_seed", F.first(F.col("_first.v")).over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_prior", F.collect_list(F.struct(F.col("_last._local").alias("end"), F.col("_n").alias("n")))
+                    .over(across.rowsBetween(-CARRY_BUCKETS, -1)))
+    )
+    # The fold starts from the key's first value when the frame reaches back to its first bucket.
+    start = F.when(F.col("_idx") <= CARRY_BUCKETS + 1, F.col("_seed")).otherwise(F.lit(0.0))
     carry = summary.select(
         key,
         "_bucket",
-        F.aggregate(
-            "_prior",
-            F.col("_seed"),
-            lambda acc, b: acc * F.pow(F.lit(beta), b["n"]) + b["end"],
-        ).alias("_carry_in"),
-        (F.size("_prior") == 0).alias("_first_bucket"),
+        F.aggregate("_prior", start, lambda acc, b: acc * F.pow(F.lit(beta), b["n"]) + b["end"]).alias("_carry_in"),
+        (F.col("_idx") == 1).alias("_first_bucket"),
     )
     smoothed = F.col("_local") + F.pow(F.lit(beta), F.col("_pos") + 1) * F.col("_carry_in")
     is_first = F.col("_first_bucket") & (F.col("_pos") == 0)

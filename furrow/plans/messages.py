@@ -129,15 +129,14 @@ def summary_record_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's new all-time total after every message, in log order.
 
-    Running sums are computed per (category, hour of append time) and offset
-    by the totals of the category's earlier hours, so one busy category is
-    spread over many tasks.
+    Running sums are computed per (category, span of append time) and offset
+    by the totals of the category's earlier spans; a busy category gets more,
+    shorter spans, so it is spread over many tasks.
     """
     lines = ops.exact_lines(_topic(spark, data_dir)).select(
-        "log_partition", "log_offset", "log_time", "category", "revenue"
+        "log_partition", "log_offset", "log_time", F.unix_micros("log_time").alias("_t"), "category", "revenue"
     )
-    hour = F.date_trunc("hour", "log_time")
-    out = sequences.running_sum(lines, "category", "revenue", log_order(), hour)
+    out = sequences.running_sum(lines, "category", "revenue", [F.col("_t")] + log_order(), "_t")
     return out.select("log_partition", "log_offset", "category", F.col("running_total").cast("decimal(38,2)").alias("running_total"))
 
 

@@ -237,7 +237,8 @@ def silent_sensors(spark: SparkSession, data_dir: str, min_gap_ms: int = 1_800_0
     """Stretches longer than thirty minutes in which a sensor sent no reading."""
     readings = ops.timed_readings(_telemetry(spark, data_dir), valid_id_only=True)
     times = readings.select("sensor_id", "timestamp").distinct()
-    out = sequences.gaps(times, "sensor_id", "timestamp", min_gap_ms)
+    # Sensor ids follow a fixed pattern, so the per-sensor bucket table is small enough to broadcast.
+    out = sequences.gaps(times, "sensor_id", "timestamp", min_gap_ms, small_keys=True)
     return out.withColumn("gap_minutes", (F.col("gap_end") - F.col("gap_start")) / 60000.0)
 
 
@@ -283,7 +284,7 @@ def sensor_smoothed_temperature(spark: SparkSession, data_dir: str, alpha: float
     recs = distinct_records(tele.where(S.is_sensor_id(F.col("sensor_id")) & S.is_usable(F.col("temperature"))))
     recs = recs.select("sensor_id", "log_partition", "log_offset", "timestamp", "temperature")
     out = sequences.exponential_smoothing(
-        recs, "sensor_id", "temperature", ["timestamp", "log_partition", "log_offset"], "timestamp", alpha
+        recs, "sensor_id", "temperature", ["timestamp", "log_partition", "log_offset"], "timestamp", alpha, small_keys=True
     )
     return out.select("sensor_id", "log_partition", "log_offset", "timestamp", "temperature", "smoothed")
 

@@ -59,7 +59,7 @@ def test_episodes(spark, rows, width):
 @given(events, st.sampled_from([1, 7, 50, 1000]))
 def test_running_sum(spark, rows, width):
     df = _frame(spark, rows)
-    out = sequences.running_sum(df, "k", "v", [F.col("t"), F.col("i")], F.floor(F.col("t") / width), "total")
+    out = sequences.running_sum(df, "k", "v", [F.col("t"), F.col("i")], "t", "total", width)
     got = {r.i: r.total for r in out.collect()}
     expected, totals = {}, collections.Counter()
     for t, i, k, v in sorted((t, i, k, v) for i, (k, t, v) in enumerate(rows)):
@@ -101,3 +101,39 @@ def test_null_times_sort_first(spark):
     assert got[0] == 4.0
     assert got[2] == pytest.approx(0.3 * 6 + 0.7 * 4)
     assert got[1] == pytest.approx(0.3 * 8 + 0.7 * got[2])
+
+
+@settings(max_examples=8, deadline=None)
+@given(events)
+def test_adaptive_buckets(spark, rows):
+    # A target of three rows per bucket gives a busy key many buckets.
+    df = _frame(spark, rows)
+    times = df.select("k", "t").distinct()
+    got = sorted(map(tuple, sequences.gaps(times, "k", "t", 20, target_rows=3).collect()))
+    expected = []
+    for k in KEYS:
+        ts = sorted({t for kk, t, _ in rows if kk == k})
+        expected += [(k, a, b) for a, b in zip(ts, ts[1:]) if b - a > 20]
+    assert got == sorted(expected)
+    out = sequences.running_sum(df, "k", "v", [F.col("t"), F.col("i")], "t", "total", target_rows=3)
+    totals, want = collections.Counter(), {}
+    for t, i, k, v in sorted((t, i, k, v) for i, (k, t, v) in enumerate(rows)):
+        totals[k] += v
+        want[i] = totals[k]
+    assert {r.i: r.total for r in out.collect()} == want
+    smoothed = sequences.exponential_smoothing(df.withColumn("x", F.col("v").cast("double")), "k", "x", ["t", "i"], "t",
+                                               target_rows=3, small_keys=True)
+    state, want = {}, {}
+    for t, i, k, v in sorted((t, i, k, v) for i, (k, t, v) in enumerate(rows)):
+        state[k] = float(v) if k not in state else 0.3 * v + 0.7 * state[k]
+        want[i] = state[k]
+    got = {r.i: r.smoothed for r in smoothed.collect()}
+    assert all(got[i] == pytest.approx(v, rel=1e-12, abs=1e-12) for i, v in want.items())
+
+
+def test_bucket_numbers_follow_time_for_extreme_times(spark):
+    rows = [("a", -(2**63) + 1), ("a", 0), ("a", 2**63 - 1), ("a", None), ("b", 5)]
+    df = spark.createDataFrame(rows, "k string, t long")
+    out = sorted((r.k, r.t if r.t is not None else -(2**64), r._bucket) for r in sequences.with_buckets(df, "k", "t", target_rows=1).collect())
+    buckets = [b for k, t, b in out if k == "a"]
+    assert buckets == sorted(buckets) and len(set(buckets)) == 4
