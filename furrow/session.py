@@ -56,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     the setting is required.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if conf_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(conf_dir)
     root = conf_dir or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")

@@ -34,6 +34,24 @@ def stream_topic(spark: SparkSession, path: str, schema: T.StructType, max_files
     return reader.parquet(stream_glob(path))
 
 
+def stream_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
+                       max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A Kafka topic as a stream of topic frames with text key and value.
+
+    Needs Spark's Kafka connector on the classpath.  ``earliest`` with a new
+    checkpoint replays the topic from its first record.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return from_kafka_frame(reader.load())
+
+
 def from_kafka_frame(df: DataFrame) -> DataFrame:
     """Kafka source columns to the topic-frame layout with text key and value."""
     return df.select(
