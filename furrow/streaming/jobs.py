@@ -387,9 +387,19 @@ def sensor_latest_state(spark: SparkSession, topic_path: str, paths: JobPaths, d
     return q
 
 
+STATE_VALUES = ["temperature", "humidity", "status", "timestamp", "log_time", "updates"]
+
+
 def current_state(spark: SparkSession, paths: JobPaths) -> DataFrame:
-    return latest(spark, paths.sink("state"), ["sensor_id"],
-                  ["temperature", "humidity", "status", "timestamp", "log_time", "updates"])
+    """The keyed current-state table: the newest snapshot merged with the changes after it."""
+    return latest(spark, paths.sink("state"), ["sensor_id"], STATE_VALUES)
+
+
+def compact_state(spark: SparkSession, paths: JobPaths) -> int:
+    """Merge the latest-state changelog into a new snapshot of the current-state table."""
+    from furrow.streaming.sinks import compact
+
+    return compact(spark, paths.sink("state"), ["sensor_id"], STATE_VALUES)
 
 
 def alert_episodes(spark: SparkSession, topic_path: str, paths: JobPaths, drain: bool = True,

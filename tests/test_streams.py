@@ -254,3 +254,23 @@ def test_summary_rebuild_starts_from_first_record(spark, sf001, scratch):
     jobs.sales_summary(spark, topic, paths, rebuild="g2")
     rebuilt = sorted(map(tuple, jobs.summary_totals(spark, paths.rebuilt("g2")).collect()))
     assert first == rebuilt
+
+
+def test_latest_state_compaction_keeps_the_table(spark, sf001, scratch):
+    parts = split_topic(spark, sf001, "sensor_telemetry", f"{scratch}/parts")
+    topic = f"{scratch}/topic"
+    paths = jobs.JobPaths(f"{scratch}/out", f"{scratch}/ck")
+    stage(spark, parts[:2], topic)
+    jobs.sensor_latest_state(spark, topic, paths, max_files_per_trigger=1)
+    from compare import rows_match
+
+    before = [tuple(r) for r in jobs.current_state(spark, paths).collect()]
+    jobs.compact_state(spark, paths)
+    ok, message = rows_match([tuple(r) for r in jobs.current_state(spark, paths).collect()], before)
+    assert ok, message
+    stage(spark, parts[2:], topic)
+    jobs.sensor_latest_state(spark, topic, paths, max_files_per_trigger=1)
+    from furrow.plans import sensors
+
+    ok, message = compare(jobs.current_state(spark, paths), sensors.SENSOR_LATEST_STATE_SQL, sf001)
+    assert ok, message
