@@ -19,6 +19,7 @@ TOLERANT = {
     "duplicate_key_conflicts": (plans.duplicate_key_conflicts, plans.DUPLICATE_KEY_CONFLICTS_SQL),
     "sensor_latest_state": (plans.sensor_latest_state, plans.SENSOR_LATEST_STATE_SQL),
     "sensor_latest_state_stream": (streams.sensor_latest_state_stream, plans.SENSOR_LATEST_STATE_SQL),
+    "alert_episodes_stream": (streams.alert_episodes_stream, plans.ALERT_EPISODES_SQL),
 }
 
 
