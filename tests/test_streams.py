@@ -274,3 +274,21 @@ def test_latest_state_compaction_keeps_the_table(spark, sf001, scratch):
 
     ok, message = compare(jobs.current_state(spark, paths), sensors.SENSOR_LATEST_STATE_SQL, sf001)
     assert ok, message
+
+
+def test_windowed_streams_in_batches_equal_one_batch(spark, sf001, scratch):
+    from compare import rows_match
+
+    sales_parts = split_topic(spark, sf001, "sales_json_messages", f"{scratch}/sales_parts")
+    sensor_parts = split_topic(spark, sf001, "sensor_telemetry", f"{scratch}/sensor_parts")
+    stage(spark, sales_parts, f"{scratch}/sales_topic")
+    stage(spark, sensor_parts, f"{scratch}/sensor_topic")
+    many = jobs.JobPaths(f"{scratch}/many", f"{scratch}/many_ck")
+    jobs.sales_minute_summary(spark, f"{scratch}/sales_topic", many, max_files_per_trigger=1)
+    jobs.alert_counts_per_minute(spark, f"{scratch}/sensor_topic", many, max_files_per_trigger=1)
+    one = jobs.JobPaths(f"{scratch}/one", f"{scratch}/one_ck")
+    jobs.sales_minute_summary(spark, os.path.join(sf001, "sales_json_messages.parquet"), one)
+    jobs.alert_counts_per_minute(spark, os.path.join(sf001, "sensor_telemetry.parquet"), one)
+    for read in (jobs.minute_totals, jobs.alert_minute_totals):
+        ok, message = rows_match([tuple(r) for r in read(spark, many).collect()], [tuple(r) for r in read(spark, one).collect()])
+        assert ok, message
