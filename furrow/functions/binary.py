@@ -80,22 +80,6 @@ def double_from_hex(h: Column) -> Column:
     return F.when(F.length(h) == 16, sign * magnitude)
 
 
-def signed_big_endian(raw: Column) -> Column:
-    return signed_big_endian_hex(F.hex(raw))
-
-
-def unsigned_little_endian(raw: Column) -> Column:
-    return unsigned_little_endian_hex(F.hex(raw))
-
-
-def float_from_bits(raw: Column) -> Column:
-    return float_from_hex(F.hex(raw))
-
-
-def double_from_bits(raw: Column) -> Column:
-    return double_from_hex(F.hex(raw))
-
-
 def minimal_twos_complement(value: Column) -> Column:
     """Shortest big-endian two's-complement bytes of a bigint (zero is one byte)."""
     length = (

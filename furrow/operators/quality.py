@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from furrow import schemas
-from furrow.functions import sensors as S
 
 
 def _any_null(cols) -> Column:
@@ -66,7 +65,3 @@ def sensor_reject_reason() -> Column:
         .when(F.isnan("temperature") | F.isnan("humidity"), F.lit("nan_value"))
         .when(rounded_humidity(F.col("humidity")).isNull(), F.lit("humidity_range"))
     )
-
-
-def is_known_sensor(sensor_id: Column) -> Column:
-    return S.is_sensor_id(sensor_id)
