@@ -77,20 +77,34 @@ def _update(gap_ms: int):
             [None if np.isnan(v) else float(v) for v in merged["max_temperature"]],
             [None if np.isnan(v) else float(v) for v in merged["min_humidity"]],
         ))
-        out = pd.DataFrame({
-            "sensor_id": sensor,
-            "episode_start": pd.concat([changed["start"], pd.Series(removed, dtype="int64")], ignore_index=True),
-            "episode_end": pd.concat([changed["end"], pd.Series([None] * len(removed), dtype="Int64")], ignore_index=True),
-            "readings": pd.concat([changed["readings"], pd.Series([None] * len(removed), dtype="Int64")], ignore_index=True),
-            "max_temperature": pd.concat([changed["max_temperature"], pd.Series([np.nan] * len(removed), dtype="float32")], ignore_index=True),
-            "min_humidity": pd.concat([changed["min_humidity"], pd.Series([np.nan] * len(removed), dtype="float32")], ignore_index=True),
-            "removed": [False] * len(changed) + [True] * len(removed),
-        })
-        yield out
+        yield _changes(sensor, changed, removed)
 
     return update
 
 
+def _changes(sensor: str, changed: pd.DataFrame, removed: list[int]) -> pd.DataFrame:
+    """Changed episodes followed by removals, whose end, readings and extremes are null."""
+    n_changed, n_removed = len(changed), len(removed)
+    is_removal = np.concatenate([np.zeros(n_changed, dtype=bool), np.ones(n_removed, dtype=bool)])
+
+    def nullable_int(col: str) -> pd.arrays.IntegerArray:
+        values = np.concatenate([changed[col].to_numpy("int64"), np.zeros(n_removed, dtype="int64")])
+        return pd.arrays.IntegerArray(values, is_removal.copy())
+
+    def nan_padded(col: str) -> np.ndarray:
+        return np.concatenate([changed[col].to_numpy("float32"), np.full(n_removed, np.nan, dtype="float32")])
+
+    return pd.DataFrame({
+        "sensor_id": [sensor] * (n_changed + n_removed),
+        "episode_start": np.concatenate([changed["start"].to_numpy("int64"), np.asarray(removed, dtype="int64")]),
+        "episode_end": nullable_int("end"),
+        "readings": nullable_int("readings"),
+        "max_temperature": nan_padded("max_temperature"),
+        "min_humidity": nan_padded("min_humidity"),
+        "removed": is_removal,
+    })
+
+
 def alert_readings(stream: DataFrame) -> DataFrame:
     """Alert readings with a sensor and a time; null and NaN values do not count toward the extremes."""
     alerts = stream.where(
