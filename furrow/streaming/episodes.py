@@ -1,11 +1,18 @@
-"""Alert episodes as a stream with per-sensor session state.
-
-Each sensor's state holds its episodes (start, end, readings, hottest
-temperature, lowest humidity).  A micro-batch's alert readings are merged
-into them: readings and episodes closer than the gap join, and a late
-reading can extend an episode or bridge two.  The job emits every episode
-that changed and a removal for every episode absorbed into an earlier one,
-so the output is a changelog of a table keyed by (sensor_id, episode_start).
+"""Alert episodes as a stream with session state per sensor and day.
+
+State is keyed by sensor and a slice of reading time (a day by default).
+Each state holds the episode fragments of that slice (start, end, readings,
+hottest temperature, lowest humidity).  A micro-batch's alert readings are
+merged into them: readings and fragments closer than the gap join, and a
+late reading can extend a fragment or bridge two.  A batch therefore reads
+and rewrites only the slices its readings fall in, however long a sensor's
+history is.
+
+The job emits every fragment that changed and a removal for every fragment
+absorbed into an earlier one, so the output is a changelog of a table keyed
+by (sensor_id, episode_start).  ``join_fragments`` turns that table into
+episodes: an episode that runs across a slice boundary is cut there, and
+the cut pieces are joined again when they lie within the gap.
 """
 
 from __future__ import annotations
@@ -15,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -29,6 +36,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EPISODE_GAP_MS = 600_000
 
+# Width of the reading-time slices that key the episode state: one day.
+SLICE_MS = 86_400_000
+
 STATE_SCHEMA = ("starts array<bigint>, ends array<bigint>, readings array<bigint>, "
                 "max_temperature array<float>, min_humidity array<float>")
 OUTPUT_SCHEMA = ("sensor_id string, episode_start bigint, episode_end bigint, readings bigint, "
@@ -117,8 +127,51 @@ def alert_readings(stream: DataFrame) -> DataFrame:
     )
 
 
-def episode_changes(alerts: DataFrame, gap_ms: int = EPISODE_GAP_MS) -> DataFrame:
-    """Stateful per-sensor merge of alert readings into episodes; emits changed and removed episodes."""
-    return alerts.groupBy("sensor_id").applyInPandasWithState(
+def reading_slice(ms: Column, slice_ms: int = SLICE_MS) -> Column:
+    """Number of the ``slice_ms``-wide slice of epoch milliseconds that ``ms`` falls in."""
+    return F.floor(ms / F.lit(slice_ms)).cast("bigint")
+
+
+def episode_changes(alerts: DataFrame, gap_ms: int = EPISODE_GAP_MS, slice_ms: int = SLICE_MS) -> DataFrame:
+    """Stateful merge of alert readings into fragments per sensor and slice; emits changed and removed fragments."""
+    sliced = alerts.withColumn("slice", reading_slice(F.col("timestamp"), slice_ms))
+    return sliced.groupBy("sensor_id", "slice").applyInPandasWithState(
         _update(gap_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
+
+
+def join_fragments(fragments: DataFrame, gap_ms: int = EPISODE_GAP_MS, slice_ms: int = SLICE_MS) -> DataFrame:
+    """Episodes from fragments (sensor_id, episode_start, episode_end, readings, max_temperature, min_humidity).
+
+    Inside a slice, fragments are already more than ``gap_ms`` apart, so only
+    a slice's first fragment can continue an episode: the one holding the
+    previous slice's last fragment, when it ends within the gap.  An episode
+    can run through many slices, so the start each slice hands on is
+    resolved over one summary row per (sensor, slice); rows and episodes stay
+    spread over all tasks.
+    """
+    pieces = fragments.withColumn("_slice", reading_slice(F.col("episode_start"), slice_ms))
+    per_slice = pieces.groupBy("sensor_id", "_slice").agg(
+        F.min("episode_start").alias("_first_start"),
+        F.max("episode_start").alias("_last_start"),
+        F.max("episode_end").alias("_last_end"),
+        F.count(F.lit(1)).alias("_fragments"),
+    )
+    order = Window.partitionBy("sensor_id").orderBy("_slice")
+    links_back = F.coalesce(F.col("_first_start") - F.lag("_last_end").over(order) <= gap_ms, F.lit(False))
+    per_slice = per_slice.withColumn("_links_back", links_back)
+    # The start of the episode the slice's last fragment belongs to, where the slice alone decides it.
+    decided = F.when((F.col("_fragments") > 1) | ~F.col("_links_back"), F.col("_last_start"))
+    carried = F.max(decided).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    continuing = per_slice.withColumn("_carried", carried).where(F.col("_links_back")).select(
+        "sensor_id", "_slice", F.col("_first_start").alias("episode_start"), "_carried"
+    )
+    keyed = pieces.join(continuing, ["sensor_id", "_slice", "episode_start"], "left").withColumn(
+        "_episode", F.coalesce(F.col("_carried"), F.col("episode_start"))
+    )
+    return keyed.groupBy("sensor_id", F.col("_episode").alias("episode_start")).agg(
+        F.max("episode_end").alias("episode_end"),
+        F.sum("readings").alias("readings"),
+        F.max("max_temperature").alias("max_temperature"),
+        F.min("min_humidity").alias("min_humidity"),
+    )

@@ -403,12 +403,17 @@ def compact_state(spark: SparkSession, paths: JobPaths) -> int:
 
 
 def alert_episodes(spark: SparkSession, topic_path: str, paths: JobPaths, drain: bool = True,
-                   max_files_per_trigger: int | None = None):
-    """Group each sensor's alert readings into episodes with session state kept across batches."""
+                   max_files_per_trigger: int | None = None, gap_ms: int | None = None, slice_ms: int | None = None):
+    """Group each sensor's alert readings into episode fragments with state per sensor and slice.
+
+    ``current_episodes`` with the same gap and slice width reads the episodes.
+    """
     from furrow.streaming import episodes
 
     stream = dedup_records(stream_topic(spark, topic_path, schemas.SENSOR_TOPIC, max_files_per_trigger))
-    changes = episodes.episode_changes(episodes.alert_readings(stream))
+    changes = episodes.episode_changes(
+        episodes.alert_readings(stream), gap_ms or episodes.EPISODE_GAP_MS, slice_ms or episodes.SLICE_MS
+    )
     q = runner.start(changes.writeStream.outputMode("update").foreachBatch(ChangelogSink(paths.sink("episodes"))),
                      paths.state("episodes"), drain)
     if drain:
@@ -416,11 +421,15 @@ def alert_episodes(spark: SparkSession, topic_path: str, paths: JobPaths, drain:
     return q
 
 
-def current_episodes(spark: SparkSession, paths: JobPaths) -> DataFrame:
-    """The episode table: each (sensor_id, episode_start)'s newest change, removed episodes left out."""
+def current_episodes(spark: SparkSession, paths: JobPaths, gap_ms: int | None = None,
+                     slice_ms: int | None = None) -> DataFrame:
+    """The episode table: each fragment's newest change, removed ones left out, joined across slices."""
+    from furrow.streaming import episodes
+
     state = latest(spark, paths.sink("episodes"), ["sensor_id", "episode_start"],
                    ["episode_end", "readings", "max_temperature", "min_humidity", "removed"])
-    return state.where(~F.col("removed")).drop("removed")
+    fragments = state.where(~F.col("removed")).drop("removed")
+    return episodes.join_fragments(fragments, gap_ms or episodes.EPISODE_GAP_MS, slice_ms or episodes.SLICE_MS)
 
 
 def score_status_stream(spark: SparkSession, model_path: str, topic_path: str, paths: JobPaths, drain: bool = True,

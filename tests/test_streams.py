@@ -233,6 +233,49 @@ def test_late_reading_bridges_episodes(spark, scratch):
     assert after == [("sensor_111", 0, 1_200_000, 4, 38.0, 12.0)]
 
 
+def _brute_episodes(readings, gap_ms):
+    """Episodes by sorting each sensor's alert times and splitting where the gap exceeds ``gap_ms``."""
+    out = []
+    for sensor in sorted({s for s, _ in readings}):
+        times = sorted(t for s, t in readings if s == sensor)
+        start = prev = times[0]
+        count = 1
+        for t in times[1:]:
+            if t - prev > gap_ms:
+                out.append((sensor, start, prev, count))
+                start, count = t, 0
+            prev = t
+            count += 1
+        out.append((sensor, start, prev, count))
+    return out
+
+
+def test_episodes_join_across_state_slices(spark, scratch):
+    # Made-up alert readings (minutes) with one-hour state slices: an episode that runs through three
+    # slices, a break, a pair across a boundary, and a late reading that bridges two slices afterwards.
+    minute = 60_000
+    first = {"sensor_111": [50, 58, 65, 70, 80, 90, 100, 110, 119, 125, 140, 179, 181, 300],
+             "sensor_222": [55, 420]}
+    late = {"sensor_222": [59, 61, 64, 69]}
+    schema = "log_partition int, log_offset long, log_time string, sensor_id string, temperature float, humidity float, status string, timestamp long"
+
+    def frame(batch, partition):
+        rows = [(partition, i, "2026-03-02 00:00:00", s, 40.0, 50.0, "OK", m * minute)
+                for i, (s, m) in enumerate((s, m) for s, ms in batch.items() for m in ms)]
+        df = spark.createDataFrame(rows, schema).withColumn("log_time", F.to_timestamp("log_time"))
+        return df.withColumn("record_key", F.col("sensor_id")).select(*[f.name for f in schemas.SENSOR_TOPIC.fields])
+
+    topic = f"{scratch}/topic"
+    paths = jobs.JobPaths(f"{scratch}/out", f"{scratch}/ck")
+    frame(first, 0).coalesce(1).write.parquet(topic)
+    jobs.alert_episodes(spark, topic, paths, slice_ms=60 * minute)
+    frame(late, 1).coalesce(1).write.mode("append").parquet(topic)
+    jobs.alert_episodes(spark, topic, paths, slice_ms=60 * minute)
+    got = sorted((r[0], r[1], r[2], r[3]) for r in jobs.current_episodes(spark, paths, slice_ms=60 * minute).collect())
+    readings = [(s, m * minute) for batch in (first, late) for s, ms in batch.items() for m in ms]
+    assert got == _brute_episodes(readings, 10 * minute)
+
+
 def test_saved_classifier_scores_the_stream(spark, sf001, scratch):
     from furrow.plans import sensors
 
