@@ -45,68 +45,91 @@ OUTPUT_SCHEMA = ("sensor_id string, episode_start bigint, episode_end bigint, re
                  "max_temperature float, min_humidity float, removed boolean")
 
 
-def merge_episodes(episodes: pd.DataFrame, gap_ms: int) -> pd.DataFrame:
-    """Merge intervals (start, end, readings, max_temperature, min_humidity) closer than ``gap_ms``.
+FIELDS = ("start", "end", "readings", "max_temperature", "min_humidity")
+
+
+def merge_episodes(ep: dict[str, np.ndarray], gap_ms: int) -> dict[str, np.ndarray]:
+    """Merge intervals (arrays keyed by ``FIELDS``) closer than ``gap_ms``.
 
     Sorted by start, an interval opens a new episode when its start lies more
-    than ``gap_ms`` after the furthest end seen so far.
+    than ``gap_ms`` after the furthest end seen so far.  Missing extremes are
+    NaN and are skipped unless a whole episode has none.
     """
-    ordered = episodes.sort_values(["start", "end"], kind="mergesort").reset_index(drop=True)
-    reach = np.maximum.accumulate(ordered["end"].to_numpy())
-    opens = np.ones(len(ordered), dtype=bool)
-    opens[1:] = ordered["start"].to_numpy()[1:] - reach[:-1] > gap_ms
-    ordered["episode"] = np.cumsum(opens)
-    return ordered.groupby("episode", sort=True).agg(
-        start=("start", "min"), end=("end", "max"), readings=("readings", "sum"),
-        max_temperature=("max_temperature", "max"), min_humidity=("min_humidity", "min"),
-    ).reset_index(drop=True)
+    order = np.lexsort((ep["end"], ep["start"]))
+    start, end = ep["start"][order], ep["end"][order]
+    reach = np.maximum.accumulate(end)
+    opens = np.ones(len(start), dtype=bool)
+    opens[1:] = start[1:] - reach[:-1] > gap_ms
+    firsts = np.flatnonzero(opens)
+    return {
+        "start": start[firsts],
+        "end": np.maximum.reduceat(end, firsts),
+        "readings": np.add.reduceat(ep["readings"][order], firsts),
+        "max_temperature": np.fmax.reduceat(ep["max_temperature"][order], firsts),
+        "min_humidity": np.fmin.reduceat(ep["min_humidity"][order], firsts),
+    }
+
+
+def _from_state(state: GroupState) -> dict[str, np.ndarray]:
+    starts, ends, counts, temps, hums = state.get
+    return {
+        "start": np.asarray(starts, dtype="int64"), "end": np.asarray(ends, dtype="int64"),
+        "readings": np.asarray(counts, dtype="int64"),
+        "max_temperature": np.asarray([np.nan if v is None else v for v in temps], dtype="float32"),
+        "min_humidity": np.asarray([np.nan if v is None else v for v in hums], dtype="float32"),
+    }
+
+
+def _nullable(values: np.ndarray) -> list:
+    return [None if v != v else float(v) for v in values.tolist()]
 
 
 def _update(gap_ms: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         sensor = key[0]
         new = pd.concat(list(batches), ignore_index=True)
-        fresh = pd.DataFrame({
-            "start": new["timestamp"].astype("int64"), "end": new["timestamp"].astype("int64"),
-            "readings": np.ones(len(new), dtype="int64"),
-            "max_temperature": new["temperature"].astype("float32"), "min_humidity": new["humidity"].astype("float32"),
-        })
-        if state.exists:
-            starts, ends, counts, temps, hums = state.get
-            old = pd.DataFrame({"start": list(starts), "end": list(ends), "readings": list(counts),
-                                "max_temperature": pd.array(list(temps), dtype="Float32").astype("float32"),
-                                "min_humidity": pd.array(list(hums), dtype="Float32").astype("float32")})
+        times = new["timestamp"].to_numpy("int64")
+        fresh = {
+            "start": times, "end": times, "readings": np.ones(len(times), dtype="int64"),
+            "max_temperature": new["temperature"].to_numpy("float32", na_value=np.nan),
+            "min_humidity": new["humidity"].to_numpy("float32", na_value=np.nan),
+        }
+        old = _from_state(state) if state.exists else {f: v[:0] for f, v in fresh.items()}
+        merged = merge_episodes({f: np.concatenate([old[f], fresh[f]]) for f in FIELDS}, gap_ms)
+        # An episode is unchanged when the old state holds one with the same start, end and readings.
+        # Stored starts are sorted, since the state is always saved from a merge.
+        if len(old["start"]):
+            at = np.minimum(np.searchsorted(old["start"], merged["start"]), len(old["start"]) - 1)
+            same = ((old["start"][at] == merged["start"]) & (old["end"][at] == merged["end"])
+                    & (old["readings"][at] == merged["readings"]))
         else:
-            old = fresh.iloc[0:0]
-        merged = merge_episodes(pd.concat([old, fresh], ignore_index=True), gap_ms)
-        before = set(zip(old["start"], old["end"], old["readings"]))
-        changed = merged[[(s, e, r) not in before for s, e, r in zip(merged["start"], merged["end"], merged["readings"])]]
-        removed = sorted(set(old["start"]) - set(merged["start"]))
+            same = np.zeros(len(merged["start"]), dtype=bool)
+        changed = {f: v[~same] for f, v in merged.items()}
+        removed = np.setdiff1d(old["start"], merged["start"])
         state.update((
             merged["start"].tolist(), merged["end"].tolist(), merged["readings"].tolist(),
-            [None if np.isnan(v) else float(v) for v in merged["max_temperature"]],
-            [None if np.isnan(v) else float(v) for v in merged["min_humidity"]],
+            _nullable(merged["max_temperature"]), _nullable(merged["min_humidity"]),
         ))
         yield _changes(sensor, changed, removed)
 
     return update
 
 
-def _changes(sensor: str, changed: pd.DataFrame, removed: list[int]) -> pd.DataFrame:
+def _changes(sensor: str, changed: dict[str, np.ndarray], removed: np.ndarray) -> pd.DataFrame:
     """Changed episodes followed by removals, whose end, readings and extremes are null."""
-    n_changed, n_removed = len(changed), len(removed)
+    n_changed, n_removed = len(changed["start"]), len(removed)
     is_removal = np.concatenate([np.zeros(n_changed, dtype=bool), np.ones(n_removed, dtype=bool)])
 
     def nullable_int(col: str) -> pd.arrays.IntegerArray:
-        values = np.concatenate([changed[col].to_numpy("int64"), np.zeros(n_removed, dtype="int64")])
+        values = np.concatenate([changed[col].astype("int64"), np.zeros(n_removed, dtype="int64")])
         return pd.arrays.IntegerArray(values, is_removal.copy())
 
     def nan_padded(col: str) -> np.ndarray:
-        return np.concatenate([changed[col].to_numpy("float32"), np.full(n_removed, np.nan, dtype="float32")])
+        return np.concatenate([changed[col].astype("float32"), np.full(n_removed, np.nan, dtype="float32")])
 
     return pd.DataFrame({
         "sensor_id": [sensor] * (n_changed + n_removed),
-        "episode_start": np.concatenate([changed["start"].to_numpy("int64"), np.asarray(removed, dtype="int64")]),
+        "episode_start": np.concatenate([changed["start"].astype("int64"), removed.astype("int64")]),
         "episode_end": nullable_int("end"),
         "readings": nullable_int("readings"),
         "max_temperature": nan_padded("max_temperature"),
