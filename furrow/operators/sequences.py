@@ -12,6 +12,11 @@ the start of an open episode, a smoothing state -- is carried by a second
 window over one summary row per (key, bucket).  Those windows grow with the
 number of buckets, not with the number of rows, and use frames that Spark
 evaluates incrementally.
+
+Bucketing reads its input twice (per-key statistics, then the rows), and
+the bucketed rows feed both the windows and the summaries, so the input is
+written once to the shared checkpoint folder first: the source is parsed
+and de-duplicated once, and a lost executor recomputes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -57,7 +62,7 @@ def with_buckets(df: DataFrame, key: str, time_col: str, width: int | None = Non
 def with_previous(df: DataFrame, key: str, order_ms: str, width: int | None = None,
                   target_rows: int = TARGET_ROWS, small_keys: bool = False) -> DataFrame:
     """Add ``_bucket`` and ``previous``: the key's preceding ``order_ms`` value in order, across buckets."""
-    rows = materialize(with_buckets(df, key, order_ms, width, target_rows, small_keys))
+    rows = with_buckets(materialize(df), key, order_ms, width, target_rows, small_keys)
     inside = Window.partitionBy(key, "_bucket").orderBy(order_ms)
     rows = rows.withColumn("_prev_inside", F.lag(order_ms).over(inside))
     summary = rows.groupBy(key, "_bucket").agg(F.max(order_ms).alias("_bucket_last"))
@@ -114,8 +119,8 @@ def running_sum(df: DataFrame, key: str, amount: str, order: list[Column], time_
     ``order`` must start with ``time_col`` (a number, such as epoch
     microseconds), so buckets follow the order.  A null amount adds nothing.
     """
-    rows = with_buckets(df, key, time_col, width, target_rows).withColumn("_amount", F.coalesce(F.col(amount), F.lit(0)))
-    rows = materialize(rows)
+    rows = with_buckets(materialize(df), key, time_col, width, target_rows)
+    rows = rows.withColumn("_amount", F.coalesce(F.col(amount), F.lit(0)))
     inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summary = rows.groupBy(key, "_bucket").agg(F.sum("_amount").alias("_bucket_total"))
     rows = rows.withColumn("_inside", F.sum("_amount").over(inside))
@@ -147,7 +152,7 @@ def exponential_smoothing(
     it; a key's first bucket starts from its first value.
     """
     beta = 1.0 - alpha
-    rows = materialize(with_buckets(df, key, time_ms, width, target_rows, small_keys))
+    rows = with_buckets(materialize(df), key, time_ms, width, target_rows, small_keys)
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
     frame = w_in.rowsBetween(-(SMOOTHING_HORIZON - 1), Window.currentRow)
     rows = (
