@@ -133,34 +133,59 @@ def running_sum(df: DataFrame, key: str, amount: str, order: list[Column], time_
     )
 
 
-# Exponential smoothing folds in at most this many predecessors inside a bucket, and at most this
-# many earlier buckets (each holding at least one reading) for the carried state.  Anything older
-# weighs at most 0.7**150 (about 6e-24) of the state, below double precision.
-SMOOTHING_HORIZON = 150
+# Exponential smoothing inside a bucket works on chunks of this many rows in order: within a chunk
+# the state is a running sum scaled by powers of (1 - alpha), which stay within double range for
+# 256 rows.  Each row adds the end states of the CARRY_CHUNKS chunks before its own; an older chunk
+# weighs at most 0.7**768 (about 1e-119) of the state.  Likewise the state carried into a bucket
+# folds at most CARRY_BUCKETS earlier buckets, each holding at least one reading: anything older
+# weighs at most 0.7**200 (about 1e-31), below double precision.
+CHUNK_ROWS = 256
+CARRY_CHUNKS = 3
 CARRY_BUCKETS = 200
 
 
+def _state_in_bucket(rows: DataFrame, key: str, value: str, alpha: float) -> DataFrame:
+    """Add ``_local``: the smoothing state at each row, started from zero at the bucket's first row.
+
+    Needs ``_pos``, the row's position in its (key, bucket).  Every window
+    here is a running frame over one (key, bucket) or one chunk, so the work
+    per row is constant.
+    """
+    beta = 1.0 - alpha
+    pos_in_chunk = F.col("_pos") % CHUNK_ROWS
+    rows = rows.withColumn("_chunk", F.floor(F.col("_pos") / CHUNK_ROWS)).withColumn("_p", pos_in_chunk)
+    running = Window.unboundedPreceding, Window.currentRow
+    in_chunk = Window.partitionBy(key, "_bucket", "_chunk").orderBy("_pos").rowsBetween(*running)
+    scaled = F.col(value).cast("double") * F.lit(alpha) * F.pow(F.lit(beta), -F.col("_p"))
+    rows = rows.withColumn("_in_chunk", F.pow(F.lit(beta), F.col("_p")) * F.sum(scaled).over(in_chunk))
+    # The end state of each earlier chunk (all of which are full), nearest first.
+    before = Window.partitionBy(key, "_bucket").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_end = F.col("_p") == CHUNK_ROWS - 1
+    ends = ["_in_chunk"] + [f"_end{i}" for i in range(1, CARRY_CHUNKS + 1)]
+    for i in range(1, CARRY_CHUNKS + 1):
+        rows = rows.withColumn(ends[i], F.last(F.when(chunk_end, F.col(ends[i - 1])), ignorenulls=True).over(before))
+    carried = F.lit(0.0)
+    for i in range(CARRY_CHUNKS, 0, -1):
+        carried = carried * F.lit(beta ** CHUNK_ROWS) + F.coalesce(F.col(ends[i]), F.lit(0.0))
+    local = F.col("_in_chunk") + F.pow(F.lit(beta), F.col("_p") + 1) * carried
+    return rows.withColumn("_local", local).drop("_chunk", "_p", "_in_chunk", *ends[1:])
+
+
 def exponential_smoothing(
     df: DataFrame, key: str, value: str, order: list[str], time_ms: str, alpha: float = 0.3,
     width: int | None = None, target_rows: int = TARGET_ROWS, small_keys: bool = False,
 ) -> DataFrame:
     """``smoothed`` = alpha x value + (1 - alpha) x previous smoothed, per key in ``order``; the first is the value.
 
-    Inside a (key, bucket) the local state (started from zero) comes from a
-    bounded frame of predecessors.  Each bucket's end state and length are
+    Inside a (key, bucket) the local state (started from zero) comes from
+    running sums over chunks of the bucket.  Each bucket's end state and length are
     folded over the key's earlier buckets to give the state carried into
     it; a key's first bucket starts from its first value.
     """
     beta = 1.0 - alpha
     rows = with_buckets(materialize(df), key, time_ms, width, target_rows, small_keys)
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
-    frame = w_in.rowsBetween(-(SMOOTHING_HORIZON - 1), Window.currentRow)
-    rows = (
-        rows.withColumn("_pos", F.row_number().over(w_in) - 1)
-        .withColumn("_recent", F.collect_list(F.col(value).cast("double")).over(frame))
-        .withColumn("_local", F.aggregate("_recent", F.lit(0.0), lambda acc, x: acc * F.lit(beta) + x * F.lit(alpha)))
-        .drop("_recent")
-    )
+    rows = _state_in_bucket(rows.withColumn("_pos", F.row_number().over(w_in) - 1), key, value, alpha)
     # One row per (key, bucket): local end state, length, first value.
     last = F.max(F.struct(F.col("_pos"), F.col("_local")))
     first = F.min(F.struct(F.col("_pos"), F.col(value).cast("double").alias("v")))

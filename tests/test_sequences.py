@@ -84,8 +84,8 @@ def test_exponential_smoothing(spark, rows, width):
 
 
 def test_smoothing_long_run_in_one_bucket(spark):
-    # 1,000 readings of one sensor in one bucket: longer than the frame of recent predecessors.
-    rows = [("a", n, (n * 37) % 11 - 5, n) for n in range(1000)]
+    # 3,000 readings of one sensor in one bucket: many chunks, more than the carried chunk states.
+    rows = [("a", n, (n * 37) % 11 - 5, n) for n in range(3000)]
     df = spark.createDataFrame(rows, "k string, t long, v long, i long").withColumn("x", F.col("v").cast("double"))
     got = {r.i: r.smoothed for r in sequences.exponential_smoothing(df, "k", "x", ["t", "i"], "t", 0.3, 10**9).collect()}
     state = None
