@@ -93,7 +93,7 @@ def test_heuristic_rules(spark):
         assert got[i] == pytest.approx(expected, rel=1e-9, abs=1e-300), HEURISTIC[i]
 
 
-# Made-up messages covering the reference's category and quantity defaults.
+# Made-up messages covering the category and quantity defaults for missing or odd fields.
 MESSAGES = [
     ('{"category":"soil","quantity":2,"price":12.5}', "soil", 25.0),
     ('{"category":"soil","quantity":2.9,"price":10}', "soil", 20.0),
