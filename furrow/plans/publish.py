@@ -12,7 +12,7 @@ from furrow.functions import prices as P
 from furrow.session import new_run_dir, use_utc
 from furrow.sources import avro, tables
 from furrow.sources.poller import TimestampPoller
-from furrow.streaming.sinks import batch_folder, read_committed
+from furrow.streaming.sinks import new_attempt, read_committed
 
 DEFAULT_SPAN = dt.timedelta(days=1)
 
@@ -22,15 +22,18 @@ def topic_name(prefix: str, table: str) -> str:
     return f"{prefix}{table}"
 
 
-def json_records(rows: DataFrame, topic: str) -> DataFrame:
-    """Schemaless JSON: strings as strings, quantity as an integer, price as base64 decimal bytes, time as epoch ms."""
+def json_records(rows: DataFrame, topic: str, keep: tuple = ()) -> DataFrame:
+    """Schemaless JSON: strings as strings, quantity as an integer, price as base64 decimal bytes, time as epoch ms.
+
+    ``keep`` names further columns to carry along, such as the poll number.
+    """
     value = F.to_json(F.struct(
         "transaction_id", "product_id", "category", "quantity",
         P.decimal_to_base64(F.col("price")).alias("price"),
         F.unix_millis("timestamp").alias("timestamp"),
     ))
     return rows.select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"), value.alias("value"),
-                       "transaction_id", "timestamp")
+                       "transaction_id", "timestamp", *keep)
 
 
 def _table_span(table: DataFrame):
@@ -39,14 +42,24 @@ def _table_span(table: DataFrame):
     return row["lo"], row["hi"]
 
 
-def publish_table(spark: SparkSession, table: DataFrame, out_dir: str, state_path: str, write_slice,
+def publish_table(spark: SparkSession, table: DataFrame, out_dir: str, state_path: str, write_tagged,
                   lag: dt.timedelta = dt.timedelta(0), clock: dt.datetime | None = None, span: dt.timedelta = DEFAULT_SPAN) -> int:
-    """Poll the table from its stored bound up to the clock (minus the lag) and publish each slice."""
+    """Poll the table from its stored bound up to the clock (minus the lag) and publish every due slice.
+
+    The due slices are read in one pass and written by one job, each under
+    its own poll number (``write_tagged`` gets the rows with ``poll_id``).
+    """
     lo, hi = _table_span(table)
     if lo is None:
         return 0
     now = clock or (hi + dt.timedelta(seconds=1) + lag)
-    return TimestampPoller(state_path, lag=lag).catch_up(spark, table, now, write_slice, lo, span)
+    return TimestampPoller(state_path, lag=lag).catch_up_at_once(spark, table, now, write_tagged, lo, span)
+
+
+def write_polls(rows: DataFrame, out: str, fmt: str = "parquet", **options) -> None:
+    """Write rows tagged with ``poll_id`` as one new attempt of each poll (``poll_id=N/attempt=T`` folders)."""
+    tagged = rows.withColumn("attempt", F.lit(new_attempt()))
+    tagged.write.mode("append").partitionBy("poll_id", "attempt").format(fmt).options(**options).save(out)
 
 
 def sales_table_publish_json(spark: SparkSession, data_dir: str, prefix: str = "sales-json-",
@@ -60,8 +73,8 @@ def sales_table_publish_json(spark: SparkSession, data_dir: str, prefix: str = "
         topic = topic_name(prefix, name)
         out = f"{run}/topics/{topic}"
 
-        def write(rows: DataFrame, poll_id: int, out=out, topic=topic) -> None:
-            json_records(rows, topic).write.parquet(batch_folder(out, poll_id, "poll_id"))
+        def write(rows: DataFrame, out=out, topic=topic) -> None:
+            write_polls(json_records(rows, topic, keep=("poll_id",)), out)
 
         if publish_table(spark, table, out, f"{run}/state/{name}", write):
             outputs.append(read_committed(spark, out, "poll_id").select("topic", "transaction_id", "timestamp", "value"))
@@ -82,8 +95,8 @@ def sales_table_publish_avro(spark: SparkSession, data_dir: str, prefix: str = "
         topic = topic_name(prefix, name)
         out = f"{run}/topics/{topic}"
 
-        def write(rows: DataFrame, poll_id: int, out=out) -> None:
-            avro.write_avro(rows, batch_folder(out, poll_id, "poll_id"), schemas.SALES_AVRO_SCHEMA)
+        def write(rows: DataFrame, out=out) -> None:
+            write_polls(rows, out, avro.AVRO_FORMAT, avroSchema=schemas.SALES_AVRO_SCHEMA)
 
         if publish_table(spark, table, out, f"{run}/state/{name}", write):
             back = read_committed_avro(spark, out)

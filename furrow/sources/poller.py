@@ -5,6 +5,12 @@ scan (Parquet row-group statistics, or the WHERE clause of a JDBC query).
 ``hi`` trails the clock by a configurable lag, because rows stamped with a
 second can commit after that second was polled.  ``hi`` is stored only after
 the slice has been written, so a failed write is polled again.
+
+A poller that has fallen behind by many slices catches up with
+``catch_up_at_once``: the due rows are read in one pass, each row is tagged
+with the poll it belongs to, and every slice is written by one job.  Polling
+slice after slice would read a table that is not clustered by insert time
+once per slice.
 """
 
 from __future__ import annotations
@@ -24,6 +30,11 @@ def _utc(moment: dt.datetime | None) -> dt.datetime | None:
     return aware.astimezone(dt.timezone.utc)
 
 
+def _micros(moment: dt.datetime) -> int:
+    """Exact epoch microseconds of an aware datetime: a poll's number."""
+    return (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
 class TimestampPoller:
     def __init__(self, state_path: str, column: str = "timestamp", lag: dt.timedelta = dt.timedelta(0)):
         self.state_path = state_path
@@ -51,7 +62,7 @@ class TimestampPoller:
         if max_span is not None:
             hi = min(hi, lo + max_span)
         rows = table.where((F.col(self.column) >= F.lit(lo)) & (F.col(self.column) < F.lit(hi)))
-        poll_id = int(hi.timestamp() * 1_000_000)
+        poll_id = _micros(hi)
         write(rows, poll_id)
         spark.createDataFrame([(poll_id, lo, hi)], "poll_id long, lo timestamp, hi timestamp") \
             .write.mode("append").parquet(self.state_path)
@@ -68,3 +79,40 @@ class TimestampPoller:
                 return polls
             bound = done[1]
             polls += 1
+
+    def due_slices(self, spark: SparkSession, clock: dt.datetime, start: dt.datetime,
+                   span: dt.timedelta) -> list[tuple[dt.datetime, dt.datetime]]:
+        """The (lo, hi) bounds of every slice of at most ``span`` still due, from the stored bound to the clock."""
+        lo = _utc(self.stored_bound(spark) or start)
+        end = _utc(clock) - self.lag
+        slices = []
+        while lo is not None and lo < end:
+            hi = min(end, lo + span)
+            slices.append((lo, hi))
+            lo = hi
+        return slices
+
+    def catch_up_at_once(self, spark: SparkSession, table: DataFrame, clock: dt.datetime,
+                         write_tagged: Callable[[DataFrame], None], start: dt.datetime, span: dt.timedelta) -> int:
+        """Write every due slice in one job; returns the number of slices.
+
+        ``write_tagged(rows)`` gets the due rows with a ``poll_id`` column (the
+        slice's upper bound in epoch microseconds, as ``poll`` numbers it) and
+        must write them in one job.  The bounds are stored after that job, so
+        a failed write leaves every slice due.
+        """
+        slices = self.due_slices(spark, clock, start, span)
+        if not slices:
+            return 0
+        first, last = slices[0][0], slices[-1][1]
+        t = F.col(self.column)
+        rows = table.where((t >= F.lit(first)) & (t < F.lit(last)))
+        # Offset from the first bound, rounded down to a whole span: the start of the row's slice.
+        offset = F.unix_micros(t) - F.lit(_micros(first))
+        width = F.lit(_micros(first + span) - _micros(first))
+        slice_hi = F.least(F.lit(_micros(first)) + offset - F.pmod(offset, width) + width, F.lit(_micros(last)))
+        write_tagged(rows.withColumn("poll_id", slice_hi))
+        bounds = [(_micros(hi), lo, hi) for lo, hi in slices]
+        spark.createDataFrame(bounds, "poll_id long, lo timestamp, hi timestamp").coalesce(1) \
+            .write.mode("append").parquet(self.state_path)
+        return len(slices)

@@ -196,6 +196,31 @@ def test_poller_resumes_from_stored_bound(spark, sf001, scratch):
     assert got.exceptAll(table).count() == 0
 
 
+def test_catch_up_at_once_matches_slice_by_slice(spark, sf001, scratch):
+    import datetime as dt
+
+    from furrow.sources.poller import TimestampPoller
+
+    table = spark.read.parquet(os.path.join(sf001, "sales_transactions.parquet"))
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    clock = dt.datetime(2026, 3, 10, 7, 30, tzinfo=dt.timezone.utc)
+    span = dt.timedelta(hours=12)
+    one = TimestampPoller(f"{scratch}/one", lag=dt.timedelta(minutes=5))
+
+    def write(rows, poll_id):
+        rows.withColumn("poll_id", F.lit(poll_id)).write.mode("append").parquet(f"{scratch}/slices")
+
+    polls = one.catch_up(spark, table, clock, write, start, span)
+    at_once = TimestampPoller(f"{scratch}/all", lag=dt.timedelta(minutes=5))
+    written = at_once.catch_up_at_once(spark, table, clock, lambda rows: rows.write.parquet(f"{scratch}/tagged"), start, span)
+    assert written == polls
+    assert at_once.stored_bound(spark) == one.stored_bound(spark)
+    sliced, tagged = spark.read.parquet(f"{scratch}/slices"), spark.read.parquet(f"{scratch}/tagged")
+    assert sliced.count() == tagged.count() == table.where(F.col("timestamp") < F.lit(clock - dt.timedelta(minutes=5))).count()
+    assert sliced.exceptAll(tagged.select(*sliced.columns)).count() == 0
+    assert at_once.catch_up_at_once(spark, table, clock, lambda rows: None, start, span) == 0
+
+
 def test_alert_episodes_stream_in_batches_and_after_restart(spark, sf001, scratch):
     from furrow.plans import sensors
 
