@@ -20,7 +20,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
     Streaming state lives in RocksDB, off the JVM heap, so large keyed state
     (windows, de-duplication keys, sessions) spills to local disk instead of
-    filling executor memory.
+    filling executor memory.  Each commit uploads only the changed keys
+    (changelog checkpointing), with periodic snapshots, so its cost follows
+    the batch rather than the size of the state.
     """
     spark = (
         SparkSession.builder.master(master)
@@ -28,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
