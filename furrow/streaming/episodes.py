@@ -6,7 +6,9 @@ hottest temperature, lowest humidity).  A micro-batch's alert readings are
 merged into them: readings and fragments closer than the gap join, and a
 late reading can extend a fragment or bridge two.  A batch therefore reads
 and rewrites only the slices its readings fall in, however long a sensor's
-history is.
+history is.  Fragments of a slice lie more than the gap apart, so one state
+holds at most slice / gap + 1 of them (145 for a day and ten minutes),
+however many readings the sensor sends.
 
 The job emits every fragment that changed and a removal for every fragment
 absorbed into an earlier one, so the output is a changelog of a table keyed
