@@ -171,6 +171,30 @@ def _state_in_bucket(rows: DataFrame, key: str, value: str, alpha: float) -> Dat
     return rows.withColumn("_local", local).drop("_chunk", "_p", "_in_chunk", *ends[1:])
 
 
+def _bucket_summary(rows: DataFrame, key: str, value: str, alpha: float) -> DataFrame:
+    """One row per (key, bucket): ``_end``, the state at its last row started from zero; ``_n``; ``_first``.
+
+    Needs only ``_pos``, not the per-row states: each chunk's end state is
+    its scaled sum brought to its last row, and the chunks are folded in
+    order.  A bucket holds a bounded number of chunks.
+    """
+    beta = 1.0 - alpha
+    x = F.col(value).cast("double")
+    chunks = rows.groupBy(key, "_bucket", F.floor(F.col("_pos") / CHUNK_ROWS).alias("_chunk")).agg(
+        F.sum(x * F.lit(alpha) * F.pow(F.lit(beta), -(F.col("_pos") % CHUNK_ROWS))).alias("_scaled"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min(F.struct(F.col("_pos"), x.alias("v"))).alias("_first"),
+    )
+    chunks = chunks.withColumn("_end", F.col("_scaled") * F.pow(F.lit(beta), F.col("_n") - 1))
+    per_bucket = chunks.groupBy(key, "_bucket").agg(
+        F.array_sort(F.collect_list(F.struct("_chunk", "_end", "_n"))).alias("_chunks"),
+        F.min("_first").alias("_first"),
+        F.sum("_n").alias("_n"),
+    )
+    fold = F.aggregate("_chunks", F.lit(0.0), lambda acc, c: acc * F.pow(F.lit(beta), c["_n"]) + c["_end"])
+    return per_bucket.select(key, "_bucket", fold.alias("_end"), "_first", "_n")
+
+
 def exponential_smoothing(
     df: DataFrame, key: str, value: str, order: list[str], time_ms: str, alpha: float = 0.3,
     width: int | None = None, target_rows: int = TARGET_ROWS, small_keys: bool = False,
@@ -185,16 +209,14 @@ def exponential_smoothing(
     beta = 1.0 - alpha
     rows = with_buckets(materialize(df), key, time_ms, width, target_rows, small_keys)
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
-    rows = _state_in_bucket(rows.withColumn("_pos", F.row_number().over(w_in) - 1), key, value, alpha)
-    # One row per (key, bucket): local end state, length, first value.
-    last = F.max(F.struct(F.col("_pos"), F.col("_local")))
-    first = F.min(F.struct(F.col("_pos"), F.col(value).cast("double").alias("v")))
-    summary = rows.groupBy(key, "_bucket").agg(last.alias("_last"), first.alias("_first"), F.count(F.lit(1)).alias("_n"))
+    positioned = rows.withColumn("_pos", F.row_number().over(w_in) - 1)
+    rows = _state_in_bucket(positioned, key, value, alpha)
+    summary = _bucket_summary(positioned, key, value, alpha)
     across = Window.partitionBy(key).orderBy("_bucket")
     summary = (
         summary.withColumn("_idx", F.row_number().over(across))
         .withColumn("_seed", F.first(F.col("_first.v")).over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("_prior", F.collect_list(F.struct(F.col("_last._local").alias("end"), F.col("_n").alias("n")))
+        .withColumn("_prior", F.collect_list(F.struct(F.col("_end").alias("end"), F.col("_n").alias("n")))
                     .over(across.rowsBetween(-CARRY_BUCKETS, -1)))
     )
     # The fold starts from the key's first value when the frame reaches back to its first bucket.
