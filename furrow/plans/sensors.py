@@ -120,20 +120,29 @@ def valid_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.where(ops.validation_reason(recs).isNull())
 
 
-TELEMETRY_VALIDATION_SQL = f"""
-SELECT * FROM (
-SELECT log_partition, log_offset, sensor_id, "timestamp",
+# The first telemetry rule a record breaks, or NULL when it passes every rule.
+_VALIDATION_REASON_SQL = """
   CASE WHEN sensor_id IS NULL AND temperature IS NULL AND humidity IS NULL AND status IS NULL AND "timestamp" IS NULL THEN 'null_value'
        WHEN sensor_id IS NULL OR temperature IS NULL OR humidity IS NULL OR status IS NULL OR "timestamp" IS NULL THEN 'null_field'
-       WHEN NOT regexp_full_match(sensor_id, 'sensor_[1-9]{{3}}') THEN 'bad_sensor_id'
+       WHEN NOT regexp_full_match(sensor_id, 'sensor_[1-9]{3}') THEN 'bad_sensor_id'
        WHEN status NOT IN ('OK', 'WARNING', 'CRITICAL') THEN 'bad_status'
        WHEN isnan(temperature) OR isnan(humidity) THEN 'nan_value'
        WHEN NOT ("timestamp" BETWEEN 0 AND 253402300799999) THEN 'bad_time'
        WHEN NOT (temperature BETWEEN -10 AND 50) OR NOT (humidity BETWEEN 10 AND 90) THEN 'out_of_range'
-  END AS reason
+  END
+"""
+
+TELEMETRY_VALIDATION_SQL = f"""
+SELECT * FROM (
+SELECT log_partition, log_offset, sensor_id, "timestamp", {_VALIDATION_REASON_SQL} AS reason
 FROM {_DISTINCT_TELEMETRY}) WHERE reason IS NOT NULL
 """
 
+VALID_TELEMETRY_SQL = f"""
+SELECT * EXCLUDE (reason) FROM (SELECT *, {_VALIDATION_REASON_SQL} AS reason FROM {_DISTINCT_TELEMETRY})
+WHERE reason IS NULL
+"""
+
 
 def sensor_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and minute of reading time: count, temperature range and means."""

@@ -51,3 +51,25 @@ def test_message_parse_stays_in_generated_code(spark, sf001):
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_forecast_matches_least_squares_fit(spark, sf001):
+    import numpy as np
+    import pandas as pd
+
+    got = {r.category: r for r in sales.revenue_forecast_next_hour(spark, sf001).collect()}
+    rows = spark.read.parquet(os.path.join(sf001, "sales_transactions.parquet")).select(
+        "category", "timestamp", "price", "quantity").toPandas()
+    rows["hour"] = rows["timestamp"].dt.floor("h")
+    rows["revenue"] = [float(p) * q for p, q in zip(rows["price"], rows["quantity"])]
+    assert set(got) == set(rows["category"])
+    for category, part in rows.groupby("category"):
+        hourly = part.groupby("hour")["revenue"].sum()
+        hours = pd.date_range(hourly.index.min(), hourly.index.max(), freq="h")
+        y = hourly.reindex(hours, fill_value=0.0).to_numpy()
+        x = np.arange(len(y), dtype=float)
+        slope, intercept = np.polyfit(x, y, 1) if len(y) > 1 else (0.0, y[0])
+        r = got[category]
+        assert r.hours == len(y)
+        assert r.trend_per_hour == pytest.approx(slope, rel=1e-6, abs=1e-6)
+        assert r.forecast_revenue == pytest.approx(max(intercept + slope * len(y), 0.0), rel=1e-6, abs=1e-6)

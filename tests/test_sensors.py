@@ -20,6 +20,7 @@ TOLERANT = {
     "sensor_latest_state": (plans.sensor_latest_state, plans.SENSOR_LATEST_STATE_SQL),
     "sensor_latest_state_stream": (streams.sensor_latest_state_stream, plans.SENSOR_LATEST_STATE_SQL),
     "alert_episodes_stream": (streams.alert_episodes_stream, plans.ALERT_EPISODES_SQL),
+    "valid_telemetry": (plans.valid_telemetry, plans.VALID_TELEMETRY_SQL),
 }
 
 

@@ -360,3 +360,26 @@ def test_windowed_streams_in_batches_equal_one_batch(spark, sf001, scratch):
     for read in (jobs.minute_totals, jobs.alert_minute_totals):
         ok, message = rows_match([tuple(r) for r in read(spark, many).collect()], [tuple(r) for r in read(spark, one).collect()])
         assert ok, message
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_summary_stream_equals_batch_rebuild(spark, data_root, folder):
+    from furrow.plans import messages
+
+    data_dir = os.path.join(data_root, folder)
+    streamed = sorted(map(tuple, plans.sales_summary_job(spark, data_dir).collect()))
+    rebuilt = messages.topic_replay_rebuild(spark, data_dir).select("category", "total_revenue")
+    assert streamed == sorted(map(tuple, rebuilt.collect()))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_avro_export_round_trips_every_row(spark, data_root, folder):
+    from furrow.plans import publish
+
+    data_dir = os.path.join(data_root, folder)
+    table = spark.read.parquet(os.path.join(data_dir, "sales_transactions.parquet"))
+    exported = publish.sales_table_publish_avro(spark, data_dir)
+    assert [r[0] for r in exported.select("topic").distinct().collect()] == ["sales-transactionssales_transactions"]
+    back = exported.drop("topic").select(*table.columns)
+    assert back.count() == table.count()
+    assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
