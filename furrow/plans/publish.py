@@ -57,8 +57,13 @@ def publish_table(spark: SparkSession, table: DataFrame, out_dir: str, state_pat
 
 
 def write_polls(rows: DataFrame, out: str, fmt: str = "parquet", **options) -> None:
-    """Write rows tagged with ``poll_id`` as one new attempt of each poll (``poll_id=N/attempt=T`` folders)."""
-    tagged = rows.withColumn("attempt", F.lit(new_attempt()))
+    """Write rows tagged with ``poll_id`` as one new attempt of each poll (``poll_id=N/attempt=T`` folders).
+
+    Rows are rebalanced by poll first, so each poll gets files of the
+    advisory partition size.  Without it, a table not clustered by insert
+    time would give every task a file for every poll it holds.
+    """
+    tagged = rows.withColumn("attempt", F.lit(new_attempt())).hint("rebalance", "poll_id")
     tagged.write.mode("append").partitionBy("poll_id", "attempt").format(fmt).options(**options).save(out)
 
 
