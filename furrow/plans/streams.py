@@ -67,8 +67,8 @@ def sensor_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals the tap observed on the sensor stream: records, tombstones, NaN temperatures and alerts."""
     paths = _paths(spark, "stream_tap_counts")
-    q = jobs.stream_tap(spark, tables.table_path(data_dir, "sensor_telemetry"), paths)
-    return jobs.tap_totals(spark, q, paths.sink("metrics"))
+    jobs.stream_tap(spark, tables.table_path(data_dir, "sensor_telemetry"), paths)
+    return jobs.tap_totals(spark, paths.sink("metrics"))
 
 
 def alert_counts_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:

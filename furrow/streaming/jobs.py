@@ -7,7 +7,6 @@ a new checkpoint replays the topic from its first record.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -318,29 +317,46 @@ def sensor_alerts(spark: SparkSession, topic_path: str, paths: JobPaths, drain:
     return q
 
 
+class TapSink:
+    """Writes each micro-batch unchanged, with the named counts observed while writing it.
+
+    The counts come from an ``Observation`` on that same write and are kept
+    per batch id (a retried batch's newest attempt wins), so every batch is
+    counted however many batches a run has.
+    """
+
+    METRICS = ("records", "null_values", "nan_temperature", "alerts")
+
+    def __init__(self, passthrough_path: str, metrics_path: str):
+        self.passthrough_path = passthrough_path
+        self.metrics_path = metrics_path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import Observation
+
+        seen = Observation("sensor_tap")
+        batch.observe(seen, *sensor_ops.tap_metrics()).write.parquet(batch_folder(self.passthrough_path, batch_id))
+        counts = seen.get
+        schema = ", ".join(f"{m} long" for m in self.METRICS)
+        batch.sparkSession.createDataFrame([tuple(counts[m] for m in self.METRICS)], schema) \
+            .write.parquet(batch_folder(self.metrics_path, batch_id))
+
+
 def stream_tap(spark: SparkSession, topic_path: str, paths: JobPaths, drain: bool = True,
                max_files_per_trigger: int | None = None):
-    """Pass the sensor stream through unchanged while publishing per-batch named counts."""
+    """Pass the sensor stream through unchanged while keeping per-batch named counts."""
     stream = stream_topic(spark, topic_path, schemas.SENSOR_TOPIC, max_files_per_trigger)
-    tapped = stream.observe("sensor_tap", *sensor_ops.tap_metrics())
-    q = runner.start(tapped.writeStream.format("parquet").option("path", paths.sink("passthrough")), paths.state("tap"), drain)
+    sink = TapSink(paths.sink("passthrough"), paths.sink("metrics"))
+    q = runner.start(stream.writeStream.foreachBatch(sink), paths.state("tap"), drain)
     if drain:
         runner.await_all(q)
     return q
 
 
-def tap_totals(spark: SparkSession, query, metrics_path: str) -> DataFrame:
-    """Sum the named counts the tap published over the query's batches, kept as a small metrics table."""
-    rows = []
-    for progress in query.recentProgress:
-        m = progress.observedMetrics.get("sensor_tap")
-        if m is not None:
-            rows.append((progress.batchId, m["records"], m["null_values"], m["nan_temperature"], m["alerts"]))
-    schema = "batch_id long, records long, null_values long, nan_temperature long, alerts long"
-    spark.createDataFrame(rows, schema).write.parquet(f"{metrics_path}/run={time.time_ns():020d}")
-    per_batch = spark.read.parquet(metrics_path).dropDuplicates(["batch_id"])
-    return per_batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-                           for c in ("records", "null_values", "nan_temperature", "alerts")])
+def tap_totals(spark: SparkSession, metrics_path: str) -> DataFrame:
+    """Sum the named counts the tap kept over all of its batches."""
+    per_batch = read_committed(spark, metrics_path)
+    return per_batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in TapSink.METRICS])
 
 
 def alert_counts_per_minute(spark: SparkSession, topic_path: str, paths: JobPaths, drain: bool = True,

@@ -383,3 +383,19 @@ def test_avro_export_round_trips_every_row(spark, data_root, folder):
     back = exported.drop("topic").select(*table.columns)
     assert back.count() == table.count()
     assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
+
+
+def test_tap_counts_every_batch(spark, sf001, scratch):
+    parts = split_topic(spark, sf001, "sensor_telemetry", f"{scratch}/parts", parts=4)
+    topic = f"{scratch}/topic"
+    stage(spark, parts, topic)
+    paths = jobs.JobPaths(f"{scratch}/out", f"{scratch}/ck")
+    jobs.stream_tap(spark, topic, paths, max_files_per_trigger=1)
+    batches = spark.read.parquet(paths.sink("metrics")).select("batch_id").distinct().count()
+    assert batches >= 4
+    got = jobs.tap_totals(spark, paths.sink("metrics")).first()
+    whole = plans.stream_tap_counts(spark, sf001).first()
+    assert tuple(got) == tuple(whole)
+    passed = spark.read.parquet(paths.sink("passthrough")).drop("batch_id", "attempt")
+    assert passed.count() == got.records
+    assert passed.exceptAll(read_topic(spark, topic)).count() == 0
