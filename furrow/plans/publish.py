@@ -36,8 +36,14 @@ def json_records(rows: DataFrame, topic: str, keep: tuple = ()) -> DataFrame:
                        "transaction_id", "timestamp", *keep)
 
 
-def _table_span(table: DataFrame):
-    """First and last insert time: one aggregate row, used to seed the poll and to set the clock."""
+def _table_span(table: DataFrame, since: dt.datetime | None = None):
+    """First and last insert time at or after ``since``: one aggregate row, to seed the poll and set the clock.
+
+    A poller that has a stored bound passes it, so the bound is pushed into
+    the scan and a routine run does not read the whole table's times.
+    """
+    if since is not None:
+        table = table.where(F.col("timestamp") >= F.lit(since))
     row = table.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
     return row["lo"], row["hi"]
 
@@ -49,11 +55,12 @@ def publish_table(spark: SparkSession, table: DataFrame, out_dir: str, state_pat
     The due slices are read in one pass and written by one job, each under
     its own poll number (``write_tagged`` gets the rows with ``poll_id``).
     """
-    lo, hi = _table_span(table)
+    poller = TimestampPoller(state_path, lag=lag)
+    lo, hi = _table_span(table, poller.stored_bound(spark))
     if lo is None:
         return 0
     now = clock or (hi + dt.timedelta(seconds=1) + lag)
-    return TimestampPoller(state_path, lag=lag).catch_up_at_once(spark, table, now, write_tagged, lo, span)
+    return poller.catch_up_at_once(spark, table, now, write_tagged, lo, span)
 
 
 def write_polls(rows: DataFrame, out: str, fmt: str = "parquet", **options) -> None:

@@ -399,3 +399,31 @@ def test_tap_counts_every_batch(spark, sf001, scratch):
     passed = spark.read.parquet(paths.sink("passthrough")).drop("batch_id", "attempt")
     assert passed.count() == got.records
     assert passed.exceptAll(read_topic(spark, topic)).count() == 0
+
+
+def test_publish_resumes_from_stored_bound(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from furrow.plans import publish
+    from furrow.streaming.sinks import read_committed
+
+    # Made-up sales rows: two published first, a third inserted later.
+    schema = "transaction_id string, product_id string, category string, quantity int, price decimal(10,2), timestamp timestamp"
+    first = [("t1", "prod_111", "seeds", 1, Decimal("1.50"), dt.datetime(2026, 3, 2, 1)),
+             ("t2", "prod_112", "tools", 2, Decimal("20.00"), dt.datetime(2026, 3, 3, 5))]
+    later = [("t3", "prod_113", "seeds", 3, Decimal("2.25"), dt.datetime(2026, 3, 4, 9))]
+    out, state = f"{scratch}/topic", f"{scratch}/state"
+
+    def write(rows):
+        publish.write_polls(publish.json_records(rows, "sales", keep=("poll_id",)), out)
+
+    def published():
+        return sorted(r.transaction_id for r in read_committed(spark, out, "poll_id").collect())
+
+    assert publish.publish_table(spark, spark.createDataFrame(first, schema), out, state, write) > 0
+    assert published() == ["t1", "t2"]
+    assert publish.publish_table(spark, spark.createDataFrame(first, schema), out, state, write) == 0
+    grown = spark.createDataFrame(first + later, schema)
+    assert publish.publish_table(spark, grown, out, state, write) > 0
+    assert published() == ["t1", "t2", "t3"]
