@@ -427,3 +427,14 @@ def test_publish_resumes_from_stored_bound(spark, scratch):
     grown = spark.createDataFrame(first + later, schema)
     assert publish.publish_table(spark, grown, out, state, write) > 0
     assert published() == ["t1", "t2", "t3"]
+
+
+def test_reading_slices_follow_time_for_extreme_times(spark):
+    from furrow.streaming.episodes import reading_slice
+
+    # Junk readings carry times anywhere in the 64-bit range; slice numbers must never go backwards.
+    times = [-(2**63), -(2**62) - 1, -86_400_001, -1, 0, 1, 86_399_999, 86_400_000, 2**62 + 1, 2**63 - 1]
+    df = spark.createDataFrame([(t,) for t in times], "t long")
+    got = [r.s for r in df.select(reading_slice(F.col("t")).alias("s")).collect()]
+    assert got == sorted(got)
+    assert got[3] == -1 and got[4] == got[5] == got[6] == 0 and got[7] == 1
