@@ -92,7 +92,11 @@ class Templates:
         self.places = np.array([p[1:] for p in pairs], np.int64).reshape(-1, 2)
 
     def runs(self, pairs: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(template, first, last) of each run of word pairs that rises in the template and is long enough to align."""
+        """(template, first, last) of each passage with enough of a template's word pairs in their places.
+
+        A pair's place in the text less its place in the template is nearly the same
+        for all pairs of one passage, as only missing or added words shift it.
+        """
         low, high = (np.searchsorted(self.pairs, pairs, side) for side in ("left", "right"))
         hits = np.flatnonzero(high > low)
         if not len(hits):
@@ -101,15 +105,19 @@ class Templates:
         at = np.repeat(hits, count)
         entry = np.repeat(low[hits] - (np.cumsum(count) - count), count) + np.arange(count.sum())
         template, place = self.places[entry].T
-        order = np.lexsort((place, at, template))
-        at, template, place = at[order], template[order], place[order]
-        size = np.array([len(w) for w in self.words])[template]
-        new = np.r_[True, (template[1:] != template[:-1]) | (place[1:] <= place[:-1]) | (np.diff(at) > size[1:])]
-        first = np.flatnonzero(new)
-        last = np.r_[first[1:], len(at)] - 1
-        for a, b in zip(first, last, strict=True):
-            if b - a + 1 >= self.least[template[a]]:
-                yield int(template[a]), int(at[a]), int(at[b]) + 1
+        key = (template << 40) + (1 << 32) + at - place  # by template, then by where the template would begin
+        order = np.argsort(key, kind="stable")
+        key, at, template = key[order], at[order], template[order]
+        size = np.array([len(w) for w in self.words])
+        count = np.searchsorted(key, key + size[template] // 5, "right") - np.arange(len(key))
+        enough = np.flatnonzero(count >= self.least[template])
+        i = 0
+        while i < len(enough):
+            rivals = enough[i: np.searchsorted(enough, enough[i] + count[enough[i]])]
+            best = int(rivals[count[rivals].argmax()])
+            end = best + int(count[best])
+            yield int(template[best]), int(at[best:end].min()), int(at[best:end].max()) + 1
+            i = int(np.searchsorted(enough, end))
 
 
 def _scanner(texts: dict[str, str]):
@@ -127,13 +135,18 @@ def _scanner(texts: dict[str, str]):
                 if last >= words.first[row + 1]:
                     continue
                 wanted = templates.words[template]
-                margin = 2 + len(wanted) // 5
-                a, b = max(words.first[row], first - margin), min(words.first[row + 1], last + 1 + margin)
-                matched = align(words.hashes[a:b].tolist(), wanted.tolist())
+                # words beside the passage may belong to it, but in a row of notices they are the next one's
+                matched = []
+                for margin in (0, 2 + len(wanted) // 5):
+                    a, b = max(words.first[row], first - margin), min(words.first[row + 1], last + 1 + margin)
+                    tried = [(a + i, j) for i, j in align(words.hashes[a:b].tolist(), wanted.tolist())]
+                    matched = max(matched, tried, key=len)
+                    if len(matched) == len(wanted):
+                        break
                 coverage = len(matched) / len(wanted)
                 if coverage >= COVERAGE - 1e-9:
-                    text = words.data[words.offsets[row]: words.ends[a + matched[-1][0]]]
-                    begin = words.starts[a + matched[0][0]] - words.offsets[row]
+                    text = words.data[words.offsets[row]: words.ends[matched[-1][0]]]
+                    begin = words.starts[matched[0][0]] - words.offsets[row]
                     lead = (text & 0xC0) != 0x80  # one for each code point
                     rows.append(row)
                     found.append((templates.names[template], coverage, int(lead[:begin].sum()), int(lead.sum())))

@@ -24,7 +24,9 @@ from furrow.llm.wordhash import BYTE_VALUES, run_hashes, slices, text_bytes, wor
 
 #: Training documents of each label; a text counts with all its lines.
 SAMPLE = 900
-ROUNDS, STEPS, RATE, SHRINK = 3, 150, 0.05, 1e-3
+ROUNDS, STEPS, RATE, SHRINK = 3, 100, 0.05, 1e-3
+#: Longer texts train as several chains of so many lines.
+CHAIN = 32
 
 #: Classes of bytes: lower case, upper case, digits, white space, non-ASCII, control characters, and each mark by itself.
 KIND = np.full(256, 5, np.int64)
@@ -121,18 +123,20 @@ def fit_field(features: np.ndarray, length: np.ndarray, first: np.ndarray, good:
     x = field.evidence(features, first).astype(np.float64)
     text = np.repeat(np.arange(len(good)), np.diff(first))
     label = good[text].astype(float)
-    inner = np.flatnonzero(np.r_[False, text[1:] == text[:-1]])
+    heads = (np.arange(len(text)) - first[text]) % CHAIN == 0
+    inner = np.flatnonzero(~heads)
+    chains = np.r_[np.flatnonzero(heads), len(text)]
     for _ in range(ROUNDS):
         seen = np.zeros((2, 2))
         np.add.at(seen, (label[inner - 1].astype(int), label[inner].astype(int)), 1)
         moments = np.zeros((2, width + 4))
         for step in range(1, STEPS + 1):  # gradient ascent on the likelihood, with adaptive steps
-            chance, expected = field.marginals(x, first)
+            chance, expected = field.marginals(x, chains)
             slope = np.r_[(label - chance) @ x, (seen - expected).ravel()] / len(x) - SHRINK * np.r_[field.emit, field.move.ravel()]
             moments = np.array([[0.9], [0.99]]) * moments + np.array([[0.1], [0.01]]) * np.array([slope, slope**2])
             change = RATE * moments[0] / (1 - 0.9**step) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
             field.emit, field.move = field.emit + change[:width], field.move + change[width:].reshape(2, 2)
-        chance, _ = field.marginals(x, first)
+        chance, _ = field.marginals(x, chains)
         worst = np.minimum.reduceat(chance, first[:-1])[text]  # a bad text keeps its worst line
         label = np.where(good[text] == 1, 1.0, (chance > 0.5) & (chance > worst))
     mean = field.mean_good(features, length, first)

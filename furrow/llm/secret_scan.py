@@ -31,7 +31,7 @@ LEAST_RATIO = 12.0
 #: Pairs' worth of weight that a character's overall frequency has beside the pairs seen.
 BACK_OFF = 10
 #: Documents whose words stand for ordinary identifiers.
-SAMPLE = 900
+SAMPLE = 100
 
 
 def _pairs(token: Column) -> Column:
