@@ -3,7 +3,8 @@
 A message is accepted as JSON only when the whole text is one strict JSON
 value: single quotes, bare words, leading zeros and trailing text are
 rejected.  ``try_parse_json`` alone stops after the first value, so the text
-is wrapped in brackets and must parse as an array of exactly one element.
+goes into an array in front of a hash of itself and must be its first element,
+with the hash as the second: a text that closes the array early can't hold it.
 """
 
 from __future__ import annotations
@@ -14,15 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Numeric text: optional spaces, sign, digits with an optional fraction (or a fraction alone), optional exponent.
-NUMERIC_TEXT = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *$"
+NUMERIC_TEXT = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 # Numeric text that also admits NaN and Infinity with an optional sign.
-NUMERIC_OR_SPECIAL_TEXT = r"^ *(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?NaN|[+-]?Infinity) *$"
+NUMERIC_OR_SPECIAL_TEXT = r"^ *(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?NaN|[+-]?Infinity) *\z"
 
 # Text a JVM double parser accepts: surrounding control characters and spaces,
 # NaN, Infinity and a trailing float or double suffix.
 JVM_DOUBLE_TEXT = (
-    r"^[\x00-\x20]*[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*$"
+    r"^[\x00-\x20]*[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*\z"
 )
 
 
@@ -32,8 +33,9 @@ def is_blank(value: Column) -> Column:
 
 def strict_json(value: Column) -> Column:
     """Variant of the one JSON value in ``value``; null when it is not exactly one strict JSON value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    single = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    mark = F.concat(F.lit("#"), F.xxhash64(value).cast("string"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]')))
+    single = wrapped.isNotNull() & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == mark, F.lit(False))
     return F.when(single & ~is_blank(value), F.variant_get(wrapped, "$[0]", "variant"))
 
 
@@ -100,6 +102,13 @@ def as_text(m: Member) -> Column:
     return F.when(is_string(m), m.text).when(m.value.isNotNull(), F.to_json(m.value))
 
 
+def number_as_written(value: Column, name: str, m: Member) -> Column:
+    """``as_text``, but a number keeps the digits it was written with, such as the last one of 200.0."""
+    written = F.regexp_extract(value, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = F.coalesce(written.try_cast("double") == F.try_variant_get(m.value, "$", "double"), F.lit(False))
+    return F.when(is_number(m) & same, written).otherwise(as_text(m))
+
+
 def message_status(value: Column, parsed: Column) -> Column:
     """Why a message can or cannot be read: ok, null_value, empty, invalid_json, not_object."""
     return (

@@ -135,7 +135,7 @@ def with_heuristic_price(df: DataFrame, m: messages.Member, category: Column) ->
     df = df.withColumn(
         "_pdouble",
         F.when(text.rlike(messages.JVM_DOUBLE_TEXT),
-               F.regexp_replace(F.regexp_replace(text, r"[\x00-\x20]", ""), "[fFdD]$", "").try_cast("double")),
+               F.regexp_replace(F.regexp_replace(text, r"[\x00-\x20]", ""), r"[fFdD]\z", "").try_cast("double")),
     ).withColumn("_phex", F.hex(binary.lenient_base64_bytes(text)))
     h = F.col("_phex")
     n = F.length(h) / 2

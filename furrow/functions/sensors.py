@@ -34,6 +34,11 @@ def reading_time(ms: Column) -> Column:
     return F.when(valid_epoch_ms(ms), F.timestamp_millis(ms))
 
 
+def event_time(ms: Column) -> Column:
+    """UTC timestamp of epoch milliseconds between the years 1 and 9999, null outside them."""
+    return F.when(ms.between(schemas.MIN_EPOCH_MS, schemas.MAX_EPOCH_MS), F.timestamp_millis(ms))
+
+
 def is_sensor_id(sensor_id: Column) -> Column:
     return F.coalesce(sensor_id.rlike(schemas.SENSOR_ID_PATTERN), F.lit(False))
 

@@ -85,7 +85,7 @@ def json_extract(df: DataFrame) -> DataFrame:
         "log_offset",
         M.category_of(m["category"], F.col("status"), json_null_as_text=True).alias("category"),
         M.quantity_of(m["quantity"]).alias("quantity"),
-        M.as_text(m["price"]).alias("price_text"),
+        M.number_as_written(F.col("value"), "price", m["price"]).alias("price_text"),
     )
 
 
@@ -221,8 +221,8 @@ def csv_revenue(df: DataFrame, category_pos: int = 2, quantity_pos: int = 3, pri
     fields = F.split(F.col("value"), ",", -1)
     quantity_text = F.get(fields, quantity_pos)
     price_text = F.get(fields, price_pos)
-    quantity = F.when(quantity_text.rlike(r"^[+-]?[0-9]+$"), quantity_text.try_cast("int"))
-    price = F.when(price_text.rlike(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"), price_text.try_cast("double"))
+    quantity = F.when(quantity_text.rlike(r"^[+-]?[0-9]+\z"), quantity_text.try_cast("int"))
+    price = F.when(price_text.rlike(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"), price_text.try_cast("double"))
     return distinct_records(df).where(F.col("value").isNotNull()).select(
         "log_partition",
         "log_offset",

@@ -21,6 +21,8 @@ and de-duplicated once, and a lost executor recomputes from the checkpoint.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,15 +135,20 @@ def running_sum(df: DataFrame, key: str, amount: str, order: list[Column], time_
     )
 
 
-# Exponential smoothing inside a bucket works on chunks of this many rows in order: within a chunk
-# the state is a running sum scaled by powers of (1 - alpha), which stay within double range for
-# 256 rows.  Each row adds the end states of the CARRY_CHUNKS chunks before its own; an older chunk
-# weighs at most 0.7**768 (about 1e-119) of the state.  Likewise the state carried into a bucket
-# folds at most CARRY_BUCKETS earlier buckets, each holding at least one reading: anything older
-# weighs at most 0.7**200 (about 1e-31), below double precision.
-CHUNK_ROWS = 256
-CARRY_CHUNKS = 3
-CARRY_BUCKETS = 200
+# Exponential smoothing inside a bucket works on chunks of consecutive rows: within a chunk the state
+# is a running sum scaled by powers of 1 - alpha.  A chunk is as long as these powers stay above
+# 1e-100, so they fit doubles for any alpha, and what lies CARRY_CHUNKS chunks back no longer counts.
+# Likewise the state carried into a bucket folds only as many earlier buckets, of at least one
+# reading each, as can still weigh more than 1e-31.
+CARRY_CHUNKS = 2
+
+
+def _chunk_rows(beta: float) -> int:
+    return 1 + int(math.log(1e-100) / math.log(beta))
+
+
+def _carry_buckets(beta: float) -> int:
+    return 1 + int(math.log(1e-31) / math.log(beta))
 
 
 def _state_in_bucket(rows: DataFrame, key: str, value: str, alpha: float) -> DataFrame:
@@ -152,21 +159,22 @@ def _state_in_bucket(rows: DataFrame, key: str, value: str, alpha: float) -> Dat
     per row is constant.
     """
     beta = 1.0 - alpha
-    pos_in_chunk = F.col("_pos") % CHUNK_ROWS
-    rows = rows.withColumn("_chunk", F.floor(F.col("_pos") / CHUNK_ROWS)).withColumn("_p", pos_in_chunk)
+    chunk_rows = _chunk_rows(beta)
+    pos_in_chunk = F.col("_pos") % chunk_rows
+    rows = rows.withColumn("_chunk", F.floor(F.col("_pos") / chunk_rows)).withColumn("_p", pos_in_chunk)
     running = Window.unboundedPreceding, Window.currentRow
     in_chunk = Window.partitionBy(key, "_bucket", "_chunk").orderBy("_pos").rowsBetween(*running)
     scaled = F.col(value).cast("double") * F.lit(alpha) * F.pow(F.lit(beta), -F.col("_p"))
     rows = rows.withColumn("_in_chunk", F.pow(F.lit(beta), F.col("_p")) * F.sum(scaled).over(in_chunk))
     # The end state of each earlier chunk (all of which are full), nearest first.
     before = Window.partitionBy(key, "_bucket").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    chunk_end = F.col("_p") == CHUNK_ROWS - 1
+    chunk_end = F.col("_p") == chunk_rows - 1
     ends = ["_in_chunk"] + [f"_end{i}" for i in range(1, CARRY_CHUNKS + 1)]
     for i in range(1, CARRY_CHUNKS + 1):
         rows = rows.withColumn(ends[i], F.last(F.when(chunk_end, F.col(ends[i - 1])), ignorenulls=True).over(before))
     carried = F.lit(0.0)
     for i in range(CARRY_CHUNKS, 0, -1):
-        carried = carried * F.lit(beta ** CHUNK_ROWS) + F.coalesce(F.col(ends[i]), F.lit(0.0))
+        carried = carried * F.lit(beta ** chunk_rows) + F.coalesce(F.col(ends[i]), F.lit(0.0))
     local = F.col("_in_chunk") + F.pow(F.lit(beta), F.col("_p") + 1) * carried
     return rows.withColumn("_local", local).drop("_chunk", "_p", "_in_chunk", *ends[1:])
 
@@ -179,9 +187,10 @@ def _bucket_summary(rows: DataFrame, key: str, value: str, alpha: float) -> Data
     order.  A bucket holds a bounded number of chunks.
     """
     beta = 1.0 - alpha
+    chunk_rows = _chunk_rows(beta)
     x = F.col(value).cast("double")
-    chunks = rows.groupBy(key, "_bucket", F.floor(F.col("_pos") / CHUNK_ROWS).alias("_chunk")).agg(
-        F.sum(x * F.lit(alpha) * F.pow(F.lit(beta), -(F.col("_pos") % CHUNK_ROWS))).alias("_scaled"),
+    chunks = rows.groupBy(key, "_bucket", F.floor(F.col("_pos") / chunk_rows).alias("_chunk")).agg(
+        F.sum(x * F.lit(alpha) * F.pow(F.lit(beta), -(F.col("_pos") % chunk_rows))).alias("_scaled"),
         F.count(F.lit(1)).alias("_n"),
         F.min(F.struct(F.col("_pos"), x.alias("v"))).alias("_first"),
     )
@@ -206,7 +215,10 @@ def exponential_smoothing(
     folded over the key's earlier buckets to give the state carried into
     it; a key's first bucket starts from its first value.
     """
+    if not 0 < alpha < 1:
+        raise ValueError("alpha must lie between 0 and 1")
     beta = 1.0 - alpha
+    carry_buckets = _carry_buckets(beta)
     rows = with_buckets(materialize(df), key, time_ms, width, target_rows, small_keys)
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
     positioned = rows.withColumn("_pos", F.row_number().over(w_in) - 1)
@@ -217,10 +229,10 @@ def exponential_smoothing(
         summary.withColumn("_idx", F.row_number().over(across))
         .withColumn("_seed", F.first(F.col("_first.v")).over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .withColumn("_prior", F.collect_list(F.struct(F.col("_end").alias("end"), F.col("_n").alias("n")))
-                    .over(across.rowsBetween(-CARRY_BUCKETS, -1)))
+                    .over(across.rowsBetween(-carry_buckets, -1)))
     )
     # The fold starts from the key's first value when the frame reaches back to its first bucket.
-    start = F.when(F.col("_idx") <= CARRY_BUCKETS + 1, F.col("_seed")).otherwise(F.lit(0.0))
+    start = F.when(F.col("_idx") <= carry_buckets + 1, F.col("_seed")).otherwise(F.lit(0.0))
     carry = summary.select(
         key,
         "_bucket",

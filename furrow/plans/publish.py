@@ -12,7 +12,7 @@ from furrow.functions import prices as P
 from furrow.session import new_run_dir, use_utc
 from furrow.sources import avro, tables
 from furrow.sources.poller import TimestampPoller
-from furrow.streaming.sinks import new_attempt, read_committed
+from furrow.streaming.sinks import newest_attempts, new_attempt, read_committed
 
 DEFAULT_SPAN = dt.timedelta(days=1)
 
@@ -90,6 +90,8 @@ def sales_table_publish_json(spark: SparkSession, data_dir: str, prefix: str = "
 
         if publish_table(spark, table, out, f"{run}/state/{name}", write):
             outputs.append(read_committed(spark, out, "poll_id").select("topic", "transaction_id", "timestamp", "value"))
+        else:
+            outputs.append(json_records(table.limit(0), topic).select("topic", "transaction_id", "timestamp", "value"))
     result = outputs[0]
     for more in outputs[1:]:
         result = result.unionByName(more)
@@ -113,6 +115,8 @@ def sales_table_publish_avro(spark: SparkSession, data_dir: str, prefix: str = "
         if publish_table(spark, table, out, f"{run}/state/{name}", write):
             back = read_committed_avro(spark, out)
             outputs.append(back.select(F.lit(topic).alias("topic"), *[f.name for f in schemas.SALES_TABLE.fields]))
+        else:
+            outputs.append(table.limit(0).select(F.lit(topic).alias("topic"), "*"))
     result = outputs[0]
     for more in outputs[1:]:
         result = result.unionByName(more)
@@ -121,6 +125,5 @@ def sales_table_publish_avro(spark: SparkSession, data_dir: str, prefix: str = "
 
 def read_committed_avro(spark: SparkSession, path: str) -> DataFrame:
     """The Avro records of each poll's latest attempt."""
-    rows = avro.read_avro(spark, path, schemas.SALES_AVRO_SCHEMA)
-    newest = rows.groupBy("poll_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(newest, ["poll_id", "attempt"], "left_semi").drop("attempt", "poll_id")
+    folders = newest_attempts(avro.read_avro(spark, path, schemas.SALES_AVRO_SCHEMA), "poll_id")
+    return avro.read_avro(spark, folders, schemas.SALES_AVRO_SCHEMA).select(*[f.name for f in schemas.SALES_TABLE.fields])

@@ -15,8 +15,8 @@ CATEGORIES = ("fertilizers", "seeds", "pesticides", "equipment", "supplies", "so
 STATUSES = ("OK", "WARNING", "CRITICAL")
 
 # Id patterns of the generators.
-SENSOR_ID_PATTERN = r"^sensor_[1-9]{3}$"
-PRODUCT_ID_PATTERN = r"^prod_[1-9]{3}$"
+SENSOR_ID_PATTERN = r"^sensor_[1-9]{3}\z"
+PRODUCT_ID_PATTERN = r"^prod_[1-9]{3}\z"
 
 # Sensor alert rule: temperature strictly above 35, humidity strictly below 20.
 HIGH_TEMPERATURE = 35.0
@@ -32,6 +32,7 @@ PRICE_RANGE = ("10.00", "200.00")
 
 # Largest epoch millisecond that is still a valid timestamp: 9999-12-31 23:59:59.999 UTC.
 MAX_EPOCH_MS = 253402300799999
+MIN_EPOCH_MS = -62_135_596_800_000  # 0001-01-01
 
 # Column limits of the relational tables (VARCHAR lengths, DECIMAL(10,2)).
 SALES_ID_MAX_LEN = 50

@@ -15,7 +15,7 @@ def write_avro(df: DataFrame, path: str, schema_json: str, mode: str = "errorife
     df.write.format(AVRO_FORMAT).option("avroSchema", schema_json).mode(mode).save(path)
 
 
-def read_avro(spark: SparkSession, path: str, schema_json: str) -> DataFrame:
+def read_avro(spark: SparkSession, path: str | list[str], schema_json: str) -> DataFrame:
     return spark.read.format(AVRO_FORMAT).option("avroSchema", schema_json).load(path)
 
 

@@ -183,7 +183,7 @@ def join_fragments(fragments: DataFrame, gap_ms: int = EPISODE_GAP_MS, slice_ms:
         F.count(F.lit(1)).alias("_fragments"),
     )
     order = Window.partitionBy("sensor_id").orderBy("_slice")
-    links_back = F.coalesce(F.col("_first_start") - F.lag("_last_end").over(order) <= gap_ms, F.lit(False))
+    links_back = F.coalesce(F.col("_first_start").cast("decimal(20,0)") - F.lag("_last_end").over(order) <= gap_ms, F.lit(False))
     per_slice = per_slice.withColumn("_links_back", links_back)
     # The start of the episode the slice's last fragment belongs to, where the slice alone decides it.
     decided = F.when((F.col("_fragments") > 1) | ~F.col("_links_back"), F.col("_last_start"))

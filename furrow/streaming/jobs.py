@@ -22,9 +22,6 @@ from furrow.sources.topics import stream_topic
 from furrow.streaming import runner
 from furrow.streaming.sinks import ChangelogSink, batch_folder, latest, read_committed, summary_record
 
-# How long a re-read copy can trail its first read; de-duplication state older than this is dropped.
-DEDUP_HORIZON = "1 hour"
-
 
 @dataclass
 class JobPaths:
@@ -46,8 +43,12 @@ class JobPaths:
 
 
 def dedup_records(stream: DataFrame) -> DataFrame:
-    """Drop re-read copies with bounded state: copies share partition, offset and append time."""
-    return stream.withWatermark("log_time", DEDUP_HORIZON).dropDuplicates(["log_partition", "log_offset", "log_time"])
+    """Drop re-read copies; every record counts once, however late it is first read.
+
+    State is the log position of each record seen.  It has no watermark: one would
+    drop first reads from a partition that lags behind the others.
+    """
+    return stream.dropDuplicates(["log_partition", "log_offset"])
 
 
 # --- sales --------------------------------------------------------------------------------------
@@ -94,7 +95,7 @@ def summary_totals(spark: SparkSession, paths: JobPaths) -> DataFrame:
 
 def sales_summary_exactly_once(spark: SparkSession, topic_path: str, paths: JobPaths, drain: bool = True,
                                max_files_per_trigger: int | None = None):
-    """Revenue per category counting each log record once, with bounded de-duplication state."""
+    """Revenue per category counting each log record once, however late it arrives."""
     stream = dedup_records(stream_topic(spark, topic_path, schemas.SALES_JSON_TOPIC, max_files_per_trigger))
     lines = msg_ops.exact_lines(stream)
     totals = lines.groupBy("category").agg(
@@ -119,7 +120,7 @@ def sales_minute_summary(spark: SparkSession, topic_path: str, paths: JobPaths,
     """
     stream = stream_topic(spark, topic_path, schemas.SALES_JSON_TOPIC, max_files_per_trigger)
     lines = msg_ops.exact_lines(stream, event_time=True)
-    timed = lines.withColumn("event_time", S.reading_time(F.col("event_ms"))).where(F.col("event_time").isNotNull())
+    timed = lines.withColumn("event_time", S.event_time(F.col("event_ms"))).where(F.col("event_time").isNotNull())
     if watermark:
         timed = timed.withWatermark("event_time", watermark)
     windows = timed.groupBy(F.window("event_time", "1 minute").alias("w"), "category").agg(
@@ -180,7 +181,8 @@ class SalesTableSink:
         winners = accepted.groupBy("transaction_id", "timestamp").agg(first.alias("r")).select(
             "transaction_id", "r.product_id", "r.category", "r.quantity", "r.price", "timestamp"
         )
-        rows = _exclude_stored(spark, winners, [self.table_path], list(schemas.SALES_KEY), batch_id)
+        fresh = _exclude_stored(spark, winners, [self.table_path], list(schemas.SALES_KEY), batch_id)
+        rows = fresh.select(*[f.name for f in schemas.SALES_TABLE.fields])
         tables.check_columns(rows, schemas.SALES_TABLE)
         rows.write.parquet(batch_folder(self.table_path, batch_id))
         stamped.unpersist()

@@ -193,7 +193,7 @@ def test_minute_summary(spark, data_dir):
     for p, o, t, v in _records(data_dir, distinct=False):
         status, obj = brute.parse(v)
         ms = brute.epoch_ms(obj) if status == "ok" else None
-        if ms is None or not (0 <= ms <= 253402300799999):
+        if ms is None or not (-62135596800000 <= ms <= 253402300799999):
             continue
         _, cat, _, _, rev = brute.line(v)
         totals[(ms // 60000, cat)] += rev if rev is not None else 0
