@@ -34,6 +34,12 @@ RANKED = 200_000
 #: Steps of the search over fillings: for one sequence, and for the whole plan.
 FILLING_STEPS, PLAN_STEPS = 500, 20_000
 
+#: Words of letters below this one skip the tokenizer's splitting.
+LATIN_END = "\u0250"
+#: Byte-level vocabularies write each byte as a letter: printable Latin-1 as itself, the others from U+0100 on.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(0x100) if b not in PRINTABLE)}
+
 Filling = tuple[tuple[int, int], ...]  # (length, how many) pairs
 
 
@@ -41,17 +47,23 @@ Filling = tuple[tuple[int, int], ...]  # (length, how many) pairs
 def _encoder(path: str) -> ChunkEncoder:
     """An encoder of white-space separated chunks for a lower-casing word BPE file."""
     tokenizer = Tokenizer.from_file(path)
-    word = tokenizer.model.tokenize
+    word, normalise = tokenizer.model.tokenize, tokenizer.normalizer.normalize_str
     marks = {mark: tokenizer.encode(mark, add_special_tokens=False).ids for mark in ("", ".", ",")}
 
+    @lru_cache(maxsize=1 << 18)
+    def word_ids(body: str) -> list[int]:
+        return [t.id for t in word(body.encode().decode("latin-1").translate(BYTE_LETTERS))]
+
     def encode(chunks: list[str]) -> list[list[int]]:
         out: list = []
         other = []
         for chunk in chunks:
             mark = chunk[-1:] if chunk[-1:] in marks else ""
             body = chunk[: len(chunk) - len(mark)]
-            if body.isascii() and body.isalpha():  # needs neither normalising nor splitting
-                out.append([t.id for t in word(body.lower())] + marks[mark])
+            if body.isalpha() and max(body) < LATIN_END:
+                body = body.lower() if body.isascii() else normalise(body)
+            if body.isalpha() and max(body) < LATIN_END:  # one word, so it needs no splitting
+                out.append(word_ids(body) + marks[mark])
             else:
                 other.append(len(out))
                 out.append(chunk)

@@ -15,7 +15,7 @@ VOCABULARY_FILE = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 # texts invented for the test
 TEXTS = ["The quick, brown fox... jumps!", "", None, "Éçole DÉJÀ vu; straße ΣΊΣΥΦΟΣ İstanbul", "it's  we'll\tdon't\r\nnew\x1cline wide", "a<|endoftext|>b <|startoftext|>",
-         "é ́x Å 12345 x86_64 ,.,. .", "word " * 9000, "日本語 テキスト 🙂🙂", "AB., ab.,"]
+         "é ́x Å 12345 x86_64 ,.,. .", "word " * 9000, "日本語 テキスト 🙂🙂", "AB., ab.,", "ÀÉÎ àéî, ß ẞ Ǆ ŉ İ. ĳ ªº Ñandú. ciónña mª"]
 
 
 def test_pieces_match_the_tokenizer(spark):
