@@ -8,28 +8,40 @@ import numpy as np
 
 
 class ChunkEncoder:
-    """Encodes lists of chunks through ``encode``, which gets each new chunk once.
+    """Encodes lists of chunks through ``encode``, which gets chunks that are not remembered.
 
     Correct for every tokenizer whose ids of a text are those of its chunks in a
-    row.  Remembers up to ``limit`` chunks, then starts afresh, so memory is bounded.
+    row.  Remembers about ``limit`` chunks.  When they are full, it keeps those used
+    most since the last time, so common chunks stay and rare ones make room.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 1 << 20):
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 1 << 18):
         self.encode, self.limit = encode, limit
-        self._clear()
-
-    def _clear(self) -> None:
         self.index: dict[str, int] = {}
-        self.starts, self.counts, self.pool = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(4096, np.int32)
+        self.starts, self.counts, self.uses = np.zeros((3, 1024), np.int64)
+        self.pool = np.zeros(4096, np.int32)
         self.used = 0
 
+    def _ids(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = self.counts[at]
+        shift = self.starts[at] - (np.cumsum(counts) - counts)
+        return self.pool[np.repeat(shift, counts) + np.arange(counts.sum())], counts
+
+    def _make_room(self) -> None:
+        names = list(self.index)
+        kept = np.argsort(-self.uses[: len(names)], kind="stable")[: self.limit // 2]
+        self.pool, self.counts = self._ids(kept)
+        self.starts, self.uses = np.cumsum(self.counts) - self.counts, np.zeros(len(kept), np.int64)
+        self.index = {names[i]: place for place, i in enumerate(kept.tolist())}
+        self.used = len(self.pool)
+
     def _learn(self, chunks: list[str]) -> None:
         found = self.encode(chunks)
         counts = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter((i for x in found for i in x), np.int32, int(counts.sum()))
         first, last, end = len(self.index), len(self.index) + len(chunks), self.used + len(ids)
         if last > len(self.starts):
-            self.starts, self.counts = [np.r_[x, np.zeros(last, np.int64)] for x in (self.starts, self.counts)]
+            self.starts, self.counts, self.uses = [np.r_[x, np.zeros(last, np.int64)] for x in (self.starts, self.counts, self.uses)]
         if end > len(self.pool):
             self.pool = np.r_[self.pool, np.zeros(end, np.int32)]
         self.counts[first:last] = counts
@@ -42,14 +54,13 @@ class ChunkEncoder:
         """All ids in a row, and how many each chunk has."""
         new = set(chunks).difference(self.index)
         if len(self.index) + len(new) > self.limit:
-            self._clear()
-            new = set(chunks)
+            self._make_room()
+            new = set(chunks).difference(self.index)
         if new:
             self._learn(list(new))
         at = np.fromiter(map(self.index.__getitem__, chunks), np.int64, len(chunks))
-        counts = self.counts[at]
-        shift = self.starts[at] - (np.cumsum(counts) - counts)
-        return self.pool[np.repeat(shift, counts) + np.arange(counts.sum())], counts
+        self.uses[: len(self.index)] += np.bincount(at, minlength=len(self.index))
+        return self._ids(at)
 
 
 def row_offsets(counts: np.ndarray, chunks_per_row: Sequence[int]) -> np.ndarray:
