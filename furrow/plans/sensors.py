@@ -81,9 +81,10 @@ def sensor_readings_cleanup(spark: SparkSession, data_dir: str, table_path: str
     """Junk rows removed from the stored readings table; the removed rows are kept in a side table.
 
     The cleaned table is written as a new version folder next to the removed
-    rows and swapped in by publishing its path, so readers never see a
-    half-written table and nothing is deleted.
+    rows. Its path is then added to the list of versions, of which readers take
+    the newest (``current_readings``), so they never see a half-written table.
     """
+    import time
     import uuid
 
     readings = _readings(spark, data_dir)
@@ -93,7 +94,15 @@ def sensor_readings_cleanup(spark: SparkSession, data_dir: str, table_path: str
     readings.where(~keep).write.parquet(f"{version}/removed")
     kept_path = f"{version}/sensor_readings"
     readings.where(keep).write.parquet(kept_path)
-    return spark.read.parquet(kept_path)
+    version_row = spark.range(1).select(F.lit(kept_path).alias("path"), F.lit(time.time_ns()).alias("published"))
+    version_row.write.mode("append").parquet(f"{base}/versions")
+    return current_readings(spark, base)
+
+
+def current_readings(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest cleaned version of the stored readings table below ``table_path``."""
+    newest = spark.read.parquet(f"{table_path}/versions").agg(F.max_by("path", "published").alias("path")).first()
+    return spark.read.parquet(newest.path)
 
 
 SENSOR_READINGS_CLEANUP_SQL = """

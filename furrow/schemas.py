@@ -94,20 +94,6 @@ SENSOR_TABLE = T.StructType([
 ])
 SENSOR_KEY = ("sensor_id", "timestamp")
 
-# Avro schema of the telemetry feed (field order and types as the feed declares them).
-SENSOR_AVRO_SCHEMA = """{
-  "type": "record",
-  "name": "SensorTelemetry",
-  "namespace": "farm.sensors",
-  "fields": [
-    {"name": "sensor_id", "type": "string"},
-    {"name": "temperature", "type": "float"},
-    {"name": "humidity", "type": "float"},
-    {"name": "status", "type": "string"},
-    {"name": "timestamp", "type": "long"}
-  ]
-}"""
-
 # Avro schema used to export the relational sales table.
 SALES_AVRO_SCHEMA = """{
   "type": "record",

@@ -149,3 +149,16 @@ def test_clusters_and_scores_cover_valid_sensors(spark, sf001):
     assert len(clusters) == 729 and {r.cluster for r in clusters} <= set(range(4))
     scores = plans.sensor_anomaly_scores(spark, sf001)
     assert scores.where("score is not null").count() > 0
+
+
+def test_cleanup_switches_readers_to_the_new_version(spark, tmp_path):
+    columns = "sensor_id string, temperature float, humidity int, status string, timestamp bigint"
+    table = str(tmp_path / "table")
+    for version, good in enumerate((1, 2)):
+        data_dir = str(tmp_path / f"data{version}")
+        rows = [("sensor_123", 20.0, 50, "OK", n) for n in range(good)] + [("junk", 20.0, 50, "OK", 9)]
+        spark.createDataFrame(rows, columns).write.parquet(f"{data_dir}/sensor_readings.parquet")
+        if version:
+            assert plans.current_readings(spark, table).count() == 1
+        plans.sensor_readings_cleanup(spark, data_dir, table)
+        assert plans.current_readings(spark, table).count() == good
