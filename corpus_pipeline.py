@@ -39,9 +39,12 @@ def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each class of near-copies: the one with the smallest doc_id."""
-    classes = near_copies(docs).where("class_id is null or doc_id = class_id")
-    return _matching(docs, classes).dropDuplicates(["doc_id"])
+    """Keep one document of each class of near-copies: the one with the smallest doc_id.
+
+    Different texts stay, also where they share a doc_id or have none.
+    """
+    kept, key = _matching(docs, near_copies(docs).where("is_first")), unused(docs, "kept_key")
+    return kept.withColumn(key, F.xxhash64("text")).dropDuplicates(["doc_id", key]).drop(key)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -202,13 +202,14 @@ def _links_across(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, class_id) of every row: texts linked by a similarity of 0.8 or more share a class.
+    """(doc_id, text_key, class_id, is_first) of every row: texts linked by a similarity of 0.8 or more share a class.
 
     Links chain, and a class is named by its smallest doc_id.  Equal texts always
     share a class, also null or wordless ones; apart from that, texts without words
     have no near-copies.  Texts of one to four words are one shingle.  A class whose
     rows all lack a doc_id has a null class_id.  text_key tells rows of a repeated
-    doc_id apart.
+    doc_id apart.  is_first marks one text of each class, under one doc_id: the
+    smallest doc_id, and there the smallest text_key.
 
     Equal texts count once.  The texts of a band are first compared with the most
     central of them only, which joins most of a large group without pairing it up.
@@ -238,8 +239,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         classes = stored(components(links.unionByName(more)), "classes")
 
-    named = stored(copies.join(classes, copies["first"] == classes["node"], "left").select("text_key", "tag", F.coalesce("component.doc_id", "first.doc_id").alias("class_id")), "class-names")
-    return rows.select("node.doc_id", *same_text).join(named, ["text_key", "tag"]).select("doc_id", "text_key", "class_id")
+    named = stored(copies.join(classes, copies["first"] == classes["node"], "left").select("text_key", "tag", F.coalesce("component", "first").alias("class_node")), "class-names")
+    named = rows.select("node", *same_text).join(named, ["text_key", "tag"])
+    return named.select("node.doc_id", "text_key", F.col("class_node.doc_id").alias("class_id"), F.col("node").eqNullSafe(F.col("class_node")).alias("is_first"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

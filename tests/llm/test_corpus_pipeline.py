@@ -37,6 +37,16 @@ def test_stages(spark, corpus):
     assert {r.doc_id for r in stage["packing"](spark, masked, "").collect()} == set(range(40))
 
 
+def test_different_texts_stay_without_own_ids(spark):
+    # texts invented for the test
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randint(0, 999)}" for _ in range(60)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2] + " more"), (0, texts[3]), (0, texts[4]), (0, texts[4]), (1, texts[4]), (1, texts[5])]
+    kept = dict(pipeline.STAGES)["near-copies"](spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    got = sorted((str(r.doc_id), texts.index(r.text.removesuffix(" more"))) for r in kept.collect())
+    assert got == [("0", 3), ("0", 4), ("1", 5), ("None", 0), ("None", 1), ("None", 2)]
+
+
 def test_empty_table(spark, corpus):
     docs = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint")
     for _, stage in pipeline.STAGES:
