@@ -60,8 +60,8 @@ def secret_masking(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize every document and place its pieces in as few sequences of 4096 tokens as possible."""
-    return pack(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)))
+    """Tokenize every document and place its pieces, with their ids, in as few sequences of 4096 tokens as possible."""
+    return pack(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), keep_ids=True))
 
 
 STAGES = [

@@ -214,17 +214,17 @@ def _places(plan: list[tuple[Filling, int]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5).T
 
 
-def _seat(places: np.ndarray, names: list[str]):
+def _seat(places: np.ndarray):
+    """A function of (length, rank) columns; the pieces' other columns, such as long lists of ids, need not pass through Python."""
     length, first, each, sequence, offset = places
     order = (length << 44) + first
 
-    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
-            at = np.searchsorted(order, (size << 44) + rank, "right") - 1
-            turn = rank - first[at]
-            new = {"sequence_id": pa.array(sequence[at] + turn // each[at]), "offset": pa.array(offset[at] + turn % each[at] * size)}
-            yield pa.record_batch([new.get(c) or batch.column(c) for c in names], names=names)
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def seat(size: pa.Array, rank: pa.Array) -> pa.Array:
+        size, rank = size.to_numpy(zero_copy_only=False), rank.to_numpy(zero_copy_only=False)
+        at = np.searchsorted(order, (size << 44) + rank, "right") - 1
+        turn = rank - first[at]
+        return pa.StructArray.from_arrays([pa.array(sequence[at] + turn // each[at]), pa.array(offset[at] + turn % each[at] * size)], names=["sequence_id", "offset"])
 
     return seat
 
@@ -245,9 +245,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     before = before.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     turn = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece"))
     ranked = pieces.withColumn("turn", turn).join(before, ["length", "part"]).withColumn("rank", F.col("before") + F.col("turn") - 1)
-    kept = [f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema if f.name != "part"]
-    names = [f.name for f in pieces.schema if f.name != "part"] + ["sequence_id", "offset"]
-    return ranked.mapInArrow(_seat(places, names), ", ".join([*kept, "sequence_id bigint", "offset bigint"]))
+    kept = [c for c in pieces.columns if c != "part"]
+    return ranked.select(*kept, _seat(places)("length", "rank").alias("seat")).select(*kept, "seat.sequence_id", "seat.offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,13 @@
 """The pipeline's decisions on a small corpus with odd rows."""
 
+import os
 import random
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline as pipeline
+from furrow.llm.packing import VOCABULARY
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +37,10 @@ def test_stages(spark, corpus):
     assert len(texts[8].split()) == 93 and texts[5] == corpus[5][1] and cut.columns == docs.columns
     masked = stage["secrets"](spark, cut, "").checkpoint()
     assert {r.doc_id: r.text for r in masked.collect()}[8].endswith("[secret]") and masked.columns == docs.columns
-    assert {r.doc_id for r in stage["packing"](spark, masked, "").collect()} == set(range(40))
+    packed = stage["packing"](spark, masked, "").collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    assert {r.doc_id: r.ids for r in packed} == {r.doc_id: [*tokenizer.encode(r.text, add_special_tokens=False).ids, 1] for r in masked.collect()}
+    assert len(packed) == 40
 
 
 def test_different_texts_stay_without_own_ids(spark):
