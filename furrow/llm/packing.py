@@ -133,35 +133,40 @@ def _give_back(counts: Counter, lengths: list[int], filling: Filling, times: int
 def _fillings(counts: Counter, lengths: list[int], capacity: int, most_waste: int) -> list[Filling]:
     """Undominated fillings around the largest length, least waste first.
 
-    A filling is dominated when a piece still fits, or when one of its pieces could
-    give way to a larger one: the other filling then leaves no harder rest.
+    Each length is tried with every number of copies that fits.  A filling is
+    dominated when a piece still fits, or when one of its pieces could give way to
+    a larger one: the other filling then leaves no harder rest.
     """
     largest = lengths[-1]
     found: dict[Filling, int] = {}
     steps = 0
 
+    def left(low: int, high: int, used: dict[int, int]) -> bool:
+        """Whether a piece longer than ``low`` and up to ``high`` is unused."""
+        return any(counts[x] > used.get(x, 0) for x in lengths[bisect_right(lengths, low): bisect_right(lengths, high)])
+
     def extend(chosen: list[tuple[int, int]], room: int, below: int) -> bool:
         nonlocal steps
         steps += 1
         fits = bisect_right(lengths, room, 0, below)
         if not fits:
             used = dict(chosen)
-            for x, k in chosen[1:]:
-                larger = bisect_right(lengths, x)
-                if larger < len(lengths) and lengths[larger] <= x + room and counts[lengths[larger]] > used.get(lengths[larger], 0):
-                    return False
-            if room <= most_waste:
+            if room <= most_waste and not left(0, room, used) and not any(left(x, x + room, used) for x, _ in chosen[1:]):
                 found[tuple(chosen)] = room
-            return room == 0
+                return room == 0
+            return False
         for at in range(fits - 1, -1, -1):
             x = lengths[at]
-            k = min(counts[x], room // x)
-            if extend([*chosen, (x, k)], room - k * x, at) or steps > FILLING_STEPS:
-                return True
+            for k in range(min(counts[x], room // x), 0, -1):
+                if extend([*chosen, (x, k)], room - k * x, at) or steps > limit:
+                    return True
         return False
 
-    own = min(counts[largest], capacity // largest)
-    extend([(largest, own)], capacity - own * largest, len(lengths) - 1)
+    most = min(counts[largest], capacity // largest)
+    limit = FILLING_STEPS // most  # an equal share for each number of the largest
+    for own in range(most, 0, -1):
+        steps = 0
+        extend([(largest, own)], capacity - own * largest, len(lengths) - 1)
     return sorted(found, key=lambda f: (found[f], sum(k for _, k in f)))
 
 

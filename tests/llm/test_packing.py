@@ -54,6 +54,9 @@ def test_plans_are_whole_and_optimal_on_small_cases():
         assert used == Counter(items)
         assert sum(times for _, times in plan) == fewest(items, 20)
     assert plan_sequences({}, 20) == []
+    # full sequences that take fewer copies of a length than fit
+    assert sum(times for _, times in plan_sequences({3: 4, 2: 4}, 10)) == 2
+    assert sum(times for _, times in plan_sequences({1400: 100, 1348: 200})) == 100
     large = {x: rng.randint(1, 50_000) for x in range(2, 4097)}
     assert sum(t for _, t in plan_sequences(large, 4096)) <= 1.01 * sum(x * n for x, n in large.items()) / 4096
 
