@@ -26,6 +26,8 @@ GRAM = 5  # bytes, a word's borders included
 SAMPLE = 900
 #: An n-gram belongs to a language when so many of its sampled texts hold it.
 TEXTS_WITH_GRAM = 2
+#: Languages with fewer texts keep all their n-grams, as few of them can be expected to occur twice.
+ENOUGH_TEXTS = 100
 UNKNOWN = "und"
 
 LETTER = np.zeros(256, bool)
@@ -80,12 +82,13 @@ def learn_languages(labelled: DataFrame) -> LanguageFilter:
     chosen = bounded_sample(labelled.select("doc_id", "lang"), "lang", SAMPLE).select("doc_id", "lang").distinct()
     sample = labelled.select("doc_id", "lang", _padded("text")).join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "text")
     grams = sample.mapInArrow(_known_grams, "lang string, gram bigint").groupBy("lang", "gram").agg(F.count("*").alias("texts"))
-    known = grams.where(F.col("texts") >= TEXTS_WITH_GRAM).select("lang", "gram").toArrow()
     # the more common language comes first and wins where scores are equal
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n")).limit(65).collect()}
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if len(sizes) > 64:
         raise ValueError("a slot holds up to 64 languages")
     languages = sorted(sizes, key=lambda x: (-sizes[x], x))
+    rare = ~F.col("lang").isin([x for x in languages if sizes[x] >= ENOUGH_TEXTS])
+    known = grams.where(rare | (F.col("texts") >= TEXTS_WITH_GRAM)).select("lang", "gram").toArrow()
     place = {x: np.uint64(1 << i) for i, x in enumerate(languages)}
     slots = np.zeros(1 << max(10, int(8 * known.num_rows).bit_length()), np.uint64)
     value = known.column("gram").to_numpy().view(np.uint64)
