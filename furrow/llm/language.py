@@ -1,6 +1,6 @@
 """Language identification with a bit-sliced Bloom filter of character n-grams.
 
-Every slot of the filter is a bitmask with one bit for each language.  An n-gram sets
+Every slot of the filter is a bitmask with one bit for each language, in as many words as that takes.  An n-gram sets
 its languages' bits in two slots, and the AND of both slots gives all languages
 that know the n-gram in one lookup.  A text's count for a language is how many of
 its n-grams carry the language's bit, corrected for the lookups that the filter
@@ -37,7 +37,7 @@ LETTER[[*range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 @dataclass
 class LanguageFilter:
     languages: list[str]
-    slots: np.ndarray  # uint64 bitmasks; a power of two of them
+    slots: np.ndarray  # uint64 bitmasks, a column for every 64 languages; a power of two of rows
     wrong: np.ndarray  # per language: the share of unknown n-grams that seem known
 
     def masks(self, grams: np.ndarray) -> np.ndarray:
@@ -76,7 +76,7 @@ def _known_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_languages(labelled: DataFrame) -> LanguageFilter:
     """A filter from (doc_id, text, lang) rows; rows without a language are left out.
 
-    Learns from SAMPLE texts of each language, and can tell up to 64 languages apart.
+    Learns from SAMPLE texts of each language.
     """
     labelled = labelled.where("lang is not null")
     chosen = bounded_sample(labelled.select("doc_id", "lang"), "lang", SAMPLE).select("doc_id", "lang").distinct()
@@ -84,18 +84,16 @@ def learn_languages(labelled: DataFrame) -> LanguageFilter:
     grams = sample.mapInArrow(_known_grams, "lang string, gram bigint").groupBy("lang", "gram").agg(F.count("*").alias("texts"))
     # the more common language comes first and wins where scores are equal
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if len(sizes) > 64:
-        raise ValueError("a slot holds up to 64 languages")
     languages = sorted(sizes, key=lambda x: (-sizes[x], x))
     rare = ~F.col("lang").isin([x for x in languages if sizes[x] >= ENOUGH_TEXTS])
     known = grams.where(rare | (F.col("texts") >= TEXTS_WITH_GRAM)).select("lang", "gram").toArrow()
-    place = {x: np.uint64(1 << i) for i, x in enumerate(languages)}
-    slots = np.zeros(1 << max(10, int(8 * known.num_rows).bit_length()), np.uint64)
+    place = {x: i for i, x in enumerate(languages)}
+    slots = np.zeros((1 << max(10, int(8 * known.num_rows).bit_length()), max(1, -(-len(languages) // 64))), np.uint64)
     value = known.column("gram").to_numpy().view(np.uint64)
-    bit = np.array([place[x] for x in known.column("lang").to_pylist()], np.uint64)
+    word, bit = np.divmod(np.array([place[x] for x in known.column("lang").to_pylist()], np.int64), 64)
     for part in (value, value >> np.uint64(32)):
-        np.bitwise_or.at(slots, part & np.uint64(len(slots) - 1), bit)
-    filled = [((slots >> np.uint64(i)) & np.uint64(1)).mean() for i in range(len(languages))]
+        np.bitwise_or.at(slots, ((part & np.uint64(len(slots) - 1)).astype(np.int64), word), np.uint64(1) << bit.astype(np.uint64))
+    filled = [((slots[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(languages))]
     return LanguageFilter(languages, slots, np.square(filled))
 
 
@@ -107,7 +105,7 @@ def _identifier(known: LanguageFilter):
             total = np.maximum(np.diff(first), 1)
             share = np.zeros((batch.num_rows, max(1, len(known.languages))))
             for i, wrong in enumerate(known.wrong):
-                hits = np.r_[0, np.cumsum((masks >> np.uint64(i)) & np.uint64(1), dtype=np.int64)]
+                hits = np.r_[0, np.cumsum((masks[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1), dtype=np.int64)]
                 share[:, i] = (np.diff(hits[first]) / total - wrong) / (1 - wrong)
             best = share.argmax(axis=1)
             names = np.array(known.languages or [UNKNOWN], object)
