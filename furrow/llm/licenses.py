@@ -4,15 +4,16 @@ A text and a template are aligned on the words that occur once in both: the long
 increasing run of these anchors stands, and the gaps between them are aligned in
 the same way.  The share of a template's words that find a partner is its coverage.
 
-Where to align is found by word pairs.  A passage that covers enough of a template
-holds a minimum of its word pairs unbroken, so whole texts are searched for runs of
-these pairs, and only such runs are aligned.
+Where to align is found in two ways.  Most passages hold a minimum of a template's
+word pairs unbroken and close to their places, so whole texts are first searched for
+runs of these pairs.  Inserted words break pairs and shift places, so the rest is
+then searched for stretches that hold enough of a template's words at all.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 
 from furrow.llm.license_texts import NOTICES, TEXTS
 from furrow.llm.storage import documents
-from furrow.llm.wordhash import run_hashes, slices, words_of
+from furrow.llm.wordhash import Words, run_hashes, slices, words_of
 
 COVERAGE = 0.8
+#: A passage is at most so many times as long as its template.
+LONGEST = 2
 FOUND = "doc_id bigint, license string, coverage double, start int, end int"
 
 #: Letters in lower case, digits and non-ASCII bytes; anything else parts words.
@@ -86,6 +89,11 @@ class Templates:
         size = np.diff(words.first)
         #: word pairs that stay whole when a template's words go missing one by one, up to what COVERAGE allows
         self.least = np.maximum(1, size - 1 - 2 * np.floor((1 - COVERAGE) * size + 1e-9)).astype(int)
+        self.needed = np.ceil(COVERAGE * size - 1e-9).astype(int)
+        self.vocabulary = np.unique(np.concatenate(self.words)) if self.words else np.zeros(0, np.uint64)
+        self.holds = [np.isin(self.vocabulary, w) for w in self.words]
+        #: words that can be the first to match, as only so many before them may be missing
+        self.opens = [np.isin(self.vocabulary, w[: len(w) - n + 1]) for w, n in zip(self.words, self.needed, strict=True)]
         pairs = [(int(h), t, i) for t, w in enumerate(self.words) for i, h in enumerate(run_hashes(w, np.arange(len(w) - 1), np.arange(2, len(w) + 1)))]
         pairs.sort()
         self.pairs = np.array([p[0] for p in pairs], np.uint64)
@@ -120,6 +128,52 @@ class Templates:
             i = int(np.searchsorted(enough, end))
 
 
+    def stretches(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """(template, places) of all words from which on enough of a template's words stand close together."""
+        if not len(self.vocabulary):
+            return
+        entry = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
+        known = np.flatnonzero(self.vocabulary[entry] == hashes)
+        entry = entry[known]
+        for t, needed in enumerate(self.needed):
+            own = np.flatnonzero(self.holds[t][entry])
+            at = known[own]
+            near = np.flatnonzero(at[needed - 1:] - at[: max(0, len(at) - needed + 1)] < LONGEST * len(self.words[t]))
+            near = near[self.opens[t][entry[own[near]]]]
+            if len(near):
+                yield t, at[near]
+
+
+def _ends(text: list[int], template: Counter, needed: int) -> list[int]:
+    """Where ``text`` has given as many words of ``template`` as it can, and where it first had enough; empty if it never has."""
+    left, had, ends = Counter(template), 0, []
+    for i, word in enumerate(text, 1):
+        if left[word] > 0:
+            left[word] -= 1
+            had += 1
+            if had >= needed:
+                ends = [i, *ends[-1:]]
+    return ends
+
+
+def _spread_passages(templates: Templates, words: Words, taken: dict[int, list[tuple[int, int]]]) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """(template, alignment) of passages with words inserted anywhere, outside the ranges ``taken`` by each template."""
+    for template, places in templates.stretches(words.hashes):
+        wanted, needed = templates.words[template].tolist(), templates.needed[template]
+        counts, ranges, done = Counter(wanted), sorted(taken.get(template, [])), 0
+        for first in places.tolist():
+            after = bisect_right(ranges, (first, len(words.hashes)))
+            if first < done or after and first < ranges[after - 1][1]:
+                continue
+            end = min(first + LONGEST * len(wanted), int(words.first[np.searchsorted(words.first, first, "right")]), *[r[0] for r in ranges[after: after + 1]])
+            text = words.hashes[first:end].tolist()
+            matched = max((align(text[:n], wanted) for n in _ends(text, counts, needed)), key=len, default=[])
+            if len(matched) >= needed:
+                matched = [(first + i, j) for i, j in matched]
+                done = matched[-1][0] + 1
+                yield template, matched
+
+
 def _scanner(texts: dict[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates(texts)
@@ -129,7 +183,16 @@ def _scanner(texts: dict[str, str]):
             pairs = run_hashes(words.hashes, np.arange(max(0, n - 1)), np.arange(2, n + 1)) if n > 1 else np.zeros(0, np.uint64)
             borders = words.first[1:-1]
             pairs[borders[(borders > 0) & (borders < n)] - 1] = 0  # a pair lies within one text
-            rows, found = [], []
+            rows, found, taken = [], [], defaultdict(list)
+
+            def add(template: int, matched: list[tuple[int, int]]) -> None:
+                row = int(np.searchsorted(words.first, matched[0][0], "right")) - 1
+                text = words.data[words.offsets[row]: words.ends[matched[-1][0]]]
+                begin = words.starts[matched[0][0]] - words.offsets[row]
+                lead = (text & 0xC0) != 0x80  # one for each code point
+                rows.append(row)
+                found.append((templates.names[template], len(matched) / len(templates.words[template]), int(lead[:begin].sum()), int(lead.sum())))
+
             for template, first, last in templates.runs(pairs):
                 row = int(np.searchsorted(words.first, first, "right")) - 1
                 if last >= words.first[row + 1]:
@@ -143,13 +206,11 @@ def _scanner(texts: dict[str, str]):
                     matched = max(matched, tried, key=len)
                     if len(matched) == len(wanted):
                         break
-                coverage = len(matched) / len(wanted)
-                if coverage >= COVERAGE - 1e-9:
-                    text = words.data[words.offsets[row]: words.ends[matched[-1][0]]]
-                    begin = words.starts[matched[0][0]] - words.offsets[row]
-                    lead = (text & 0xC0) != 0x80  # one for each code point
-                    rows.append(row)
-                    found.append((templates.names[template], coverage, int(lead[:begin].sum()), int(lead.sum())))
+                if len(matched) >= templates.needed[template]:
+                    taken[template].append((matched[0][0], matched[-1][0] + 1))
+                    add(template, matched)
+            for template, matched in _spread_passages(templates, words, taken):
+                add(template, matched)
             columns = zip(*found, strict=True) if found else ([], [], [], [])
             types = (pa.string(), pa.float64(), pa.int32(), pa.int32())
             yield pa.record_batch([batch.column("doc_id").take(pa.array(rows, pa.int64())), *[pa.array(c, t) for c, t in zip(columns, types, strict=True)]],
@@ -161,6 +222,7 @@ def _scanner(texts: dict[str, str]):
 def find_licenses(docs: DataFrame, templates: dict[str, str]) -> DataFrame:
     """One row for each passage that covers at least COVERAGE of a template: (doc_id, license, coverage, start, end).
 
+    Other words may stand anywhere in a passage, in all as many as the template has.
     Offsets count code points, ends are exclusive.  Case and punctuation don't
     matter.  Passages that fit several templates are listed for each; texts without a
     passage, null texts among them, have no row.  Templates need two words or more.

@@ -39,3 +39,20 @@ def test_planted_notices(spark):
     assert [(r.start, r.end) for r in got if r.doc_id == 101] == [(32 * i, 32 * i + 30) for i in range(50)]
     assert not [r for r in got if r.doc_id in (102, 103, 104, 106)]
     assert find_licenses(spark.createDataFrame([], "doc_id bigint, text string"), NOTICES).collect() == []
+
+
+def test_notices_with_inserted_words(spark):
+    # texts around and inside the notices are invented for the test
+    other = lambda n: " ".join(f"w{k}" for k in range(n))
+    terms = "This work is licensed under the terms of the GNU General Public License, version 3."
+    long = TEXTS["MIT-text"].split()
+    clause = " ".join([*long[:50], other(60), *long[50:]])
+    spaced = " so ".join(NOTICES["CC-BY-4.0"].split()[:6]) + " " + " ".join(NOTICES["CC-BY-4.0"].split()[6:])
+    rows = [(0, f"{other(40)} {terms} {other(40)}"), (1, f"{other(9)} {clause} {other(9)}"), (2, spaced), (3, f"{terms} " * 3)]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string"), NOTICES | TEXTS).collect()
+    found = lambda i, name: sorted((r.start, r.end, r.coverage) for r in got if (r.doc_id, r.license) == (i, name))
+    start = len(other(40)) + 1
+    assert found(0, "GPL-3.0") == [(start, start + len(terms) - 1, 1.0)]
+    assert found(1, "MIT-text") == [(len(other(9)) + 1, len(other(9)) + len(clause), 1.0)]
+    assert found(2, "CC-BY-4.0") == [(0, len(spaced) - 1, 1.0)]
+    assert found(3, "GPL-3.0") == [(k * (len(terms) + 1), k * (len(terms) + 1) + len(terms) - 1, 1.0) for k in range(3)]
