@@ -4,7 +4,7 @@ A text is the multiset of its paragraphs, long ones taken sentence by sentence.
 Every part is hashed to a vector, and a fingerprint is the sum of these vectors:
 
 * WIDE words modulo 2**64, uniformly random, which decide equality;
-* SIGNS lanes modulo 2**16 with a random +1 or -1 each, from which the size of the
+* SIGNS lanes modulo 2**32 with a random +1 or -1 each, from which the size of the
   difference between two texts can be read;
 * the number of parts, modulo 2**64.
 
@@ -43,30 +43,30 @@ def _parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The summed vectors of each text: uint64 words with the count last, and int16 lanes."""
+    """The summed vectors of each text: uint64 words with the count last, and int32 lanes."""
     data, offsets = text_bytes(column)
     starts, ends = _parts(data, offsets)
     value = run_hashes(BYTE_VALUES[data], starts, ends)
     words = np.stack([*(mix(value + np.uint64(k * BASE % (1 << 64))) for k in range(1, WIDE + 1)), np.ones_like(value)], axis=1)
     bits = np.stack([mix(value ^ np.uint64((k * BASE + 1) % (1 << 64))) for k in range(101, 101 + SIGNS // 64)], axis=1)
-    lanes = np.unpackbits(bits.astype("<u8").view(np.uint8), axis=1).astype(np.int16) * 2 - 1
+    lanes = np.unpackbits(bits.astype("<u8").view(np.uint8), axis=1).astype(np.int8) * 2 - 1
     first = np.searchsorted(starts, offsets)
     filled = np.flatnonzero(np.diff(first))
-    out = np.zeros((len(column), WIDE + 1), np.uint64), np.zeros((len(column), SIGNS), np.int16)
+    out = np.zeros((len(column), WIDE + 1), np.uint64), np.zeros((len(column), SIGNS), np.int32)
     if len(filled):
         for total, each in zip(out, (words, lanes), strict=True):
-            total[filled] = np.add.reduceat(each, first[filled], axis=0, dtype=each.dtype)
+            total[filled] = np.add.reduceat(each, first[filled], axis=0, dtype=total.dtype)
     return out
 
 
 def _text(words: np.ndarray, lanes: np.ndarray) -> list[str]:
-    joined = np.hstack([words.astype("<u8").view(np.uint8), lanes.astype("<i2").view(np.uint8)])
+    joined = np.hstack([words.astype("<u8").view(np.uint8), lanes.astype("<i4").view(np.uint8)])
     return [base64.b64encode(x).decode() for x in joined]
 
 
 def _vector(fingerprints: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(b"".join(map(base64.b64decode, fingerprints)), np.uint8).reshape(len(fingerprints), -1)
-    return np.ascontiguousarray(raw[:, : 8 * (WIDE + 1)]).view("<u8"), np.ascontiguousarray(raw[:, 8 * (WIDE + 1):]).view("<i2")
+    return np.ascontiguousarray(raw[:, : 8 * (WIDE + 1)]).view("<u8"), np.ascontiguousarray(raw[:, 8 * (WIDE + 1):]).view("<i4")
 
 
 def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -107,5 +107,5 @@ def combine(fingerprint: str, added: str | None = None, removed: str | None = No
     for other, sign in ((added, 1), (removed, -1)):
         if other is not None:
             w, x = _vector(pd.Series([other]))
-            words, lanes = words + w if sign > 0 else words - w, lanes + np.int16(sign) * x
+            words, lanes = words + w if sign > 0 else words - w, lanes + np.int32(sign) * x
     return _text(words, lanes)[0]

@@ -29,6 +29,12 @@ def test_order_updates_and_likeness(spark):
         assert abs(score - exact) < 0.35 and (i != j or score == 1)
 
 
+def test_likeness_of_texts_that_repeat_one_line_very_often(spark):
+    df = spark.createDataFrame([("line\n" * 40_000, "line\n" * 20_000)], "text string, half string")
+    found = add_fingerprints(df, {"text": "a", "half": "b"}).select(likeness("a", "b")).first()[0]
+    assert abs(found - 0.8) < 1e-9
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id int, text string")
     assert add_fingerprints(empty, {"text": "fingerprint"}).collect() == []
