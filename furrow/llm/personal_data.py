@@ -161,23 +161,20 @@ def estimate(rank: np.ndarray, votes: np.ndarray, count: np.ndarray, steps: int
     """Expectation-maximisation: the chance that each vote pattern means personal data, and the labelers' reliabilities.
 
     ``votes`` has a row of votes (0 against, 1 none, 2 for) for each pattern, ``count``
-    how many spans share it.  The reliabilities are the chances [labeler, truth, vote].
-    Before any span is seen, votes are taken to be right four times out of five.
+    how many spans share it.  A labeler's reliability is the share of its votes that are
+    right; that it has no vote says nothing, as it may not know the kind.  Before any
+    span is seen, votes are taken to be right four times out of five.
     """
-    labelers = votes.shape[1]
-    doubt = np.array([[8.0, 10.0, 2.0], [2.0, 10.0, 8.0]])
-    reliability = np.tile(doubt / doubt.sum(axis=1, keepdims=True), (labelers, 1, 1))
+    right, wrong = 8.0, 2.0
+    reliability = np.full(votes.shape[1], right / (right + wrong))
     share = np.full(len(KINDS), 0.5)
     chance = np.full(len(count), 0.5)
     for _ in range(steps):
-        evidence = np.log(reliability[np.arange(labelers), :, votes]).sum(axis=1)
-        odds = evidence[:, 1] - evidence[:, 0] + np.log(share[rank] / (1 - share[rank]))
+        odds = (votes - 1) @ np.log(reliability / (1 - reliability)) + np.log(share[rank] / (1 - share[rank]))
         before, chance = chance, 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
-        seen = np.stack([count * (1 - chance), count * chance])
-        for vote in range(3):
-            reliability[:, :, vote] = ((votes == vote).T @ seen.T) + doubt[:, vote]
-        reliability /= reliability.sum(axis=2, keepdims=True)
-        share = (np.bincount(rank, seen[1], len(KINDS)) + 1) / (np.bincount(rank, count, len(KINDS)) + 2)
+        agreed = count @ ((votes == 2) * chance[:, None] + (votes == 0) * (1 - chance[:, None]))
+        reliability = (agreed + right) / (count @ (votes != 1) + right + wrong)
+        share = (np.bincount(rank, count * chance, len(KINDS)) + 1) / (np.bincount(rank, count, len(KINDS)) + 2)
         if np.abs(chance - before).max(initial=0) < 1e-9:
             break
     return chance, reliability

@@ -50,8 +50,7 @@ def test_estimates_find_reliable_labelers():
     votes = np.where(rng.random((40_000, 3)) < 0.3, 1, np.where((rng.random((40_000, 3)) < right) == truth[:, None], 2, 0))
     patterns, place, count = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     chance, reliability = estimate(np.full(len(count), 4), patterns, count)
-    learned = reliability[:, 1, 2] / (reliability[:, 1, 2] + reliability[:, 1, 0])
-    assert np.abs(learned - right).max() < 0.05
+    assert np.abs(reliability - right).max() < 0.05
     assert np.abs(chance[place.ravel()].mean() - 0.3) < 0.03
     true = np.bincount(place.ravel(), truth)  # no rule over the votes can do better than each pattern's majority
     assert ((chance[place.ravel()] > 0.5) == truth).sum() >= np.maximum(true, count - true).sum() - 0.005 * len(truth)
