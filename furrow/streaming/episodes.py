@@ -12,7 +12,8 @@ however many readings the sensor sends.
 
 The job emits every fragment that changed and a removal for every fragment
 absorbed into an earlier one, so the output is a changelog of a table keyed
-by (sensor_id, episode_start).  ``join_fragments`` turns that table into
+by (sensor_id, episode_start).  Changes are numbered in the state, so a
+micro-batch that runs again gives the same changes the same numbers.  ``join_fragments`` turns that table into
 episodes: an episode that runs across a slice boundary is cut there, and
 the cut pieces are joined again when they lie within the gap.
 """
@@ -41,10 +42,10 @@ EPISODE_GAP_MS = 600_000
 # Width of the reading-time slices that key the episode state: one day.
 SLICE_MS = 86_400_000
 
-STATE_SCHEMA = ("starts array<bigint>, ends array<bigint>, readings array<bigint>, "
+STATE_SCHEMA = ("changes bigint, starts array<bigint>, ends array<bigint>, readings array<bigint>, "
                 "max_temperature array<float>, min_humidity array<float>")
 OUTPUT_SCHEMA = ("sensor_id string, episode_start bigint, episode_end bigint, readings bigint, "
-                 "max_temperature float, min_humidity float, removed boolean")
+                 "max_temperature float, min_humidity float, removed boolean, change bigint")
 
 
 FIELDS = ("start", "end", "readings", "max_temperature", "min_humidity")
@@ -72,9 +73,9 @@ def merge_episodes(ep: dict[str, np.ndarray], gap_ms: int) -> dict[str, np.ndarr
     }
 
 
-def _from_state(state: GroupState) -> dict[str, np.ndarray]:
-    starts, ends, counts, temps, hums = state.get
-    return {
+def _from_state(state: GroupState) -> tuple[int, dict[str, np.ndarray]]:
+    changes, starts, ends, counts, temps, hums = state.get if state.exists else (0, [], [], [], [], [])
+    return changes, {
         "start": np.asarray(starts, dtype="int64"), "end": np.asarray(ends, dtype="int64"),
         "readings": np.asarray(counts, dtype="int64"),
         "max_temperature": np.asarray([np.nan if v is None else v for v in temps], dtype="float32"),
@@ -88,16 +89,16 @@ def _nullable(values: np.ndarray) -> list:
 
 def _update(gap_ms: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sensor = key[0]
-        new = pd.concat(list(batches), ignore_index=True)
-        times = new["timestamp"].to_numpy("int64")
-        fresh = {
-            "start": times, "end": times, "readings": np.ones(len(times), dtype="int64"),
-            "max_temperature": new["temperature"].to_numpy("float32", na_value=np.nan),
-            "min_humidity": new["humidity"].to_numpy("float32", na_value=np.nan),
-        }
-        old = _from_state(state) if state.exists else {f: v[:0] for f, v in fresh.items()}
-        merged = merge_episodes({f: np.concatenate([old[f], fresh[f]]) for f in FIELDS}, gap_ms)
+        changes, old = _from_state(state)
+        merged = old
+        for new in batches:  # one Arrow batch at a time: a busy day never stands in memory as a whole
+            times = new["timestamp"].to_numpy("int64")
+            fresh = {
+                "start": times, "end": times, "readings": np.ones(len(times), dtype="int64"),
+                "max_temperature": new["temperature"].to_numpy("float32", na_value=np.nan),
+                "min_humidity": new["humidity"].to_numpy("float32", na_value=np.nan),
+            }
+            merged = merge_episodes({f: np.concatenate([merged[f], fresh[f]]) for f in FIELDS}, gap_ms)
         # An episode is unchanged when the old state holds one with the same start, end and readings.
         # Stored starts are sorted, since the state is always saved from a merge.
         if len(old["start"]):
@@ -109,16 +110,16 @@ def _update(gap_ms: int):
         changed = {f: v[~same] for f, v in merged.items()}
         removed = np.setdiff1d(old["start"], merged["start"])
         state.update((
-            merged["start"].tolist(), merged["end"].tolist(), merged["readings"].tolist(),
+            changes + len(changed["start"]) + len(removed), merged["start"].tolist(), merged["end"].tolist(), merged["readings"].tolist(),
             _nullable(merged["max_temperature"]), _nullable(merged["min_humidity"]),
         ))
-        yield _changes(sensor, changed, removed)
+        yield _changes(key[0], changed, removed, changes)
 
     return update
 
 
-def _changes(sensor: str, changed: dict[str, np.ndarray], removed: np.ndarray) -> pd.DataFrame:
-    """Changed episodes followed by removals, whose end, readings and extremes are null."""
+def _changes(sensor: str, changed: dict[str, np.ndarray], removed: np.ndarray, earlier: int) -> pd.DataFrame:
+    """Changed episodes followed by removals, whose end, readings and extremes are null; numbered after ``earlier`` changes."""
     n_changed, n_removed = len(changed["start"]), len(removed)
     is_removal = np.concatenate([np.zeros(n_changed, dtype=bool), np.ones(n_removed, dtype=bool)])
 
@@ -137,19 +138,19 @@ def _changes(sensor: str, changed: dict[str, np.ndarray], removed: np.ndarray) -
         "max_temperature": nan_padded("max_temperature"),
         "min_humidity": nan_padded("min_humidity"),
         "removed": is_removal,
+        "change": earlier + 1 + np.arange(n_changed + n_removed),
     })
 
 
-def alert_readings(stream: DataFrame) -> DataFrame:
-    """Alert readings with a sensor and a time; null and NaN values do not count toward the extremes."""
-    alerts = stream.where(
-        F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull() & S.is_alert(F.col("temperature"), F.col("humidity"))
-    )
-    return alerts.select(
-        "sensor_id", "timestamp",
-        F.when(S.is_usable(F.col("temperature")), F.col("temperature")).alias("temperature"),
-        F.when(S.is_usable(F.col("humidity")), F.col("humidity")).alias("humidity"),
-    )
+def is_alert_reading() -> Column:
+    """Whether a record of the sensor topic is an alert with a sensor and a time."""
+    return F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull() & S.is_alert(F.col("temperature"), F.col("humidity"))
+
+
+def with_extremes(alerts: DataFrame) -> DataFrame:
+    """Alert readings whose null and NaN values do not count toward the extremes."""
+    usable = [F.when(S.is_usable(F.col(c)), F.col(c)).alias(c) for c in ("temperature", "humidity")]
+    return alerts.select("sensor_id", "timestamp", *usable)
 
 
 def reading_slice(ms: Column, slice_ms: int = SLICE_MS) -> Column:

@@ -19,7 +19,8 @@ from furrow.operators import quality
 from furrow.operators import sensors as sensor_ops
 from furrow.sources import tables
 from furrow.sources.topics import stream_topic
-from furrow.streaming import runner
+from furrow.streaming import episodes, runner
+from furrow.streaming.once import first_reads
 from furrow.streaming.sinks import ChangelogSink, batch_folder, latest, read_committed, summary_record
 
 
@@ -42,15 +43,6 @@ class JobPaths:
         return JobPaths(out=f"{self.out}/rebuild={generation}", checkpoint=f"{self.checkpoint}/rebuild={generation}")
 
 
-def dedup_records(stream: DataFrame) -> DataFrame:
-    """Drop re-read copies; every record counts once, however late it is first read.
-
-    State is the log position of each record seen.  It has no watermark: one would
-    drop first reads from a partition that lags behind the others.
-    """
-    return stream.dropDuplicates(["log_partition", "log_offset"])
-
-
 # --- sales --------------------------------------------------------------------------------------
 
 
@@ -96,8 +88,8 @@ def summary_totals(spark: SparkSession, paths: JobPaths) -> DataFrame:
 def sales_summary_exactly_once(spark: SparkSession, topic_path: str, paths: JobPaths, drain: bool = True,
                                max_files_per_trigger: int | None = None):
     """Revenue per category counting each log record once, however late it arrives."""
-    stream = dedup_records(stream_topic(spark, topic_path, schemas.SALES_JSON_TOPIC, max_files_per_trigger))
-    lines = msg_ops.exact_lines(stream)
+    stream = stream_topic(spark, topic_path, schemas.SALES_JSON_TOPIC, max_files_per_trigger)
+    lines = first_reads(msg_ops.exact_lines(stream).select("log_partition", "log_offset", "category", "revenue"))
     totals = lines.groupBy("category").agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("total_revenue"),
@@ -369,11 +361,11 @@ def alert_counts_per_minute(spark: SparkSession, topic_path: str, paths: JobPath
     added however late they come; the per-minute totals are read from that
     keyed table.
     """
-    stream = dedup_records(stream_topic(spark, topic_path, schemas.SENSOR_TOPIC, max_files_per_trigger))
-    timed = stream.where(S.valid_epoch_ms(F.col("timestamp")) & S.is_alert(F.col("temperature"), F.col("humidity")))
-    counts = timed.groupBy(F.date_trunc("minute", F.timestamp_millis("timestamp")).alias("minute"), "sensor_id").agg(
-        F.count(F.lit(1)).alias("alerts")
-    )
+    stream = stream_topic(spark, topic_path, schemas.SENSOR_TOPIC, max_files_per_trigger)
+    counted = S.valid_epoch_ms(F.col("timestamp")) & S.is_alert(F.col("temperature"), F.col("humidity"))
+    minute = F.date_trunc("minute", F.timestamp_millis("timestamp"))
+    marked = stream.select("log_partition", "log_offset", F.when(counted, minute).alias("minute"), F.when(counted, F.col("sensor_id")).alias("sensor_id"))
+    counts = first_reads(marked).where("minute is not null").groupBy("minute", "sensor_id").agg(F.count(F.lit(1)).alias("alerts"))
     q = runner.start(counts.writeStream.outputMode("update").foreachBatch(ChangelogSink(paths.sink("minute_sensor"))),
                      paths.state("minute_sensor"), drain)
     if drain:
@@ -392,8 +384,8 @@ def alert_minute_totals(spark: SparkSession, paths: JobPaths) -> DataFrame:
 def sensor_latest_state(spark: SparkSession, topic_path: str, paths: JobPaths, drain: bool = True,
                         max_files_per_trigger: int | None = None):
     """Keyed current-state table: each sensor's newest reading, merged as records arrive."""
-    stream = dedup_records(stream_topic(spark, topic_path, schemas.SENSOR_TOPIC, max_files_per_trigger))
-    recs = stream.where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
+    stream = stream_topic(spark, topic_path, schemas.SENSOR_TOPIC, max_files_per_trigger).drop("record_key")
+    recs = first_reads(stream).where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
     newest = F.max(F.struct("timestamp", "log_time", "log_partition", "log_offset", "temperature", "humidity", "status"))
     state = recs.groupBy("sensor_id").agg(newest.alias("r"), F.count(F.lit(1)).alias("updates")).select(
         "sensor_id", "r.temperature", "r.humidity", "r.status", "r.timestamp", "r.log_time", "updates"
@@ -421,33 +413,48 @@ def compact_state(spark: SparkSession, paths: JobPaths) -> int:
 
 
 def alert_episodes(spark: SparkSession, topic_path: str, paths: JobPaths, drain: bool = True,
-                   max_files_per_trigger: int | None = None, gap_ms: int | None = None, slice_ms: int | None = None):
+                   max_files_per_trigger: int | None = None, gap_ms: int = episodes.EPISODE_GAP_MS,
+                   slice_ms: int = episodes.SLICE_MS):
     """Group each sensor's alert readings into episode fragments with state per sensor and slice.
 
-    ``current_episodes`` with the same gap and slice width reads the episodes.
+    One query writes the first read of every alert reading to a topic of its own, and a
+    second merges these into fragments and publishes each change.  ``episode_changes``
+    reads the changes; ``current_episodes`` with the same gap and slice width the episodes.
     """
-    from furrow.streaming import episodes
-
-    stream = dedup_records(stream_topic(spark, topic_path, schemas.SENSOR_TOPIC, max_files_per_trigger))
-    changes = episodes.episode_changes(
-        episodes.alert_readings(stream), gap_ms or episodes.EPISODE_GAP_MS, slice_ms or episodes.SLICE_MS
-    )
+    stream = stream_topic(spark, topic_path, schemas.SENSOR_TOPIC, max_files_per_trigger)
+    fields = ("sensor_id", "timestamp", "temperature", "humidity")
+    marked = stream.select("log_partition", "log_offset", *[F.when(episodes.is_alert_reading(), F.col(c)).alias(c) for c in fields])
+    readings = first_reads(marked).where("sensor_id is not null").select(*fields)
+
+    def collect_alerts(drain: bool):
+        writer = readings.writeStream.format("parquet").option("path", paths.sink("alert_readings"))
+        return runner.start(writer, paths.state("alert_readings"), drain)
+
+    runner.await_all(collect_alerts(True))  # also a lasting run starts so: the second query needs a topic to watch
+    q_alerts = None if drain else collect_alerts(False)
+    alerts = spark.readStream.schema(readings.schema)
+    if max_files_per_trigger:
+        alerts = alerts.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    changes = episodes.episode_changes(episodes.with_extremes(alerts.parquet(paths.sink("alert_readings"))), gap_ms, slice_ms)
     q = runner.start(changes.writeStream.outputMode("update").foreachBatch(ChangelogSink(paths.sink("episodes"))),
                      paths.state("episodes"), drain)
     if drain:
         runner.await_all(q)
-    return q
+    return q if drain else (q_alerts, q)
 
 
-def current_episodes(spark: SparkSession, paths: JobPaths, gap_ms: int | None = None,
-                     slice_ms: int | None = None) -> DataFrame:
-    """The episode table: each fragment's newest change, removed ones left out, joined across slices."""
-    from furrow.streaming import episodes
+def episode_changes(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """Every published change to the fragments; a retried batch's changes are there once."""
+    return read_committed(spark, paths.sink("episodes"))
+
 
+def current_episodes(spark: SparkSession, paths: JobPaths, gap_ms: int = episodes.EPISODE_GAP_MS,
+                     slice_ms: int = episodes.SLICE_MS) -> DataFrame:
+    """The episode table: each fragment's newest change, removed ones left out, joined across slices."""
     state = latest(spark, paths.sink("episodes"), ["sensor_id", "episode_start"],
                    ["episode_end", "readings", "max_temperature", "min_humidity", "removed"])
     fragments = state.where(~F.col("removed")).drop("removed")
-    return episodes.join_fragments(fragments, gap_ms or episodes.EPISODE_GAP_MS, slice_ms or episodes.SLICE_MS)
+    return episodes.join_fragments(fragments, gap_ms, slice_ms)
 
 
 def score_status_stream(spark: SparkSession, model_path: str, topic_path: str, paths: JobPaths, drain: bool = True,
