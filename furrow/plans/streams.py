@@ -193,3 +193,33 @@ def alert_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _paths(spark, "alert_episodes")
     jobs.alert_episodes(spark, tables.table_path(data_dir, "sensor_telemetry"), paths)
     return jobs.current_episodes(spark, paths)
+
+
+def alert_episode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change to the sensors' alert pieces, as published while the stream runs.
+
+    A piece is an unbroken run of a sensor's alerts within one UTC day.  Its row with
+    the largest ``change`` is its present state; ``removed`` withdraws it.
+    """
+    paths = _paths(spark, "alert_episode_changes")
+    jobs.alert_episodes(spark, tables.table_path(data_dir, "sensor_telemetry"), paths)
+    return jobs.episode_changes(spark, paths).select(
+        "sensor_id", F.col("episode_start").alias("piece_start"), "change", "removed", F.col("episode_end").alias("piece_end"),
+        "readings", "max_temperature", "min_humidity")
+
+
+#: The pieces that remain when every change has been applied.
+ALERT_PIECES_SQL = """
+WITH alerts AS (
+  SELECT DISTINCT log_partition, log_offset, sensor_id, "timestamp" AS t, floor("timestamp" / 86400000.0)::BIGINT AS day,
+         CASE WHEN NOT isnan(temperature) THEN temperature END AS temperature, CASE WHEN NOT isnan(humidity) THEN humidity END AS humidity
+  FROM sensor_telemetry
+  WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL
+    AND ((temperature > 35 AND NOT isnan(temperature)) OR (humidity < 20 AND NOT isnan(humidity)))),
+opened AS (
+  SELECT *, coalesce(t::HUGEINT - lag(t) OVER w > 600000, true) AS opens FROM alerts WINDOW w AS (PARTITION BY sensor_id, day ORDER BY t)),
+numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY sensor_id, day ORDER BY t) AS piece FROM opened)
+SELECT sensor_id, min(t) AS piece_start, max(t) AS piece_end, count(*) AS readings, max(temperature) AS max_temperature, min(humidity) AS min_humidity
+FROM numbered GROUP BY sensor_id, day, piece
+"""
