@@ -113,20 +113,27 @@ WHERE regexp_full_match(sensor_id, 'sensor_[1-9]{3}') AND status IN ('OK', 'WARN
 """
 
 
-def telemetry_validation(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Records that break the telemetry schema's rules, with the first failed rule, written to a quarantine table."""
+def validate_telemetry(spark: SparkSession, data_dir: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Split the sensor topic by the telemetry rules in one pass: (records that pass, unchanged, and the quarantine).
+
+    One write puts both below ``path``, as ``passed=true`` and ``passed=false``.
+    """
     recs = distinct_records(_telemetry(spark, data_dir))
     checked = recs.withColumn("reason", ops.validation_reason(recs))
-    path = quarantine_path or f"{new_run_dir(spark, 'telemetry_validation')}/quarantine"
-    checked.where(F.col("reason").isNotNull()).select("log_partition", "log_offset", "sensor_id", "timestamp", "reason") \
-        .write.parquet(path)
-    return spark.read.parquet(path)
+    checked.withColumn("passed", F.col("reason").isNull()).write.partitionBy("passed").parquet(path)
+    both = spark.read.schema(checked.schema.add("passed", "boolean")).parquet(path)
+    quarantine = both.where("not passed").select("log_partition", "log_offset", "sensor_id", "timestamp", "reason")
+    return both.where("passed").drop("passed", "reason"), quarantine
 
 
-def valid_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that pass every telemetry rule, unchanged."""
-    recs = distinct_records(_telemetry(spark, data_dir))
-    return recs.where(ops.validation_reason(recs).isNull())
+def telemetry_validation(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Records that break the telemetry schema's rules, with the first failed rule; the others are passed on beside them."""
+    return validate_telemetry(spark, data_dir, path or f"{new_run_dir(spark, 'telemetry_validation')}/checked")[1]
+
+
+def valid_telemetry(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Records that pass every telemetry rule, unchanged; the others are kept in the quarantine beside them."""
+    return validate_telemetry(spark, data_dir, path or f"{new_run_dir(spark, 'valid_telemetry')}/checked")[0]
 
 
 # The first telemetry rule a record breaks, or NULL when it passes every rule.
@@ -341,6 +348,14 @@ def sensor_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float =
     return models.anomaly_scores(recs, threshold)
 
 
+def sensor_alert_early_warning(spark: SparkSession, data_dir: str, cut: str = "2026-03-07 00:00:00") -> DataFrame:
+    """How likely each sensor was to raise an alert in the hours from ``cut`` (UTC) on, judged by the readings before it."""
+    readings = ops.with_alert_flags(ops.timed_readings(_telemetry(spark, data_dir), valid_id_only=True))
+    alerted = F.bool_or(F.col("high_temperature") | F.col("low_humidity")).alias("alerted")
+    hours = readings.groupBy("sensor_id", F.date_trunc("hour", "reading_time").alias("hour")).agg(alerted)
+    return models.alert_chances(hours, cut)
+
+
 # Reference SQL for jobs whose averages are doubles.  Readings are quarter degrees and whole
 # percents, so the sums are exact in any order; the tests still allow for a last-bit difference.
 SENSOR_MINUTE_STATS_SQL = f"""

@@ -223,3 +223,19 @@ numbered AS (
 SELECT sensor_id, min(t) AS piece_start, max(t) AS piece_end, count(*) AS readings, max(temperature) AS max_temperature, min(humidity) AS min_humidity
 FROM numbered GROUP BY sensor_id, day, piece
 """
+
+
+def sensor_status_stream_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The device status predicted for every streamed record with a temperature and a humidity.
+
+    Scores with the classifier saved at ``model_path``; without one, the classifier is
+    trained and saved first.
+    """
+    from furrow.plans import sensors
+
+    paths = _paths(spark, "sensor_status_stream_scoring")
+    if model_path is None:
+        model_path = f"{paths.out}/model"
+        sensors.sensor_status_classifier(spark, data_dir, model_path)
+    jobs.score_status_stream(spark, model_path, tables.table_path(data_dir, "sensor_telemetry"), paths)
+    return spark.read.parquet(paths.sink("predictions"))

@@ -471,7 +471,7 @@ def score_status_stream(spark: SparkSession, model_path: str, topic_path: str, p
     model = PipelineModel.load(model_path)
     stream = stream_topic(spark, topic_path, schemas.SENSOR_TOPIC, max_files_per_trigger)
     usable = stream.where(S.is_usable(F.col("temperature")) & S.is_usable(F.col("humidity")))
-    scored = models.score_status(model, usable.withColumn("status", F.coalesce(F.col("status"), F.lit(""))))
+    scored = models.score_status(model, usable)
     out = scored.select("log_partition", "log_offset", "sensor_id", "timestamp", "status", "predicted")
     q = runner.start(out.writeStream.format("parquet").option("path", paths.sink("predictions")), paths.state("predictions"), drain)
     if drain:
