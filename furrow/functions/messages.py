@@ -27,8 +27,27 @@ JVM_DOUBLE_TEXT = (
 )
 
 
+# JSON's own white space, strings and values; a value may nest objects and lists four levels deep.
+_SPACE = r"[ \t\n\r]*+"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NESTED = r"(?!)"
+for _ in range(4):
+    _NESTED = rf"[{{\[](?:[^{{}}\[\]\"]++|{_STRING}|{_NESTED})*+[}}\]]"
+_VALUE = rf"(?:{_STRING}|[^\s,{{}}\[\]\"]++|{_NESTED})"
+
+
 def is_blank(value: Column) -> Column:
-    return value.rlike(r"^\s*$")
+    """Nothing but JSON white space."""
+    return value.rlike(rf"^{_SPACE}\z")
+
+
+def written_member(value: Column, name: str) -> Column:
+    """The text that stands for a member of the JSON object ``value``, digit for digit; empty if it is not found.
+
+    Only the object's own members are looked at, not those of objects inside it.
+    """
+    others = rf'(?:{_SPACE}(?!"{name}"){_STRING}{_SPACE}:{_SPACE}{_VALUE}{_SPACE},)*+'
+    return F.regexp_extract(value, rf'(?s)^{_SPACE}\{{{others}{_SPACE}"{name}"{_SPACE}:{_SPACE}({_VALUE})', 1)
 
 
 def strict_json(value: Column) -> Column:
@@ -60,29 +79,25 @@ def field(v: Column, name: str) -> Column:
 
 @dataclass(frozen=True)
 class Member:
-    """One member of a JSON object: its variant, its type name and its text.
+    """One member of a JSON object: its variant, its type name, its text, and the text as the message has it.
 
-    ``Member.of`` builds the three as expressions; ``stage_member`` adds them
-    as columns once, so later rules compare short columns instead of
-    re-parsing the variant in every branch.
+    ``stage_member`` adds the first three as columns once, so later rules compare
+    short columns instead of re-parsing the variant in every branch.  The last is
+    rarely needed and stays an expression.
     """
 
     value: Column
     kind: Column
     text: Column
-
-    @classmethod
-    def of(cls, parsed: Column, name: str) -> "Member":
-        v = field(parsed, name)
-        return cls(v, json_kind(v), F.variant_get(v, "$", "string"))
+    written: Column
 
 
 def stage_member(df: DataFrame, parsed: str, name: str) -> tuple[DataFrame, Member]:
-    """Add ``_<name>``, ``_<name>_kind`` and ``_<name>_text`` columns; return them as a Member."""
+    """Add ``_<name>``, ``_<name>_kind`` and ``_<name>_text`` columns to parsed messages; return them as a Member."""
     v, k, t = f"_{name}", f"_{name}_kind", f"_{name}_text"
     df = df.withColumn(v, field(F.col(parsed), name))
     df = df.withColumn(k, json_kind(F.col(v))).withColumn(t, F.variant_get(F.col(v), "$", "string"))
-    return df, Member(F.col(v), F.col(k), F.col(t))
+    return df, Member(F.col(v), F.col(k), F.col(t), written_member(F.col("value"), name))
 
 
 def is_json_null(m: Member) -> Column:
@@ -98,15 +113,9 @@ def is_number(m: Member) -> Column:
 
 
 def as_text(m: Member) -> Column:
-    """A string's content, or any other value's JSON text; null for a missing member."""
-    return F.when(is_string(m), m.text).when(m.value.isNotNull(), F.to_json(m.value))
-
-
-def number_as_written(value: Column, name: str, m: Member) -> Column:
-    """``as_text``, but a number keeps the digits it was written with, such as the last one of 200.0."""
-    written = F.regexp_extract(value, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same = F.coalesce(written.try_cast("double") == F.try_variant_get(m.value, "$", "double"), F.lit(False))
-    return F.when(is_number(m) & same, written).otherwise(as_text(m))
+    """A string's content, or any other value's JSON text as it was written; null for a missing member."""
+    written = F.coalesce(F.nullif(m.written, F.lit("")), F.to_json(m.value))
+    return F.when(is_string(m), m.text).when(m.value.isNotNull(), written)
 
 
 def message_status(value: Column, parsed: Column) -> Column:
