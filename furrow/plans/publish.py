@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow import schemas
 from furrow.functions import prices as P
+from furrow.functions import wire
 from furrow.session import new_run_dir, use_utc
 from furrow.sources import avro, tables
 from furrow.sources.poller import TimestampPoller
@@ -127,3 +128,19 @@ def read_committed_avro(spark: SparkSession, path: str) -> DataFrame:
     """The Avro records of each poll's latest attempt."""
     folders = newest_attempts(avro.read_avro(spark, path, schemas.SALES_AVRO_SCHEMA), "poll_id")
     return avro.read_avro(spark, folders, schemas.SALES_AVRO_SCHEMA).select(*[f.name for f in schemas.SALES_TABLE.fields])
+
+
+def allowed_tables_publish(spark: SparkSession, data_dir: str, prefix: str = "sales-json-",
+                           allowed: tuple = ("sales_transactions", "sensor_readings")) -> DataFrame:
+    """Every row of every allowed table as a schemaless JSON message on the table's own topic.
+
+    Columns and types come from the tables.  Returns the messages of all topics.
+    """
+    use_utc(spark)
+    out = f"{new_run_dir(spark, 'allowed_tables_publish')}/topics"
+    published = spark.createDataFrame([], "topic string, value string")
+    for name in allowed:
+        table, topic = tables.read_table(spark, data_dir, name), topic_name(prefix, name)
+        table.select(F.lit(topic).alias("topic"), wire.row_to_json(table.schema).alias("value")).write.parquet(f"{out}/{topic}")
+        published = published.unionByName(spark.read.schema(published.schema).parquet(f"{out}/{topic}"))
+    return published

@@ -239,3 +239,11 @@ def sensor_status_stream_scoring(spark: SparkSession, data_dir: str, model_path:
         sensors.sensor_status_classifier(spark, data_dir, model_path)
     jobs.score_status_stream(spark, model_path, tables.table_path(data_dir, "sensor_telemetry"), paths)
     return spark.read.parquet(paths.sink("predictions"))
+
+
+def output_topics_publish(spark: SparkSession, data_dir: str, servers: str | None = None) -> DataFrame:
+    """What the two output topics hold once both feeds are read: each category's last total, and every alert."""
+    paths = _paths(spark, "output_topics_publish")
+    jobs.output_topics(spark, tables.table_path(data_dir, "sales_json_messages"), tables.table_path(data_dir, "sensor_telemetry"), paths, servers=servers)
+    totals = jobs.output_records(spark, paths.sink("sales-summary"), newest_only=True)
+    return totals.unionByName(jobs.output_records(spark, paths.sink("sensor-alerts")))

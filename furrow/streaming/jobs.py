@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow import schemas
@@ -21,7 +21,7 @@ from furrow.sources import tables
 from furrow.sources.topics import stream_topic
 from furrow.streaming import episodes, runner
 from furrow.streaming.once import first_reads
-from furrow.streaming.sinks import ChangelogSink, batch_folder, latest, read_committed, summary_record
+from furrow.streaming.sinks import ChangelogSink, TopicSink, batch_folder, latest, read_committed, summary_record
 
 
 @dataclass
@@ -288,6 +288,12 @@ def sensor_table_load(spark: SparkSession, topic_path: str, base_table: str, pat
     return q
 
 
+def alert_value() -> Column:
+    """An alert as JSON: the reading and which of the two rules it broke, nulls included."""
+    reading = F.struct("sensor_id", "temperature", "humidity", "status", "timestamp", "high_temperature", "low_humidity")
+    return F.to_json(reading, {"ignoreNullFields": "false"})
+
+
 def sensor_alerts(spark: SparkSession, topic_path: str, paths: JobPaths, drain: bool = True,
                   alert_topic: str = "sensor-alerts", max_files_per_trigger: int | None = None):
     """Publish readings above 35 degrees or below 20% humidity, keyed by sensor id, with their reasons.
@@ -299,9 +305,8 @@ def sensor_alerts(spark: SparkSession, topic_path: str, paths: JobPaths, drain:
     tapped = stream.observe("sensor_tap", *sensor_ops.tap_metrics())
     values = tapped.where(~S.is_tombstone(*sensor_ops.value_cols()))
     flagged = sensor_ops.with_alert_flags(values).where(F.col("high_temperature") | F.col("low_humidity"))
-    reading = F.struct("sensor_id", "temperature", "humidity", "status", "timestamp", "high_temperature", "low_humidity")
     out = flagged.select(
-        F.col("sensor_id").alias("key"), F.to_json(reading).alias("value"), F.lit(alert_topic).alias("topic"),
+        F.col("sensor_id").alias("key"), alert_value().alias("value"), F.lit(alert_topic).alias("topic"),
         "log_partition", "log_offset", "record_key", "sensor_id", "temperature", "humidity", "status", "timestamp",
         "high_temperature", "low_humidity",
     )
@@ -477,3 +482,38 @@ def score_status_stream(spark: SparkSession, model_path: str, topic_path: str, p
     if drain:
         runner.await_all(q)
     return q
+
+
+def output_topics(spark: SparkSession, sales_path: str, sensor_path: str, paths: JobPaths, drain: bool = True,
+                  servers: str | None = None, summary_topic: str = "sales-summary", alert_topic: str = "sensor-alerts",
+                  max_files_per_trigger: int | None = None):
+    """Write category totals and sensor alerts to their output topics, each changed total and each alert as it comes.
+
+    ``servers`` names a message broker (Spark's Kafka connector must be installed);
+    without it the topics are kept below ``paths``, where ``output_records`` reads them.
+    """
+    sales = stream_topic(spark, sales_path, schemas.SALES_JSON_TOPIC, max_files_per_trigger)
+    readings = stream_topic(spark, sensor_path, schemas.SENSOR_TOPIC, max_files_per_trigger)
+    flagged = sensor_ops.with_alert_flags(readings).where("high_temperature or low_humidity")
+
+    def summary(batch: DataFrame) -> DataFrame:
+        return batch.select(*summary_record(F.col("category"), F.col("total_revenue"), summary_topic))
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        return batch.select(F.lit(alert_topic).alias("topic"), F.encode("sensor_id", "UTF-8").alias("key"), F.encode(alert_value(), "UTF-8").alias("value"))
+
+    queries = [
+        runner.start(msg_ops.category_totals(msg_ops.exact_lines(sales)).writeStream.outputMode("update")
+                     .foreachBatch(TopicSink(paths.sink(summary_topic), summary, servers)), paths.state(summary_topic), drain),
+        runner.start(flagged.writeStream.foreachBatch(TopicSink(paths.sink(alert_topic), alerts, servers)), paths.state(alert_topic), drain)]
+    if drain:
+        runner.await_all(*queries)
+    return queries
+
+
+def output_records(spark: SparkSession, path: str, newest_only: bool = False) -> DataFrame:
+    """The records (topic, key, value) kept at ``path``; with ``newest_only`` each key's last one."""
+    records = read_committed(spark, path)
+    if newest_only:
+        records = records.groupBy("topic", "key").agg(F.max_by("value", "batch_id").alias("value"))
+    return records.select("topic", "key", "value")
