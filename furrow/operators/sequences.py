@@ -3,9 +3,9 @@
 A window over a whole key sends all of that key's rows to one task, and one
 sensor or category can hold a large share of a feed.  These operators cut
 each key into time buckets and run the window per (key, bucket).  Buckets
-are sized per key from the key's own row count and time span, so a key with
-a third of all rows simply gets more, narrower buckets, and every window
-task holds about ``target_rows`` rows.
+come from range partitioning by key and time, so they hold about equally many
+rows however those are spread: a key with a third of all rows gets a third of
+the buckets, a burst gets many short ones, and a far-off time none of its own.
 
 What crosses a bucket boundary -- the previous row's time, a running total,
 the start of an open episode, a smoothing state -- is carried by a second
@@ -13,10 +13,10 @@ window over one summary row per (key, bucket).  Those windows grow with the
 number of buckets, not with the number of rows, and use frames that Spark
 evaluates incrementally.
 
-Bucketing reads its input twice (per-key statistics, then the rows), and
-the bucketed rows feed both the windows and the summaries, so the input is
-written once to the shared checkpoint folder first: the source is parsed
-and de-duplicated once, and a lost executor recomputes from the checkpoint.
+The bucketed rows feed both the windows and the summaries, so they are written
+once to the shared checkpoint folder: the source is parsed and de-duplicated
+once, bucket borders stay as they are, and a lost executor recomputes from the
+checkpoint.
 """
 
 from __future__ import annotations
@@ -28,43 +28,25 @@ from pyspark.sql import functions as F
 
 from furrow.session import materialize
 
-# Rows of one key that one window task should hold.
-TARGET_ROWS = 1_000_000
 
-# Rows without a time go to the lowest bucket, matching ascending order with nulls first.
-NULL_BUCKET = -(2**63)
+def with_buckets(df: DataFrame, key: str, time_col: str, width: int | None = None, target_rows: int | None = None) -> DataFrame:
+    """Add ``_bucket``, a number that never decreases along a key's ``time_col``, nulls first, and store the rows.
 
-
-def with_buckets(df: DataFrame, key: str, time_col: str, width: int | None = None,
-                 target_rows: int = TARGET_ROWS, small_keys: bool = False) -> DataFrame:
-    """Add ``_bucket``, a per-key time bucket number that never decreases along ``time_col``.
-
-    With ``width`` the buckets are fixed intervals of the time column.
-    Otherwise each key's span is cut into about ``count / target_rows``
-    equal intervals, from one aggregate row per key.  ``small_keys`` says the
-    key set has a known small bound (such as a fixed id pattern), so that
-    per-key table is broadcast; otherwise Spark chooses the join at run time
-    and splits a skewed key's partition.
+    Buckets hold about equally many rows: ``target_rows`` each, which takes a count
+    first, or by default as many as a shuffle partition.  Rows with equal times share
+    a bucket.  With ``width`` the buckets are fixed intervals of the time column instead.
     """
-    t = F.col(time_col)
     if width is not None:
-        return df.withColumn("_bucket", F.coalesce(F.floor(t / F.lit(width)).cast("bigint"), F.lit(NULL_BUCKET)))
-    exact = "decimal(20,0)"
-    stats = df.groupBy(key).agg(F.count(t).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi"))
-    span = F.col("_hi").cast(exact) - F.col("_lo").cast(exact) + 1
-    stats = stats.select(
-        key, F.col("_lo"),
-        F.greatest(F.lit(1).cast(exact), F.ceil(span * F.lit(target_rows) / F.col("_n")).cast(exact)).alias("_width"),
-    )
-    joined = df.join(F.broadcast(stats) if small_keys else stats, key, "left")
-    bucket = F.floor((t.cast(exact) - F.col("_lo").cast(exact)) / F.col("_width")).cast("bigint")
-    return joined.withColumn("_bucket", F.coalesce(bucket, F.lit(NULL_BUCKET))).drop("_lo", "_width")
+        before_all = F.lit(-(2**63))
+        return materialize(df.withColumn("_bucket", F.coalesce(F.floor(F.col(time_col) / F.lit(width)).cast("bigint"), before_all)))
+    parts = [] if target_rows is None else [1 + df.count() // target_rows]
+    return materialize(df.repartitionByRange(*parts, key, time_col).withColumn("_bucket", F.spark_partition_id().cast("bigint")))
 
 
 def with_previous(df: DataFrame, key: str, order_ms: str, width: int | None = None,
-                  target_rows: int = TARGET_ROWS, small_keys: bool = False) -> DataFrame:
+                  target_rows: int | None = None) -> DataFrame:
     """Add ``_bucket`` and ``previous``: the key's preceding ``order_ms`` value in order, across buckets."""
-    rows = with_buckets(materialize(df), key, order_ms, width, target_rows, small_keys)
+    rows = with_buckets(df, key, order_ms, width, target_rows)
     inside = Window.partitionBy(key, "_bucket").orderBy(order_ms)
     rows = rows.withColumn("_prev_inside", F.lag(order_ms).over(inside))
     summary = rows.groupBy(key, "_bucket").agg(F.max(order_ms).alias("_bucket_last"))
@@ -78,19 +60,19 @@ def with_previous(df: DataFrame, key: str, order_ms: str, width: int | None = No
 
 
 def gaps(times: DataFrame, key: str, order_ms: str, min_gap_ms: int, width: int | None = None,
-         target_rows: int = TARGET_ROWS, small_keys: bool = False) -> DataFrame:
+                  target_rows: int | None = None) -> DataFrame:
     """Consecutive distinct times of a key further apart than ``min_gap_ms``.
 
     Takes one row per (key, time); returns key, gap_start, gap_end.
     """
-    linked = with_previous(times, key, order_ms, width, target_rows, small_keys)
+    linked = with_previous(times, key, order_ms, width, target_rows)
     return linked.where(F.col(order_ms) - F.col("previous") > min_gap_ms).select(
         key, F.col("previous").alias("gap_start"), F.col(order_ms).alias("gap_end")
     )
 
 
 def episodes(events: DataFrame, key: str, order_ms: str, max_gap_ms: int, width: int | None = None,
-             target_rows: int = TARGET_ROWS, small_keys: bool = False) -> DataFrame:
+                  target_rows: int | None = None) -> DataFrame:
     """Label each event with ``episode_start``: events of a key closer than ``max_gap_ms`` share an episode.
 
     A new episode starts at an event whose distance to the key's previous
@@ -98,7 +80,7 @@ def episodes(events: DataFrame, key: str, order_ms: str, max_gap_ms: int, width:
     found inside its bucket, or carried from the latest start of the key's
     earlier buckets.
     """
-    linked = with_previous(events, key, order_ms, width, target_rows, small_keys)
+    linked = with_previous(events, key, order_ms, width, target_rows)
     started = linked.withColumn(
         "_start", F.when(F.col("previous").isNull() | (F.col(order_ms) - F.col("previous") > max_gap_ms), F.col(order_ms))
     )
@@ -115,13 +97,13 @@ def episodes(events: DataFrame, key: str, order_ms: str, max_gap_ms: int, width:
 
 
 def running_sum(df: DataFrame, key: str, amount: str, order: list[Column], time_col: str,
-                name: str = "running_total", width: int | None = None, target_rows: int = TARGET_ROWS) -> DataFrame:
+                name: str = "running_total", width: int | None = None, target_rows: int | None = None) -> DataFrame:
     """Running sum of ``amount`` per key in ``order``: per (key, bucket), plus the totals of the earlier buckets.
 
     ``order`` must start with ``time_col`` (a number, such as epoch
     microseconds), so buckets follow the order.  A null amount adds nothing.
     """
-    rows = with_buckets(materialize(df), key, time_col, width, target_rows)
+    rows = with_buckets(df, key, time_col, width, target_rows)
     rows = rows.withColumn("_amount", F.coalesce(F.col(amount), F.lit(0)))
     inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summary = rows.groupBy(key, "_bucket").agg(F.sum("_amount").alias("_bucket_total"))
@@ -206,7 +188,7 @@ def _bucket_summary(rows: DataFrame, key: str, value: str, alpha: float) -> Data
 
 def exponential_smoothing(
     df: DataFrame, key: str, value: str, order: list[str], time_ms: str, alpha: float = 0.3,
-    width: int | None = None, target_rows: int = TARGET_ROWS, small_keys: bool = False,
+    width: int | None = None, target_rows: int | None = None,
 ) -> DataFrame:
     """``smoothed`` = alpha x value + (1 - alpha) x previous smoothed, per key in ``order``; the first is the value.
 
@@ -219,7 +201,7 @@ def exponential_smoothing(
         raise ValueError("alpha must lie between 0 and 1")
     beta = 1.0 - alpha
     carry_buckets = _carry_buckets(beta)
-    rows = with_buckets(materialize(df), key, time_ms, width, target_rows, small_keys)
+    rows = with_buckets(df, key, time_ms, width, target_rows)
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
     positioned = rows.withColumn("_pos", F.row_number().over(w_in) - 1)
     rows = _state_in_bucket(positioned, key, value, alpha)

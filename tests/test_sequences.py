@@ -122,7 +122,7 @@ def test_adaptive_buckets(spark, rows):
         want[i] = totals[k]
     assert {r.i: r.total for r in out.collect()} == want
     smoothed = sequences.exponential_smoothing(df.withColumn("x", F.col("v").cast("double")), "k", "x", ["t", "i"], "t",
-                                               target_rows=3, small_keys=True)
+                                               target_rows=3)
     state, want = {}, {}
     for t, i, k, v in sorted((t, i, k, v) for i, (k, t, v) in enumerate(rows)):
         state[k] = float(v) if k not in state else 0.3 * v + 0.7 * state[k]
@@ -137,3 +137,11 @@ def test_bucket_numbers_follow_time_for_extreme_times(spark):
     out = sorted((r.k, r.t if r.t is not None else -(2**64), r._bucket) for r in sequences.with_buckets(df, "k", "t", target_rows=1).collect())
     buckets = [b for k, t, b in out if k == "a"]
     assert buckets == sorted(buckets) and len(set(buckets)) == 4
+
+
+def test_buckets_hold_equally_many_rows(spark):
+    # readings made up for the test: a steady sensor, one that sends all at once, and one far-off time
+    rows = [("steady", i * 1000) for i in range(20_000)] + [("burst", 5_000_000 + i) for i in range(20_000)] + [("steady", 253402300799999)]
+    df = spark.createDataFrame(rows, "k string, t long")
+    sizes = sequences.with_buckets(df, "k", "t", target_rows=1000).groupBy("k", "_bucket").count().collect()
+    assert max(r["count"] for r in sizes) < 2000 and len(sizes) > 30
