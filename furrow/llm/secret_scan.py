@@ -35,9 +35,10 @@ SAMPLE = 100
 
 
 def _pairs(token: Column) -> Column:
-    """Index of each pair of neighbouring characters in a table over the alphabet."""
-    code = lambda i: F.instr(F.lit(ALPHABET), F.substring(token, i, F.lit(1))) - 1
-    return F.transform(F.sequence(F.lit(2), F.length(token)), lambda i: code(i - 1) * len(ALPHABET) + code(i))
+    """Index of each pair of neighbouring characters in a table over the alphabet; takes linear time."""
+    codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    pairs = F.length(token) - 1
+    return F.zip_with(F.slice(codes, F.lit(1), pairs), F.slice(codes, F.lit(2), pairs), lambda a, b: a * len(ALPHABET) + b)
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
