@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from furrow.llm.storage import stored
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def nearby_lowest(edges: DataFrame) -> DataFrame:
+    """(node, component) with the smallest node within two links of each: a first guess at its component.
+
+    Right for stars, and never joins what is apart.
+    """
+    both = _both_ways(edges)
+    lowest = stored(both.groupBy("a").agg(F.min(F.least("a", "b")).alias("low")), "lowest")
+    return both.join(lowest.withColumnRenamed("a", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("low").alias("component"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -21,15 +31,17 @@ def components(edges: DataFrame) -> DataFrame:
     round gathers a node's neighbours in one place: minima are pre-aggregated,
     and the joins read plain tables, so that Spark can split a hot node.
     """
-    edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = _state(edges)
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    state = None
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = stored(both.groupBy("a").agg(F.min(F.least("a", "b")).alias("low")), "lowest")
-        large = stored(both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").distinct(), "links")
+        lowest = stored(_both_ways(edges).groupBy("a").agg(F.min(F.least("a", "b")).alias("low")), "lowest")
+        large = _both_ways(edges).where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
+        large = stored(large, "links")
         lowest = stored(large.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         small = large.join(lowest, "a")
-        edges = stored(small.select("b", "low").unionByName(small.select(F.col("a").alias("b"), "low")).where("b != low").distinct().toDF("a", "b"), "links")
-        before, state = state, _state(edges)
+        seen = Observation()
+        small = small.select("b", "low").unionByName(small.select(F.col("a").alias("b"), "low")).where("b != low").distinct().toDF("a", "b")
+        edges = stored(small.observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hash")), "links")
+        before, state = state, seen.get
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm.components import components
+from furrow.llm.components import components, nearby_lowest
 from furrow.llm.storage import documents, stored
 from furrow.llm.wordhash import BASE, mix, run_hashes, slices, words_of
 
@@ -213,7 +213,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     Equal texts count once.  The texts of a band are first compared with the most
     central of them only, which joins most of a large group without pairing it up.
-    Components that still meet in a band after that are compared block by block.
+    Groups that still meet in a band after that are compared block by block.
     """
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"))
     texts = docs.select(key.alias("node"), F.hash("text").alias("tag"), "text")
@@ -231,13 +231,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     centres = stored(members.join(central, "node").groupBy("band").agg(F.max(F.struct("met", "node")).alias("centre")).select("band", F.col("centre.node").alias("centre")), "centres")
     pairs = members.join(centres, "band").where("node != centre").select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
     links = _links(stored(pairs, "pairs"), texts)
-    classes = stored(components(links), "classes")
+    groups = stored(nearby_lowest(links), "groups")
 
-    apart = stored(members.join(classes, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component")), "members")
+    apart = stored(members.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component")), "members")
     mixed = stored(apart.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band"), "mixed-bands")
     more = _links_across(stored(apart.join(mixed, "band"), "apart"), texts)
-    if not more.isEmpty():
-        classes = stored(components(links.unionByName(more)), "classes")
+    classes = stored(components(links.unionByName(more)), "classes")
 
     named = stored(copies.join(classes, copies["first"] == classes["node"], "left").select("text_key", "tag", F.coalesce("component", "first").alias("class_node")), "class-names")
     named = rows.select("node", *same_text).join(named, ["text_key", "tag"])
