@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from furrow import schemas
 from furrow.session import new_run_dir, use_utc
-from furrow.sources import avro, tables
+from furrow.sources import avro, table_stream, tables
 from furrow.sources.topics import read_topic
-from furrow.streaming import jobs
+from furrow.streaming import jobs, runner
 from furrow.streaming.sinks import read_committed
 
 
@@ -108,8 +108,6 @@ def sensor_avro_ingest(spark: SparkSession, data_dir: str, stream: bool = False)
     path = paths.sink("avro")
     avro.write_avro(values.select("log_partition", "log_offset", *schemas.SENSOR_VALUE_FIELDS), path, SENSOR_ENVELOPE_AVRO)
     if stream:
-        from furrow.streaming import runner
-
         spark_schema = "log_partition int, log_offset long, sensor_id string, temperature float, humidity float, status string, timestamp long"
         s = avro.stream_avro(spark, path, SENSOR_ENVELOPE_AVRO, spark_schema)
         q = runner.start(s.writeStream.format("parquet").option("path", paths.sink("typed")), paths.state("typed"))
@@ -247,3 +245,11 @@ def output_topics_publish(spark: SparkSession, data_dir: str, servers: str | Non
     jobs.output_topics(spark, tables.table_path(data_dir, "sales_json_messages"), tables.table_path(data_dir, "sensor_telemetry"), paths, servers=servers)
     totals = jobs.output_records(spark, paths.sink("sales-summary"), newest_only=True)
     return totals.unionByName(jobs.output_records(spark, paths.sink("sensor-alerts")))
+
+
+def sales_table_stream(spark: SparkSession, data_dir: str, lag_seconds: int = 60) -> DataFrame:
+    """The sales table followed as a stream: every row once, as it settles."""
+    paths = _paths(spark, "sales_table_stream")
+    rows = table_stream.stream_table(spark, tables.table_path(data_dir, "sales_transactions"), schemas.SALES_TABLE, lag_seconds=lag_seconds)
+    runner.await_all(runner.start(rows.writeStream.format("parquet").option("path", paths.sink("rows")), paths.state("rows")))
+    return spark.read.schema(rows.schema).parquet(paths.sink("rows"))
