@@ -11,6 +11,19 @@ NOTICES = {
     "all-rights-reserved": "All rights reserved.",
 }
 
+#: What tells a notice from others of its wording; a passage must hold it as it stands.
+DECISIVE = {
+    "Apache-2.0": "Apache License Version 2 0",
+    "MIT": "MIT License",
+    "GPL-3.0": "version 3",
+    "GPL-2.0": "version 2",
+    "CC-BY-NC-4.0": "BY NC 4 0",
+    "CC-BY-SA-4.0": "BY SA 4 0",
+    "CC-BY-4.0": "Creative Commons Attribution 4 0",
+    "all-rights-reserved": "All rights reserved",
+    "GPL-header": "version 3",
+}
+
 TEXTS = {
     "MIT-text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "

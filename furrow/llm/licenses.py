@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm.license_texts import NOTICES, TEXTS
+from furrow.llm.license_texts import DECISIVE, NOTICES, TEXTS
 from furrow.llm.storage import documents
 from furrow.llm.wordhash import Words, run_hashes, slices, words_of
 
@@ -82,11 +82,14 @@ def align(text: Sequence[int], template: Sequence[int]) -> list[tuple[int, int]]
 class Templates:
     """Templates as word hashes, with an index of their word pairs."""
 
-    def __init__(self, texts: dict[str, str]):
+    def __init__(self, texts: dict[str, str], decisive: dict[str, str]):
         words = words_of(pa.array(list(texts.values()), pa.string()), FOLD)
         self.names = list(texts)
         self.words = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
         size = np.diff(words.first)
+        phrases = words_of(pa.array([decisive.get(name, "") for name in texts], pa.string()), FOLD)
+        #: where each template has its decisive words
+        self.decisive = [self._place(w, phrases.hashes[a:b]) for w, a, b in zip(self.words, phrases.first[:-1], phrases.first[1:], strict=True)]
         #: word pairs that stay whole when a template's words go missing one by one, up to what COVERAGE allows
         self.least = np.maximum(1, size - 1 - 2 * np.floor((1 - COVERAGE) * size + 1e-9)).astype(int)
         self.needed = np.ceil(COVERAGE * size - 1e-9).astype(int)
@@ -99,6 +102,20 @@ class Templates:
         self.pairs = np.array([p[0] for p in pairs], np.uint64)
         self.places = np.array([p[1:] for p in pairs], np.int64).reshape(-1, 2)
 
+    @staticmethod
+    def _place(words: np.ndarray, phrase: np.ndarray) -> range:
+        for i in range(len(words) - len(phrase) + 1):
+            if (words[i: i + len(phrase)] == phrase).all():
+                return range(i, i + len(phrase))
+        raise ValueError("a template lacks its decisive words")
+
+    def fits(self, template: int, matched: list[tuple[int, int]]) -> bool:
+        """Whether an alignment covers enough of a template, and its decisive words side by side."""
+        places = {j: i for i, j in matched}
+        decisive = self.decisive[template]
+        beside = all(places.get(j, -1) == places.get(decisive[0], -2) + n for n, j in enumerate(decisive))
+        return len(matched) >= self.needed[template] and beside
+
     def runs(self, pairs: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(template, first, last) of each passage with enough of a template's word pairs in their places.
 
@@ -168,15 +185,15 @@ def _spread_passages(templates: Templates, words: Words, taken: dict[int, list[t
             end = min(first + LONGEST * len(wanted), int(words.first[np.searchsorted(words.first, first, "right")]), *[r[0] for r in ranges[after: after + 1]])
             text = words.hashes[first:end].tolist()
             matched = max((align(text[:n], wanted) for n in _ends(text, counts, needed)), key=len, default=[])
-            if len(matched) >= needed:
+            if templates.fits(template, matched):
                 matched = [(first + i, j) for i, j in matched]
                 done = matched[-1][0] + 1
                 yield template, matched
 
 
-def _scanner(texts: dict[str, str]):
+def _scanner(texts: dict[str, str], decisive: dict[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = Templates(texts)
+        templates = Templates(texts, decisive)
         for batch in slices(batches):
             words = words_of(batch.column("text"), FOLD)
             n = len(words.hashes)
@@ -206,7 +223,7 @@ def _scanner(texts: dict[str, str]):
                     matched = max(matched, tried, key=len)
                     if len(matched) == len(wanted):
                         break
-                if len(matched) >= templates.needed[template]:
+                if templates.fits(template, matched):
                     taken[template].append((matched[0][0], matched[-1][0] + 1))
                     add(template, matched)
             for template, matched in _spread_passages(templates, words, taken):
@@ -219,15 +236,16 @@ def _scanner(texts: dict[str, str]):
     return run
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str]) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: dict[str, str], decisive: dict[str, str] = DECISIVE) -> DataFrame:
     """One row for each passage that covers at least COVERAGE of a template: (doc_id, license, coverage, start, end).
 
     Other words may stand anywhere in a passage, in all as many as the template has.
     Offsets count code points, ends are exclusive.  Case and punctuation don't
-    matter.  Passages that fit several templates are listed for each; texts without a
+    matter.  The words that ``decisive`` names for a template must stand in the passage as
+    they do there.  Passages that fit several templates are listed for each; texts without a
     passage, null texts among them, have no row.  Templates need two words or more.
     """
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_scanner(templates), FOUND)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_scanner(templates, decisive), FOUND)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,3 +56,11 @@ def test_notices_with_inserted_words(spark):
     assert found(1, "MIT-text") == [(len(other(9)) + 1, len(other(9)) + len(clause), 1.0)]
     assert found(2, "CC-BY-4.0") == [(0, len(spaced) - 1, 1.0)]
     assert found(3, "GPL-3.0") == [(k * (len(terms) + 1), k * (len(terms) + 1) + len(terms) - 1, 1.0) for k in range(3)]
+
+
+def test_each_notice_yields_only_its_own_licence(spark):
+    # the last four texts are invented: they share most words with a notice, but not the licence's name
+    rows = list(enumerate(NOTICES.values())) + [(20, "Released under the BSD License."), (21, "All her rights are reserved"), (22, "Licensed under CC BY-ND 4.0."),
+                                                (23, "This work is licensed under the GNU General Public License, version 1.")]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string"), NOTICES).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(NOTICES))
