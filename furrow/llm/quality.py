@@ -161,14 +161,14 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_quality(docs: DataFrame, labels: DataFrame) -> LineField:
     """Fit the field on documents labelled in ``labels`` (doc_id, quality 0 or 1).
 
-    Learns from up to SAMPLE documents of each label.
+    Learns from up to SAMPLE documents of each label.  Without any, every text scores 0.5.
     """
     labels = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
     chosen = F.broadcast(bounded_sample(labels, "quality", SAMPLE))
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "quality", "text")
     rows = sample.mapInArrow(_features, "doc_id bigint, quality int, features array<float>, length array<bigint>").toArrow().sort_by("doc_id").combine_chunks()
     if not rows.num_rows:
-        raise ValueError("no labelled documents to learn from")
+        return LineField(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(3 * FEATURES + 1), np.zeros((2, 2)), slope=0.0)
     parts = [rows.column(c).combine_chunks() for c in ("features", "length")]
     first = np.r_[0, np.cumsum(parts[1].value_lengths().to_numpy())]
     return fit_field(parts[0].flatten().to_numpy().reshape(-1, FEATURES), parts[1].flatten().to_numpy(), first, rows.column("quality").to_numpy())
