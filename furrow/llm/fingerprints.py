@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from furrow.llm.wordhash import BASE, BYTE_VALUES, mix, run_hashes, slices, text_bytes
+from furrow.llm.wordhash import BASE, mix, run_hashes, slices, text_bytes
 
 WIDE, SIGNS = 4, 256
 
@@ -46,7 +46,7 @@ def vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The summed vectors of each text: uint64 words with the count last, and int32 lanes."""
     data, offsets = text_bytes(column)
     starts, ends = _parts(data, offsets)
-    value = run_hashes(BYTE_VALUES[data], starts, ends)
+    value = run_hashes(data, starts, ends)
     words = np.stack([*(mix(value + np.uint64(k * BASE % (1 << 64))) for k in range(1, WIDE + 1)), np.ones_like(value)], axis=1)
     bits = np.stack([mix(value ^ np.uint64((k * BASE + 1) % (1 << 64))) for k in range(101, 101 + SIGNS // 64)], axis=1)
     lanes = np.unpackbits(bits.astype("<u8").view(np.uint8), axis=1).astype(np.int8) * 2 - 1

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm.samples import bounded_sample
 from furrow.llm.storage import documents
-from furrow.llm.wordhash import BYTE_VALUES, run_hashes, slices, text_bytes
+from furrow.llm.wordhash import run_hashes, slices, text_bytes
 
 GRAM = 5  # bytes, a word's borders included
 #: Texts learned from per language; their n-grams bound the size of the filter.
@@ -61,7 +61,7 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begin, end = change[::2] - 1, change[1::2] + 1
     count = np.maximum(1, end - begin - GRAM + 1)
     at = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
-    value = run_hashes(BYTE_VALUES[np.where(letter, data, 0x20)], at, np.minimum(at + GRAM, np.repeat(end, count)))
+    value = run_hashes(np.where(letter, data, np.uint8(0x20)), at, np.minimum(at + GRAM, np.repeat(end, count)))
     return value, np.r_[0, np.cumsum(count)][np.searchsorted(begin, offsets)]
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm.samples import bounded_sample
 from furrow.llm.storage import documents
-from furrow.llm.wordhash import BYTE_VALUES, run_hashes, slices, text_bytes, words_of
+from furrow.llm.wordhash import run_hashes, slices, text_bytes, words_of
 
 #: Training documents of each label; a text counts with all its lines.
 SAMPLE = 900
@@ -50,7 +50,7 @@ def line_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     counts = np.bincount(line * KINDS + KIND[data], minlength=len(starts) * KINDS).reshape(-1, KINDS)
     share = counts / np.maximum(size, 1)[:, None]
     # repetition: lines that their text had before, and words that follow themselves
-    value = run_hashes(BYTE_VALUES[data], starts, ends)
+    value = run_hashes(data, starts, ends)
     text = np.repeat(np.arange(len(column)), np.diff(first))
     order = np.lexsort((value, text))
     again = np.zeros(len(starts))
