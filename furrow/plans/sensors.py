@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow import schemas
 from furrow.functions import sensors as S
-from furrow.operators import models
+from furrow.operators import levels, models
 from furrow.operators import sensors as ops
 from furrow.operators import sequences
 from furrow.session import materialize, new_run_dir, use_utc
@@ -414,3 +414,46 @@ s AS (SELECT sensor_id,
       FROM r GROUP BY sensor_id)
 SELECT sensor_id, r.t AS temperature, r.h AS humidity, r.s AS status, r.ts AS "timestamp", r.lt AS log_time, updates FROM s
 """
+
+
+def sensor_hourly_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An even hourly temperature series per sensor, each reading weighted by how long it held."""
+    return levels.hourly_levels(_telemetry(spark, data_dir))
+
+
+SENSOR_HOURLY_LEVELS_SQL = """
+WITH last_read AS (
+  SELECT sensor_id, "timestamp" AS t, arg_max(temperature::DOUBLE, (log_time, log_partition, log_offset)) AS temperature
+  FROM sensor_telemetry
+  WHERE regexp_full_match(sensor_id, 'sensor_[1-9]{3}') AND "timestamp" BETWEEN 0 AND 253402300799999 AND isfinite(temperature)
+  GROUP BY sensor_id, "timestamp"),
+spans AS (
+  SELECT *, t // 3600000 AS hour,
+         least(lead(t) OVER (PARTITION BY sensor_id ORDER BY t), t + 1800000, 253402300800000) AS until FROM last_read),
+parts AS (
+  SELECT sensor_id, hour, temperature, least(until, (hour + 1) * 3600000) - t AS held FROM spans
+  UNION ALL
+  SELECT sensor_id, hour + 1, temperature, until - (hour + 1) * 3600000 FROM spans WHERE until > (hour + 1) * 3600000)
+SELECT sensor_id, make_timestamp(hour * 3600000000) AS hour, sum(temperature * held) / sum(held) AS temperature, sum(held)::BIGINT AS covered_ms
+FROM parts GROUP BY sensor_id, hour
+"""
+
+
+def alert_limit_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts each pair of temperature and humidity limits raises, and how well they match the devices' status."""
+    told = _telemetry(spark, data_dir).where(S.is_status(F.col("status")) & F.col("sensor_id").isNotNull())
+    return levels.alert_limits(distinct_records(told.select("log_partition", "log_offset", "temperature", "humidity", "status")))
+
+
+ALERT_LIMIT_TUNING_SQL = f"""
+WITH told AS (
+  SELECT status <> 'OK' AS flagged, CASE WHEN NOT isnan(temperature) THEN temperature END AS t, CASE WHEN NOT isnan(humidity) THEN humidity END AS h
+  FROM {_DISTINCT_TELEMETRY} WHERE status IN ('OK', 'WARNING', 'CRITICAL') AND sensor_id IS NOT NULL),
+judged AS (
+  SELECT temperature_limit, humidity_limit, flagged,
+         coalesce(t > temperature_limit::FLOAT, false) OR coalesce(h < humidity_limit::FLOAT, false) AS alert
+  FROM range(-10, 51) a(temperature_limit), range(10, 91) b(humidity_limit), told)
+SELECT temperature_limit::INTEGER AS temperature_limit, humidity_limit::INTEGER AS humidity_limit, count(*) FILTER (WHERE alert) AS alerts,
+       count(*) FILTER (WHERE alert AND flagged) AS confirmed, count(*) FILTER (WHERE flagged AND NOT alert) AS missed
+FROM judged GROUP BY ALL
+"""

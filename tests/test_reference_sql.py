@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare
-from furrow.plans import messages, sales, sensors
+from furrow.plans import messages, sales, sensors, topics
 
 CASES = {
     "revenue_by_category": (sales.revenue_by_category, sales.REVENUE_BY_CATEGORY_SQL),
@@ -32,6 +32,9 @@ CASES = {
     "status_rule_disagreement": (sensors.status_rule_disagreement, sensors.STATUS_RULE_DISAGREEMENT_SQL),
     "top_alerting_sensors": (sensors.top_alerting_sensors, sensors.TOP_ALERTING_SENSORS_SQL),
     "silent_sensors": (sensors.silent_sensors, sensors.SILENT_SENSORS_SQL),
+    "sensor_hourly_levels": (sensors.sensor_hourly_levels, sensors.SENSOR_HOURLY_LEVELS_SQL),
+    "alert_limit_tuning": (sensors.alert_limit_tuning, sensors.ALERT_LIMIT_TUNING_SQL),
+    "topic_delivery_audit": (topics.topic_delivery_audit, topics.TOPIC_DELIVERY_AUDIT_SQL),
     "alert_episodes": (sensors.alert_episodes, sensors.ALERT_EPISODES_SQL),
 }
 
