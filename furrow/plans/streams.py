@@ -15,7 +15,6 @@ from furrow.session import new_run_dir, use_utc
 from furrow.sources import avro, table_stream, tables
 from furrow.sources.topics import read_topic
 from furrow.streaming import jobs, runner
-from furrow.streaming.sinks import read_committed
 
 
 def _paths(spark: SparkSession, job: str) -> jobs.JobPaths:
@@ -89,14 +88,14 @@ def sales_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales generator records loaded into the relational sales table; the loaded rows."""
     paths = _paths(spark, "sales_table_load")
     jobs.sales_table_load(spark, tables.table_path(data_dir, "sales_records"), paths)
-    return read_committed(spark, paths.sink("sales_transactions")).select(*[f.name for f in schemas.SALES_TABLE.fields])
+    return jobs.sales_table(paths.sink("sales_transactions")).read(spark).drop("batch_id")
 
 
 def sensor_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telemetry inserted into the stored readings table under its key; the newly inserted rows."""
     paths = _paths(spark, "sensor_table_load")
     jobs.sensor_table_load(spark, tables.table_path(data_dir, "sensor_telemetry"), tables.table_path(data_dir, "sensor_readings"), paths)
-    return read_committed(spark, paths.sink("inserted")).select(*[f.name for f in schemas.SENSOR_TABLE.fields])
+    return jobs.inserted_readings(paths.sink("inserted")).read(spark).drop("batch_id")
 
 
 def sensor_avro_ingest(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:

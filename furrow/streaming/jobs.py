@@ -21,7 +21,7 @@ from furrow.sources import tables
 from furrow.sources.topics import stream_topic
 from furrow.streaming import episodes, runner
 from furrow.streaming.once import first_reads
-from furrow.streaming.sinks import ChangelogSink, TopicSink, batch_folder, latest, read_committed, summary_record
+from furrow.streaming.sinks import ChangelogSink, DayTable, TopicSink, batch_folder, latest, read_committed, summary_record
 
 
 @dataclass
@@ -148,6 +148,11 @@ def topic_scan(spark: SparkSession, topic_path: str, paths: JobPaths, drain: boo
     return q
 
 
+def sales_table(path: str) -> DayTable:
+    """The loaded sales table."""
+    return DayTable(path, schemas.SALES_TABLE, F.unix_date(F.to_date("timestamp")))
+
+
 class SalesTableSink:
     """Loads generator records into the relational sales table.
 
@@ -158,7 +163,7 @@ class SalesTableSink:
     """
 
     def __init__(self, table_path: str, reject_path: str):
-        self.table_path = table_path
+        self.table = sales_table(table_path)
         self.reject_path = reject_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -173,50 +178,39 @@ class SalesTableSink:
         winners = accepted.groupBy("transaction_id", "timestamp").agg(first.alias("r")).select(
             "transaction_id", "r.product_id", "r.category", "r.quantity", "r.price", "timestamp"
         )
-        fresh = _exclude_stored(spark, winners, [self.table_path], list(schemas.SALES_KEY), batch_id)
+        fresh = _exclude_stored(spark, winners, self.table, list(schemas.SALES_KEY), batch_id)
         rows = fresh.select(*[f.name for f in schemas.SALES_TABLE.fields])
         tables.check_columns(rows, schemas.SALES_TABLE)
-        rows.write.parquet(batch_folder(self.table_path, batch_id))
+        self.table.write(rows, batch_id)
         stamped.unpersist()
 
 
-def _exclude_stored(spark: SparkSession, rows: DataFrame, stored_paths: list[str], key: list[str], batch_id: int,
-                    base_paths: list[str] = (), usual_range: tuple | None = None) -> DataFrame:
+def _exclude_stored(spark: SparkSession, rows: DataFrame, table: DayTable, key: list[str], batch_id: int,
+                    base_path: str | None = None, usual_range: tuple | None = None) -> DataFrame:
     """Rows whose key is not yet stored by an earlier batch or in the base table.
 
-    Only stored keys inside the batch's time span are read (the bound is
-    pushed into the scan).  With ``usual_range``, keys outside it (junk
-    times) are looked up on their own, so one absurd time does not widen
-    the span to the whole table.  The batch's own earlier attempt is
-    ignored, so a retry writes the same rows again.
+    Of the loaded table only the batch's days are listed, and of the base table
+    only keys inside the batch's time span are read (the bound is pushed into the
+    scan).  With ``usual_range``, keys outside it (junk times) are looked up on
+    their own, so one absurd time does not widen the span to the whole table.  The
+    batch's own earlier attempt is ignored, so a retry writes the same rows again.
     """
     t = F.col("timestamp")
     usual = t.between(*usual_range) if usual_range else F.lit(True)
     bounds = rows.agg(
-        F.min(F.when(usual, t)).alias("lo"), F.max(F.when(usual, t)).alias("hi"), F.count_if(~usual).alias("odd")
+        F.min(F.when(usual, t)).alias("lo"), F.max(F.when(usual, t)).alias("hi"), F.count_if(~usual).alias("odd"),
+        F.collect_set(table.day).alias("days"),
     ).first()
-    if bounds is None or (bounds["lo"] is None and not bounds["odd"]):
+    if not bounds["days"]:
         return rows
     span = F.lit(False)
     if bounds["lo"] is not None:
         span = t.between(bounds["lo"], bounds["hi"])
     if bounds["odd"]:
         span = span | ~usual
-    stored = None
-    for path in stored_paths:
-        try:
-            part = read_committed(spark, path).where(F.col("batch_id") != batch_id)
-        except Exception as err:  # the table has no batch yet
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            continue
-        part = part.where(span).select(*key)
-        stored = part if stored is None else stored.unionByName(part)
-    for path in base_paths:
-        part = spark.read.parquet(path).where(span).select(*key)
-        stored = part if stored is None else stored.unionByName(part)
-    if stored is None:
-        return rows
+    stored = table.read(spark, sorted(bounds["days"])).where(F.col("batch_id") != batch_id).where(span).select(*key)
+    if base_path:
+        stored = stored.unionByName(spark.read.parquet(base_path).where(span).select(*key))
     return rows.join(stored, key, "left_anti")
 
 
@@ -233,6 +227,17 @@ def sales_table_load(spark: SparkSession, topic_path: str, paths: JobPaths, drai
 # --- sensors ------------------------------------------------------------------------------------
 
 
+#: Readings dated after 2099 are kept together, as those before 1970 are: junk times would fill a folder each.
+LAST_DAY = 47_481
+DAY_MS = 86_400_000
+
+
+def inserted_readings(path: str) -> DayTable:
+    """The readings that loads added to the stored readings table."""
+    plausible = F.col("timestamp").between(0, (LAST_DAY + 1) * DAY_MS - 1)
+    return DayTable(path, schemas.SENSOR_TABLE, F.when(plausible, F.expr(f"timestamp div {DAY_MS}")).otherwise(-1).cast("int"))
+
+
 class SensorTableSink:
     """Inserts telemetry into the readings table under its key (sensor_id, timestamp).
 
@@ -244,7 +249,7 @@ class SensorTableSink:
 
     def __init__(self, base_table: str, insert_path: str, reject_path: str):
         self.base_table = base_table
-        self.insert_path = insert_path
+        self.inserted = inserted_readings(insert_path)
         self.reject_path = reject_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -260,13 +265,12 @@ class SensorTableSink:
             "r.log_partition", "r.log_offset",
         )
         winners.persist()
-        fresh = _exclude_stored(spark, winners, [self.insert_path], list(schemas.SENSOR_KEY), batch_id, [self.base_table],
+        fresh = _exclude_stored(spark, winners, self.inserted, list(schemas.SENSOR_KEY), batch_id, self.base_table,
                                 usual_range=(0, schemas.MAX_EPOCH_MS))
         rows = fresh.select(*[f.name for f in schemas.SENSOR_TABLE.fields])
         tables.check_columns(rows, schemas.SENSOR_TABLE)
-        attempt = batch_folder(self.insert_path, batch_id)
-        rows.write.parquet(attempt)
-        inserted = spark.read.parquet(attempt).select(*schemas.SENSOR_KEY)
+        self.inserted.write(rows, batch_id)
+        inserted = self.inserted.read(spark, batch_id=batch_id).select(*schemas.SENSOR_KEY)
         losers = accepted.join(
             winners.join(inserted, list(schemas.SENSOR_KEY), "left_semi").select("log_partition", "log_offset"),
             ["log_partition", "log_offset"], "left_anti",

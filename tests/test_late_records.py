@@ -39,7 +39,7 @@ def test_sales_table_load_resumes_over_batches(spark, scratch):
         every.append(batch)
         spark.createDataFrame(rows, SALES).coalesce(1).write.mode("append").parquet(topic)
         jobs.sales_table_load(spark, topic, paths)
-    loaded = jobs.read_committed(spark, paths.sink("sales_transactions"))
+    loaded = jobs.sales_table(paths.sink("sales_transactions")).read(spark)
     assert sorted(r.transaction_id for r in loaded.collect()) == [f"tx{i}" for i in range(1, 7)]
 
 

@@ -101,18 +101,23 @@ def test_sensor_load_retry_adds_nothing(spark, sf001, scratch):
     tele = read_topic(spark, os.path.join(sf001, "sensor_telemetry.parquet"), schemas.SENSOR_TOPIC)
     sink = jobs.SensorTableSink(os.path.join(sf001, "sensor_readings.parquet"), f"{scratch}/inserted", f"{scratch}/rejects")
     first, second = tele.where("log_offset % 2 = 0"), tele.where("log_offset % 2 = 1")
-    from furrow.streaming.sinks import read_committed
-
+    inserted = jobs.inserted_readings(f"{scratch}/inserted")
+    assert inserted.read(spark).isEmpty()
     sink(first, 0)
-    once = read_committed(spark, f"{scratch}/inserted").count()
+    once = inserted.read(spark).count()
     sink(first, 0)  # the same micro-batch run again after a failure
-    assert read_committed(spark, f"{scratch}/inserted").count() == once
+    assert inserted.read(spark).count() == once > 0
     sink(second, 1)
     sink(second, 1)
-    total = read_committed(spark, f"{scratch}/inserted")
+    total = inserted.read(spark)
     assert total.count() == total.select("sensor_id", "timestamp").distinct().count()
     sink(first, 2)  # records already loaded by an earlier batch are not inserted again
-    assert read_committed(spark, f"{scratch}/inserted").where("batch_id = 2").count() == 0
+    assert inserted.read(spark, batch_id=2).isEmpty()
+    days = [r.day for r in total.select(inserted.day.alias("day")).distinct().collect()]
+    assert -1 in days and all(-1 <= d <= jobs.LAST_DAY for d in days)
+    one_day = inserted.read(spark, days=[max(days)])
+    assert one_day.count() == total.where(inserted.day == max(days)).count()
+    assert all(f"/day={max(days)}/" in f for f in one_day.inputFiles())
 
 
 def test_sensor_load_refuses_mismatched_target(spark, sf001, scratch):
