@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain, compress, repeat
 
 import numpy as np
 
@@ -23,9 +24,11 @@ class ChunkEncoder:
         self.used = 0
 
     def _ids(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counts = self.counts[at]
-        shift = self.starts[at] - (np.cumsum(counts) - counts)
-        return self.pool[np.repeat(shift, counts) + np.arange(counts.sum())], counts
+        return take_runs(self.pool, self.starts, self.counts, at)
+
+    def _find(self, chunks: list[str]) -> np.ndarray:
+        """The number of each chunk, -1 if it is not remembered."""
+        return np.fromiter(map(self.index.get, chunks, repeat(-1)), np.int64, len(chunks))
 
     def _make_room(self) -> None:
         names = list(self.index)
@@ -38,7 +41,7 @@ class ChunkEncoder:
     def _learn(self, chunks: list[str]) -> None:
         found = self.encode(chunks)
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.int32, int(counts.sum()))
+        ids = np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum()))
         first, last, end = len(self.index), len(self.index) + len(chunks), self.used + len(ids)
         if last > len(self.starts):
             self.starts, self.counts, self.uses = [np.r_[x, np.zeros(last, np.int64)] for x in (self.starts, self.counts, self.uses)]
@@ -52,17 +55,27 @@ class ChunkEncoder:
 
     def __call__(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each chunk has."""
-        new = set(chunks).difference(self.index)
-        if len(self.index) + len(new) > self.limit:
-            self._make_room()
-            new = set(chunks).difference(self.index)
-        if new:
+        at = self._find(chunks)
+        if (at < 0).any():
+            new = set(compress(chunks, (at < 0).tolist()))
+            if len(self.index) + len(new) > self.limit:
+                self._make_room()
+                new = set(chunks).difference(self.index)
+                at[:] = -1
             self._learn(list(new))
-        at = np.fromiter(map(self.index.__getitem__, chunks), np.int64, len(chunks))
+            unknown = at < 0
+            at[unknown] = self._find(list(compress(chunks, unknown.tolist())))
         self.uses[: len(self.index)] += np.bincount(at, minlength=len(self.index))
         return self._ids(at)
 
 
+def take_runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``values`` with the numbers ``at`` in a row, and how long each is."""
+    counts = counts[at]
+    shift = starts[at] - (np.cumsum(counts) - counts)
+    return values[np.repeat(shift, counts) + np.arange(counts.sum())], counts
+
+
 def row_offsets(counts: np.ndarray, chunks_per_row: Sequence[int]) -> np.ndarray:
     """Where each row's ids begin, and the end of the last."""
     return np.r_[0, np.cumsum(counts)][np.r_[0, np.cumsum(chunks_per_row, dtype=np.int64)]]

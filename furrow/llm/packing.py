@@ -10,25 +10,34 @@ length and its rank among the pieces of that length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
-from furrow.llm.chunks import ChunkEncoder, row_offsets
+from furrow.llm.chunks import ChunkEncoder, row_offsets, take_runs
 from furrow.llm.storage import documents, stored
 from furrow.llm.wordhash import slices
 
 CAPACITY = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
+#: Letters that no Unicode rule joins or splits, and ASCII marks but for those in contractions and special tokens.
+LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:;=?@\[-`{}~"
+#: Chunks that need neither normalising, except for their case, nor splitting.
+SIMPLE = re.compile(f"[{LETTERS}]*|[{MARKS}]*")
+#: Chunks that are encoded as one text.
+TOGETHER = 1000
 #: Pieces of one length whose ranks are counted in one task.
 RANKED = 200_000
 #: Steps of the search over fillings: for one sequence, and for the whole plan.
@@ -39,36 +48,51 @@ Filling = tuple[tuple[int, int], ...]  # (length, how many) pairs
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> ChunkEncoder:
-    """An encoder of white-space separated chunks for a lower-casing word BPE file."""
-    tokenizer = Tokenizer.from_file(path)
-    word = tokenizer.model.tokenize
-    marks = {mark: tokenizer.encode(mark, add_special_tokens=False).ids for mark in ("", ".", ",")}
+    """An encoder of chunks without spaces and line ends for a lower-casing word BPE file.
+
+    Many chunks go to the tokenizer as one text, each followed by a line end, which is
+    made a token of its own: what stands between such tokens is encoded by itself.
+    """
+    whole, simple = Tokenizer.from_file(path), Tokenizer.from_file(path)
+    simple.normalizer = normalizers.Lowercase()
+    simple.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    for tokenizer in (whole, simple):
+        tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+    line_end = whole.token_to_id("\n")
+
+    def encode_with(tokenizer: Tokenizer, chunks: list[str]) -> Iterator[list[int]]:
+        for first in range(0, len(chunks), TOGETHER):
+            text = "\n".join([*chunks[first: first + TOGETHER], ""])
+            ids = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            begin = 0
+            for end in np.flatnonzero(np.array(ids) == line_end).tolist():
+                yield ids[begin:end]
+                begin = end + 1
 
     def encode(chunks: list[str]) -> list[list[int]]:
-        out: list = []
-        other = []
-        for chunk in chunks:
-            mark = chunk[-1:] if chunk[-1:] in marks else ""
-            body = chunk[: len(chunk) - len(mark)]
-            if body.isascii() and body.isalpha():  # needs neither normalising nor splitting
-                out.append([t.id for t in word(body.lower())] + marks[mark])
-            else:
-                other.append(len(out))
-                out.append(chunk)
-        for at, found in zip(other, tokenizer.encode_batch_fast([out[i] for i in other], add_special_tokens=False), strict=True):
-            out[at] = found.ids
-        return out
+        is_simple = [SIMPLE.fullmatch(c) is not None for c in chunks]
+        found = encode_with(simple, list(compress(chunks, is_simple)))
+        others = encode_with(whole, [c for c, plain in zip(chunks, is_simple, strict=True) if not plain])
+        return [next(found if plain else others) for plain in is_simple]
 
     return ChunkEncoder(encode)
 
 
+def _chunks(texts: pa.Array) -> pa.ListArray:
+    """Each text (null: empty) cut at spaces and line ends, and between a letter and a mark, where no token reaches across."""
+    texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+    return pc.split_pattern(pc.replace_substring_regex(texts, f"([{LETTERS}])([{MARKS}])", r"\1 \2"), " ")
+
+
 def _tokenizer(path: str, capacity: int, end_id: int, keep_ids: bool):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(path)
         for batch in slices(batches):
-            split = [(t or "").replace("\n", " ").split(" ") for t in batch.column("text").to_pylist()]
-            ids, counts = encode([c for x in split for c in x])
-            cuts = row_offsets(counts, [len(x) for x in split])
+            split = _chunks(batch.column("text"))
+            chunks = split.flatten().dictionary_encode()
+            ids, counts = encode(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+            ids, counts = take_runs(ids, np.cumsum(counts) - counts, counts, chunks.indices.to_numpy())
+            cuts = row_offsets(counts, split.value_lengths().to_numpy())
             ids = np.insert(ids, cuts[1:], end_id)
             cuts = cuts + np.arange(len(cuts))
             size = np.diff(cuts)

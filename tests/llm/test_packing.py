@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from furrow.llm.packing import VOCABULARY, pack, plan_sequences, token_pieces
+from furrow.llm.packing import VOCABULARY, _encoder, _tokenizer, pack, plan_sequences, token_pieces
 
 VOCABULARY_FILE = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
@@ -31,6 +32,27 @@ def test_pieces_match_the_tokenizer(spark):
     assert not got
 
 
+def encoded(texts):
+    """Each text's ids; none is cut."""
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    return [ids for part in _tokenizer(VOCABULARY_FILE, 1 << 20, 1, True)([batch]) for ids in part.column("ids").to_pylist()]
+
+
+def test_any_mixture_of_letters_marks_and_spaces_matches_the_tokenizer():
+    tokenizer, rng = Tokenizer.from_file(VOCABULARY_FILE), random.Random(5)
+    parts = [*"aZéßÿªµİẞΣжH日7²_'’.,;:!?()<>|=%&#~`^@[]\\{}\"$*+-/…«» \n\t\r\v\x1c\x85\xa0\u3000\xad\u0301\u0331\u0338\u200b\0🙂",
+             " ", " ", "the", "Fox", "'s", "'LL", "'re", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</w>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(5000)]
+    for text, ids in zip(texts, encoded(texts), strict=True):
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 1], text
+
+
+def test_a_word_is_tokenized_once_whatever_mark_follows():
+    _encoder.cache_clear()
+    encoded(["fox fox, fox. fox; fox! fox?\nfox) fox: école école, école."])
+    assert sum("fox" in chunk or "école" in chunk for chunk in _encoder(VOCABULARY_FILE).index) == 2
+
+
 def fewest(items, capacity):
     """The optimum, by trying every sequence for every item."""
     @cache
